@@ -3,6 +3,8 @@ they run inside whole-stage code generation."""
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,11 +28,6 @@ def device_kind(col: str | Column = "device_type") -> Column:
     return F.when(v == F.lit(""), F.lit(None).cast("string")).otherwise(v)
 
 
-def country_name(col: str | Column = "cn") -> Column:
-    """cn trimmed, Unicode NFC-normalized and case-folded."""
-    return F.lower(F.trim(F.call_function("unicode_normalize", _c(col), F.lit("NFC"))))
-
-
 def recode(col: str | Column, mapping: dict, otherwise: Column | None = None) -> Column:
     """CASE on exact equality; values not in the mapping (and NULL) become
     `otherwise`, NULL by default."""
@@ -73,11 +70,18 @@ def to_int32(col: str | Column, on_overflow: str = "raise") -> Column:
     raise ValueError(f"on_overflow must be one of {OVERFLOW_POLICIES}")
 
 
+def utc_instant(text: str) -> Column:
+    """A timestamp literal for 'YYYY-MM-DD HH:MM:SS' read as UTC."""
+    dt = _dt.datetime.fromisoformat(text).replace(tzinfo=_dt.timezone.utc)
+    epoch = _dt.datetime(1970, 1, 1, tzinfo=_dt.timezone.utc)
+    return F.timestamp_micros(F.lit((dt - epoch) // _dt.timedelta(microseconds=1)))
+
+
 def in_span(ts: str | Column = "timestamp", span: tuple[str, str] = DEFAULT_SPAN) -> Column:
     """Timestamp inside [start, end), UTC; NULL counts as outside."""
     c = _c(ts)
     start, end = span
-    return (c >= F.to_timestamp(F.lit(start))) & (c < F.to_timestamp(F.lit(end))) & c.isNotNull()
+    return (c >= utc_instant(start)) & (c < utc_instant(end)) & c.isNotNull()
 
 
 _OCTET = r"(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9][0-9]|[0-9])"
@@ -108,3 +112,27 @@ def valid_ip(col: str | Column = "ip") -> Column:
     IPv6 address in standard text form; NULL input gives NULL."""
     c = _c(col)
     return c.rlike(IPV4_PATTERN) | c.rlike(IPV6_PATTERN)
+
+
+_MICROS_PER_DAY = 86_400_000_000
+_MICROS_PER_HOUR = 3_600_000_000
+
+
+def utc_day(ts: str | Column = "timestamp") -> Column:
+    """UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(_floor_div(F.unix_micros(_c(ts)), _MICROS_PER_DAY).cast("int"))
+
+
+def utc_hour(ts: str | Column = "timestamp") -> Column:
+    """A timestamp truncated to its UTC hour."""
+    return F.timestamp_micros(_floor_div(F.unix_micros(_c(ts)), _MICROS_PER_HOUR) * F.lit(_MICROS_PER_HOUR))
+
+
+def _floor_div(value: Column, unit: int) -> Column:
+    """Exact integer floor division of a long (also for negative values)."""
+    return ((value - F.pmod(value, F.lit(unit))) / F.lit(unit)).cast("long")
+
+
+def seconds_between(later: str | Column, earlier: str | Column) -> Column:
+    """later - earlier in seconds, as a double with microsecond precision."""
+    return (F.unix_micros(_c(later)) - F.unix_micros(_c(earlier))) / F.lit(1_000_000.0)
