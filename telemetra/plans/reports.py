@@ -253,3 +253,103 @@ def bronze_json_export(spark: SparkSession, data_dir: str, out_dir: str | None =
 def export_json(df: DataFrame, path: str) -> None:
     (df.write.option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
      .option("timeZone", "UTC").option("ignoreNullFields", "true").json(path))
+
+
+# ----- reference SQL (DuckDB, session time zone UTC) for tests ----------------
+_CODE = "CASE WHEN upper(trim(cca3)) = '' THEN NULL ELSE upper(trim(cca3)) END"
+_KIND = "CASE WHEN replace(lower(trim(device_type)), '_', '-') = '' THEN NULL ELSE replace(lower(trim(device_type)), '_', '-') END"
+_IN_SPAN = "(timestamp >= TIMESTAMPTZ '2026-05-01 00:00:00+00' AND timestamp < TIMESTAMPTZ '2026-05-29 00:00:00+00')"
+
+TYPE_COUNTS_SQL = "SELECT device_type, count(*) AS readings FROM device_readings GROUP BY device_type"
+
+GOLD_PER_TYPE_SQL = """
+SELECT device_type, count(*) AS readings, avg(temp) AS temp_avg, avg(battery_level) AS battery_level_avg
+FROM device_readings GROUP BY device_type"""
+
+GOLD_NORMALIZED_COUNTRY_SQL = f"""
+SELECT {_CODE} AS cca3, count(*) AS readings, avg(temp) AS temp_avg, avg(battery_level) AS battery_level_avg
+FROM device_readings GROUP BY 1 ORDER BY 1 NULLS FIRST"""
+
+EXACT_DEVICES_PER_COUNTRY_SQL = f"""
+SELECT {_CODE} AS cca3, count(DISTINCT device_id) AS devices, count(*) AS readings
+FROM device_readings GROUP BY 1"""
+
+DAILY_COUNTRY_SUMMARY_SQL = f"""
+SELECT CAST(timestamp AS DATE) AS day, {_CODE} AS cca3, count(*) AS readings,
+       count(DISTINCT device_id) AS devices, avg(temp) AS temp_avg,
+       avg(battery_level) AS battery_level_avg, avg(c02_level) AS c02_avg
+FROM device_readings GROUP BY 1, 2"""
+
+READINGS_OF_TYPE_SQL = "SELECT * FROM device_readings WHERE device_type = 'sensor-ipad'"
+
+DEDUP_READINGS_SQL = "SELECT DISTINCT * FROM device_readings"
+
+TOP_DEVICES_BY_READINGS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY readings DESC, device_id) AS INTEGER) AS rank, device_id, readings
+FROM (SELECT device_id, count(*) AS readings FROM device_readings WHERE device_id IS NOT NULL GROUP BY 1)
+ORDER BY readings DESC, device_id LIMIT 10"""
+
+COUNTRY_DAILY_TOP3_SQL = f"""
+SELECT day, CAST(rank AS INTEGER) AS rank, cca3, temp_avg FROM (
+  SELECT day, cca3, temp_avg, row_number() OVER (PARTITION BY day ORDER BY temp_avg DESC, cca3) AS rank
+  FROM (SELECT CAST(timestamp AS DATE) AS day, {_CODE} AS cca3, avg(temp) AS temp_avg
+        FROM device_readings WHERE {_IN_SPAN} AND temp IS NOT NULL AND {_CODE} IS NOT NULL GROUP BY 1, 2))
+WHERE rank <= 3"""
+
+EXACT_TEMP_MEDIAN_PER_COUNTRY_SQL = f"""
+SELECT {_CODE} AS cca3, count(temp) AS readings,
+       quantile_cont(temp, 0.5) AS median_temp, quantile_cont(temp, 0.95) AS p95_temp
+FROM device_readings GROUP BY 1"""
+
+HOURLY_DEVICE_ROLLUP_SQL = """
+SELECT device_id, date_trunc('hour', timestamp) AS hour, count(*) AS readings, avg(temp) AS temp_avg,
+       min(battery_level) AS battery_min, max(c02_level) AS c02_max
+FROM device_readings WHERE device_id IS NOT NULL AND timestamp IS NOT NULL GROUP BY 1, 2"""
+
+DEVICE_ATTRIBUTE_CONFLICTS_SQL = f"""
+SELECT * FROM (
+  SELECT device_id, count(DISTINCT {_KIND}) AS types, count(DISTINCT {_CODE}) AS countries
+  FROM device_readings WHERE device_id IS NOT NULL GROUP BY 1)
+WHERE types > 1 OR countries > 1"""
+
+TIMESTAMP_QUALITY_REPORT_SQL = f"""
+SELECT CAST(arrived_at AS DATE) AS arrival_day, count(*) AS readings,
+  count(*) FILTER (WHERE timestamp IS NULL) AS null_ts,
+  count(*) FILTER (WHERE timestamp < TIMESTAMPTZ '2026-05-01 00:00:00+00') AS before_span,
+  count(*) FILTER (WHERE timestamp >= TIMESTAMPTZ '2026-05-29 00:00:00+00') AS after_span,
+  count(*) FILTER (WHERE {_IN_SPAN} AND epoch_us(arrived_at) - epoch_us(timestamp) > 3600000000) AS late,
+  max((epoch_us(arrived_at) - epoch_us(timestamp)) / 1e6) FILTER (WHERE {_IN_SPAN}) AS max_delay_seconds
+FROM device_readings GROUP BY 1"""
+
+TEMP_OUTLIERS_SQL = """
+WITH s AS (SELECT device_id, count(*) AS n, avg(temp) AS m, stddev_pop(temp) AS sd
+           FROM device_readings WHERE device_id IS NOT NULL AND temp IS NOT NULL GROUP BY 1 HAVING count(*) >= 10)
+SELECT r.device_id, r.timestamp, r.arrived_at, r.temp, s.m AS device_mean, s.sd AS device_stddev,
+       CASE WHEN r.temp = -127 THEN 'error_code' ELSE 'deviation' END AS reason
+FROM device_readings r JOIN s USING (device_id)
+WHERE r.temp IS NOT NULL AND (r.temp = -127 OR abs(r.temp - s.m) > 3 * s.sd)"""
+
+DEVICE_PROFILE_SQL = f"""
+WITH base AS (
+  SELECT device_id, count(*) AS readings,
+         min(timestamp) FILTER (WHERE {_IN_SPAN}) AS first_ts, max(timestamp) FILTER (WHERE {_IN_SPAN}) AS last_ts,
+         avg(temp) AS temp_avg, avg(battery_level) AS battery_level_avg
+  FROM device_readings WHERE device_id IS NOT NULL GROUP BY 1),
+kinds AS (
+  SELECT device_id, k AS device_type FROM (
+    SELECT device_id, k, row_number() OVER (PARTITION BY device_id ORDER BY count(*) DESC, k) AS rn
+    FROM (SELECT device_id, {_KIND} AS k FROM device_readings WHERE device_id IS NOT NULL)
+    WHERE k IS NOT NULL GROUP BY device_id, k) WHERE rn = 1),
+codes AS (
+  SELECT device_id, c AS cca3 FROM (
+    SELECT device_id, c, row_number() OVER (PARTITION BY device_id ORDER BY count(*) DESC, c) AS rn
+    FROM (SELECT device_id, upper(trim(cca3)) AS c FROM device_readings WHERE device_id IS NOT NULL)
+    WHERE c IS NOT NULL GROUP BY device_id, c) WHERE rn = 1)
+SELECT b.device_id, b.readings, b.first_ts, b.last_ts, k.device_type, c.cca3, b.temp_avg, b.battery_level_avg
+FROM base b LEFT JOIN kinds k USING (device_id) LEFT JOIN codes c USING (device_id)"""
+
+NEW_DEVICES_PER_DAY_SQL = f"""
+SELECT day, new_devices, CAST(sum(new_devices) OVER (ORDER BY day) AS BIGINT) AS cumulative_devices FROM (
+  SELECT CAST(first_ts AS DATE) AS day, count(*) AS new_devices FROM (
+    SELECT device_id, min(timestamp) AS first_ts FROM device_readings
+    WHERE device_id IS NOT NULL AND {_IN_SPAN} GROUP BY 1) GROUP BY 1)"""

@@ -237,3 +237,82 @@ def insert_batch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("stamped_rows").cast("bigint"),
         F.coalesce("new_devices", F.lit(0)).cast("bigint").alias("new_devices"),
     )
+
+
+# ----- reference SQL (DuckDB) for tests --------------------------------------------
+_BRONZE = "device_id, device_type, ip, cca3, cn, temp, signal, battery_level, c02_level, timestamp"
+
+TYPE_UPDATES_SQL = f"""
+SELECT device_id,
+  CASE device_type WHEN 'sensor-ipad' THEN 's-ip' WHEN 'sensor-igauge' THEN 's-ig'
+                   WHEN 'sensor-istick' THEN 's-is' WHEN 'sensor-inest' THEN 's-in'
+                   ELSE device_type END AS device_type,
+  ip, cca3, cn, temp, signal, battery_level, c02_level, timestamp
+FROM device_readings"""
+
+TYPE_RECODE_SQL = f"""
+SELECT device_id,
+  CASE device_type WHEN 'sensor-ipad' THEN 's-ip' WHEN 'sensor-igauge' THEN 's-ig'
+                   WHEN 'sensor-istick' THEN 's-is' WHEN 'sensor-inest' THEN 's-in' END AS device_type,
+  ip, cca3, cn, temp, signal, battery_level, c02_level, timestamp
+FROM device_readings"""
+
+VERSION_TWO_AFTER_UPDATES_SQL = f"""
+SELECT device_id,
+  CASE device_type WHEN 'sensor-ipad' THEN 's-ip' WHEN 'sensor-igauge' THEN 's-ig' ELSE device_type END AS device_type,
+  ip, cca3, cn, temp, signal, battery_level, c02_level, timestamp
+FROM device_readings"""
+
+BRONZE_SQL = f"SELECT {_BRONZE} FROM device_readings"
+
+DELETE_STATEMENTS_SQL = f"""
+SELECT {_BRONZE} FROM device_readings
+WHERE device_id IS NULL OR device_id NOT IN (SELECT device_id FROM delete_requests WHERE device_id IS NOT NULL)"""
+
+DELETE_FILTER_REWRITE_SQL = f"""
+SELECT {_BRONZE} FROM device_readings
+WHERE device_id IS NOT NULL AND device_id NOT IN (SELECT device_id FROM delete_requests WHERE device_id IS NOT NULL)"""
+
+TABLE_HISTORY_SQL = """
+SELECT v AS version, NULL AS operation, (SELECT count(*) FROM device_readings) AS rows FROM range(0, 6) t(v)"""
+
+MERGE_NEW_READINGS_SQL = f"""
+WITH src AS (
+  SELECT {_BRONZE} FROM (
+    SELECT *, row_number() OVER (PARTITION BY device_id, timestamp ORDER BY batch_id DESC) AS rn
+    FROM reading_inserts WHERE device_id IS NOT NULL AND timestamp IS NOT NULL) WHERE rn = 1)
+SELECT {_BRONZE} FROM device_readings t
+WHERE NOT EXISTS (SELECT 1 FROM src s WHERE s.device_id = t.device_id AND s.timestamp = t.timestamp)
+UNION ALL SELECT * FROM src"""
+
+GOLD_DELTA_AFTER_DELETE_SQL = """
+WITH gone AS (SELECT DISTINCT device_id FROM delete_requests WHERE device_id IS NOT NULL),
+r AS (SELECT cca3, temp, device_id IS NOT NULL AND device_id IN (SELECT device_id FROM gone) AS removed
+      FROM device_readings)
+SELECT cca3, count(*) AS rows_before, count(*) FILTER (WHERE NOT removed) AS rows_after,
+       avg(temp) AS temp_avg_before, avg(temp) FILTER (WHERE NOT removed) AS temp_avg_after
+FROM r GROUP BY cca3"""
+
+DELETE_REQUEST_AUDIT_SQL = """
+WITH c AS (SELECT device_id, count(*) AS n FROM device_readings WHERE device_id IS NOT NULL GROUP BY 1),
+q AS (SELECT *, row_number() OVER (PARTITION BY device_id ORDER BY requested_at, request_id) AS rn FROM delete_requests)
+SELECT q.request_id, q.device_id,
+       CASE WHEN q.device_id IS NOT NULL AND q.rn = 1 THEN coalesce(c.n, 0) ELSE 0 END AS rows_removed
+FROM q LEFT JOIN c ON q.device_id = c.device_id"""
+
+INSERT_BATCH_AUDIT_SQL = """
+WITH b AS (SELECT batch_id, count(*) AS rows, count(*) FILTER (WHERE timestamp IS NULL) AS stamped_rows
+           FROM reading_inserts GROUP BY 1),
+d AS (SELECT batch_id, count(*) AS distinct_rows FROM (SELECT DISTINCT * FROM reading_inserts) GROUP BY 1),
+n AS (SELECT batch_id, count(*) AS new_devices FROM (
+        SELECT DISTINCT batch_id, device_id FROM reading_inserts
+        WHERE device_id IS NOT NULL AND device_id NOT IN
+          (SELECT device_id FROM device_readings WHERE device_id IS NOT NULL)) GROUP BY 1)
+SELECT b.batch_id, b.rows, coalesce(d.distinct_rows, 0) AS distinct_rows, b.stamped_rows,
+       coalesce(n.new_devices, 0) AS new_devices
+FROM b LEFT JOIN d USING (batch_id) LEFT JOIN n USING (batch_id)"""
+
+VERSION_DIFF_SQL = f"""
+SELECT {_BRONZE}, 'removed' AS change, count(*) AS copies FROM device_readings
+WHERE device_id IN (SELECT device_id FROM delete_requests WHERE device_id IS NOT NULL)
+GROUP BY ALL"""
