@@ -2,7 +2,7 @@
 
 import pytest
 
-from telemetra.plans import device_series, reports, table_jobs
+from telemetra.plans import device_series, reports, runlog_reports, table_jobs
 from tests.oracle import assert_same
 
 CASES = [
@@ -39,6 +39,8 @@ CASES = [
     (table_jobs.delete_request_audit, table_jobs.DELETE_REQUEST_AUDIT_SQL),
     (table_jobs.insert_batch_audit, table_jobs.INSERT_BATCH_AUDIT_SQL),
     (table_jobs.version_diff, table_jobs.VERSION_DIFF_SQL),
+    (runlog_reports.run_log_summary, runlog_reports.RUN_LOG_SUMMARY_SQL),
+    (runlog_reports.run_log_variant_speedup, runlog_reports.RUN_LOG_VARIANT_SPEEDUP_SQL),
 ]
 
 
