@@ -39,19 +39,17 @@ def run_log_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_log_variant_speedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean seconds of each statement-style job against its rewrite-style
     counterpart, per place of execution, and their ratio."""
-    s = summarize_runs(run_log(spark, data_dir)).where(F.col("timed_runs") > 0)
+    s = summarize_runs(run_log(spark, data_dir)).where(F.col("timed_runs") > 0) \
+        .select("execution", "executed_in", "mean_seconds")
     pairs = spark.createDataFrame(VARIANT_PAIRS, "statement_job string, rewrite_job string")
-    st = s.select(F.col("execution").alias("statement_job"), F.col("executed_in").alias("st_in"),
+    places = pairs.join(s, (s["execution"] == pairs["statement_job"]) | (s["execution"] == pairs["rewrite_job"])) \
+        .select("statement_job", "rewrite_job", "executed_in").distinct()
+    st = s.select(F.col("execution").alias("__sj"), F.col("executed_in").alias("__si"),
                   F.col("mean_seconds").alias("statement_mean"))
-    rw = s.select(F.col("execution").alias("rewrite_job"), F.col("executed_in").alias("rw_in"),
+    rw = s.select(F.col("execution").alias("__rj"), F.col("executed_in").alias("__ri"),
                   F.col("mean_seconds").alias("rewrite_mean"))
-    places = st.join(pairs, "statement_job").select("statement_job", "rewrite_job", F.col("st_in").alias("executed_in")) \
-        .unionByName(rw.join(pairs, "rewrite_job").select("statement_job", "rewrite_job", F.col("rw_in").alias("executed_in"))) \
-        .distinct()
-    out = places.join(st, (places["statement_job"] == st["statement_job"]) & places["executed_in"].eqNullSafe(st["st_in"]), "left") \
-        .drop(st["statement_job"]) \
-        .join(rw, (places["rewrite_job"] == rw["rewrite_job"]) & places["executed_in"].eqNullSafe(rw["rw_in"]), "left") \
-        .drop(rw["rewrite_job"])
+    out = places.join(st, (F.col("statement_job") == F.col("__sj")) & F.col("executed_in").eqNullSafe(F.col("__si")), "left") \
+        .join(rw, (F.col("rewrite_job") == F.col("__rj")) & F.col("executed_in").eqNullSafe(F.col("__ri")), "left")
     return out.select("statement_job", "rewrite_job", "executed_in", "statement_mean", "rewrite_mean",
                       (F.col("statement_mean") / F.col("rewrite_mean")).alias("speedup"))
 
