@@ -177,3 +177,73 @@ def landing_extra_fields(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("lines"),
         F.max(F.length(F.to_json(F.col("value")))).cast("bigint").alias("max_chars"),
     )
+
+
+# ----- incremental gold ------------------------------------------------------------
+_STATE_SCHEMA = "cca3 string, temp_sum bigint, temp_n bigint, battery_sum bigint, battery_n bigint"
+
+
+def day_deltas(lines: DataFrame) -> DataFrame:
+    """Per (day folder, country): sums and counts of temperature and battery."""
+    rows = parse_json_column(lines.withColumn("__day", day_of(F.col("landing_path"))), keep=["__day"])
+    return rows.groupBy(F.col("__day").alias("day"), "cca3").agg(
+        F.sum("temp").alias("d_ts"), F.count("temp").alias("d_tn"),
+        F.sum("battery_level").alias("d_bs"), F.count("battery_level").alias("d_bn"))
+
+
+def fold_into_state(state: DataFrame, delta: DataFrame) -> DataFrame:
+    """Add one day's per-country sums and counts to the stored state. Only
+    countries present in the delta change; the others are carried over."""
+    j = state.join(delta, state["cca3"].eqNullSafe(delta["cca3"]), "full_outer")
+    z = F.lit(0)
+    return j.select(
+        F.when(F.col("temp_n").isNull(), delta["cca3"]).otherwise(state["cca3"]).alias("cca3"),
+        (F.coalesce("temp_sum", z) + F.coalesce("d_ts", z)).cast("bigint").alias("temp_sum"),
+        (F.coalesce("temp_n", z) + F.coalesce("d_tn", z)).cast("bigint").alias("temp_n"),
+        (F.coalesce("battery_sum", z) + F.coalesce("d_bs", z)).cast("bigint").alias("battery_sum"),
+        (F.coalesce("battery_n", z) + F.coalesce("d_bn", z)).cast("bigint").alias("battery_n"),
+    )
+
+
+def gold_from_state(state: DataFrame) -> DataFrame:
+    return state.select(
+        "cca3",
+        (F.col("temp_sum") / F.when(F.col("temp_n") > 0, F.col("temp_n"))).alias("temp_avg"),
+        (F.col("battery_sum") / F.when(F.col("battery_n") > 0, F.col("battery_n"))).alias("battery_level_avg"),
+    )
+
+
+def update_gold_by_day(spark: SparkSession, lines: DataFrame, state: VersionedTable,
+                       work_dir: str) -> list[int]:
+    """Fold each landing day folder, in ascending order, into the gold state;
+    one version per folder, and a folder already folded in is skipped.
+
+    The per-(day, country) sums of all pending folders come from one pass
+    over the lines and are stored (a few rows per day); each fold then
+    touches only that small table and the state."""
+    if not state.exists():
+        state.create(spark.createDataFrame([], _STATE_SCHEMA), operation="create")
+    done = state.committed_params("day")
+    pending = lines.where(~day_of(F.col("landing_path")).isin(list(done))) if done else lines
+    deltas_path = f"{work_dir}/day_deltas-{state.latest()}"
+    day_deltas(pending).write.parquet(deltas_path)
+    deltas = spark.read.parquet(deltas_path)
+    # The day folder names: one short list.
+    days = sorted(r[0] for r in deltas.select("day").distinct().collect())
+    versions = []
+    for day in days:
+        delta = deltas.where(F.col("day") == day).drop("day")
+        # The state holds one row per country: one output file is enough.
+        versions.append(state.overwrite(fold_into_state(state.read(), delta).coalesce(1), operation="fold_day",
+                                        params={"day": day}))
+    return versions
+
+
+def gold_incremental_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-country gold kept current as landing day folders append."""
+    ws = Workspace(spark, "gold_incremental")
+    state = ws.table("gold_state")
+    lines = landing_lines(spark, data_dir)
+    update_gold_by_day(spark, lines, state, ws.root)
+    update_gold_by_day(spark, lines, state, ws.root)  # a rerun folds nothing in
+    return layers.sort_nulls_first(gold_from_state(state.read()), GOLD_KEYS)
