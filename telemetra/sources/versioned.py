@@ -161,17 +161,27 @@ class VersionedTable:
         return [f"{self.root}/{p}" for p in self.record(version)["parts"]]
 
     def read(self, version: int | None = None) -> DataFrame:
-        """The rows of a version (the latest by default)."""
+        """The rows of a version (the latest by default).
+
+        A deletion set applies only to the data folders that were part of the
+        table when it was committed; folders are read in groups that share
+        the same deletion sets."""
         rec = self.record(version)
         schema = T.StructType.fromJson(json.loads(rec["schema"]))
-        paths = [f"{self.root}/{p}" for p in rec["parts"]]
-        if paths:
+        specs = rec["deletes"]
+        groups: dict[tuple, list[str]] = {}
+        for p in rec["parts"]:
+            applies = tuple(i for i, s in enumerate(specs) if p in s.get("applies_to", rec["parts"]))
+            groups.setdefault(applies, []).append(f"{self.root}/{p}")
+        if not groups:
+            return self.spark.createDataFrame([], schema)
+        out = None
+        for applies, paths in groups.items():
             df = self.spark.read.schema(schema).parquet(*paths)
-        else:
-            df = self.spark.createDataFrame([], schema)
-        for spec in rec["deletes"]:
-            df = self._apply_deletes(df, spec)
-        return df
+            for i in applies:
+                df = self._apply_deletes(df, specs[i])
+            out = df if out is None else out.unionByName(df)
+        return out
 
     def _apply_deletes(self, df: DataFrame, spec: dict) -> DataFrame:
         column = spec["column"]
@@ -287,7 +297,8 @@ class VersionedTable:
         # are streamed to the driver in order, one partition at a time.
         for row in stored.orderBy("key").toLocalIterator():
             rec = self._current()
-            spec = {"column": column, "keys": part, "key_max": row["key"], "keys_count": n}
+            spec = {"column": column, "keys": part, "key_max": row["key"], "keys_count": n,
+                    "applies_to": rec["parts"]}
             deletes = [d for d in rec["deletes"] if d.get("keys") != part] + [spec]
             versions.append(self._commit(
                 operation, rec["parts"], deletes, schema, {"key": row["key"]},
