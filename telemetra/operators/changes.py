@@ -39,12 +39,25 @@ def insert_union_rewrite(table: VersionedTable, rows: DataFrame) -> int:
 
 def update_where(table: VersionedTable, where: Column, assignments: dict[str, Column]) -> int:
     """UPDATE ... SET ... WHERE: every assignment sees the old row; rows where
-    the condition is false or NULL keep their values. One new version."""
+    the condition is false or NULL keep their values. One new version, written
+    as a full rewrite."""
     df = table.read()
     changed = df.withColumns({c: update_value(c, where, v) for c, v in assignments.items()})
     return table.overwrite(changed, operation="update")
 
 
+def update_equal(table: VersionedTable, column: str, value, assignments: dict[str, Column]) -> int:
+    """UPDATE ... SET ... WHERE column = value, writing only the matching rows.
+
+    The changed rows go to a new data folder and their old copies are hidden
+    by an inline deletion set, so the cost follows the rows changed, not the
+    table size. NULL never equals the value, so NULL rows are untouched."""
+    df = table.read()
+    matching = df.where(F.col(column) == F.lit(value))
+    changed = matching.withColumns(assignments)
+    return table.replace_matching(column, [value], changed, operation="update")
+
+
 def recode_rewrite(table: VersionedTable, column: str, mapping: dict) -> int:
     """Replace a column by a CASE with no ELSE; unmapped values become NULL."""
     df = table.read()

@@ -76,9 +76,10 @@ def insert_refused(table: VersionedTable, rows: DataFrame) -> bool:
 
 # ----- updates ---------------------------------------------------------------
 def apply_type_updates(table: VersionedTable, mapping: dict = TYPE_SHORT_NAMES) -> list[int]:
-    """One UPDATE per long name, in order: exact matches get the short name."""
+    """One UPDATE per long name, in order: exact matches get the short name.
+    Each statement writes only the rows it changes."""
     return [
-        changes.update_where(table, F.col("device_type") == F.lit(long), {"device_type": F.lit(short)})
+        changes.update_equal(table, "device_type", long, {"device_type": F.lit(short)})
         for long, short in mapping.items()
     ]
 
@@ -128,7 +129,7 @@ def restore_first_version(spark: SparkSession, data_dir: str) -> DataFrame:
     table = seed_bronze(spark, data_dir, ws)
     changes.recode_rewrite(table, "device_type", TYPE_SHORT_NAMES)
     catalog.bind(spark, table, ws.name("bronze"), ws.database)
-    table.read(0)
+    table.read(0).take(20)  # a look at version 0 while version 1 is current
     with timed_run(spark, ws.run_log, "RST01", "Restore the readings table to its first version"):
         table.restore(0)
     catalog.bind(spark, table, ws.name("bronze"), ws.database)

@@ -185,6 +185,9 @@ class VersionedTable:
 
     def _apply_deletes(self, df: DataFrame, spec: dict) -> DataFrame:
         column = spec["column"]
+        if "values" in spec:
+            # A short inline list: a plain filter, pushed down to the scan.
+            return df.where(F.col(column).isNull() | ~F.col(column).isin(spec["values"]))
         keys = (
             self.spark.read.parquet(f"{self.root}/{spec['keys']}")
             .where(F.col("key") <= F.lit(spec["key_max"]))
@@ -306,6 +309,20 @@ class VersionedTable:
             ))
         return versions
 
+    def replace_matching(self, column: str, values: list, new_rows: DataFrame,
+                         operation: str = "update", params: dict | None = None) -> int:
+        """Commit a version in which the rows whose column is in values are
+        replaced by new_rows. Only new_rows are written; the replaced rows are
+        hidden by an inline deletion set on the folders they live in (rows
+        whose column is NULL are never hidden)."""
+        schema = self.schema()
+        new_rows = check_schema(schema, new_rows)
+        rec = self._current()
+        part = self._write(new_rows, f"v{rec['version'] + 1}-{operation}")
+        spec = {"column": column, "values": list(values), "applies_to": rec["parts"]}
+        return self._commit(operation, rec["parts"] + [part], rec["deletes"] + [spec], schema, params,
+                            version=rec["version"] + 1)
+
     def restore(self, version: int) -> int:
         """Make an earlier version current again, as a new version (no copy)."""
         rec = self.record(version)

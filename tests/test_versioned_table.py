@@ -182,3 +182,29 @@ def test_any_change_sequence_matches_a_list_model(spark, ops):
 def test_recode_column_expression():
     expr = recode("v", {"a": "x"})
     assert "CASE" in str(expr).upper()
+
+
+def test_update_of_matching_rows_writes_only_them(spark):
+    data = [(1, "a"), (2, "b"), (3, None), (1, "a")]
+    t = fresh(spark)
+    t.create(spark.createDataFrame(data, SCHEMA))
+    changes.update_equal(t, "v", "a", {"v": F.lit("z")})
+    assert rows(t.read()) == sorted([(1, "z"), (1, "z"), (2, "b"), (3, None)], key=repr)
+    changes.update_equal(t, "v", "z", {"v": F.lit("y")})
+    changes.insert_rows(t, spark.createDataFrame([(9, "a")], SCHEMA))
+    assert rows(t.read()) == sorted([(1, "y"), (1, "y"), (2, "b"), (3, None), (9, "a")], key=repr)
+    assert rows(t.read(0)) == sorted(data, key=repr)
+    t.compact()
+    assert rows(t.read()) == sorted([(1, "y"), (1, "y"), (2, "b"), (3, None), (9, "a")], key=repr)
+
+
+def test_merge_twice_equals_once(spark):
+    t = fresh(spark)
+    t.create(spark.createDataFrame([(1, "a"), (1, "a"), (2, "b"), (None, "n")], SCHEMA))
+    src = spark.createDataFrame([(1, 1, "x"), (2, 1, "old"), (1, 2, "new"), (None, 3, "r")], "k bigint, b int, v string")
+    _, rejected = changes.merge_upsert(t, src, ["k"], "b")
+    once = rows(t.read())
+    assert once == sorted([(1, "new"), (2, "old"), (None, "n")], key=repr)
+    assert rows(rejected) == [(None, 3, "r")]
+    changes.merge_upsert(t, src, ["k"], "b")
+    assert rows(t.read()) == once
