@@ -247,3 +247,19 @@ def gold_incremental_update(spark: SparkSession, data_dir: str) -> DataFrame:
     update_gold_by_day(spark, lines, state, ws.root)
     update_gold_by_day(spark, lines, state, ws.root)  # a rerun folds nothing in
     return layers.sort_nulls_first(gold_from_state(state.read()), GOLD_KEYS)
+
+
+def json_scan_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landing line, all day folders, parsed with the bronze schema."""
+    return parse_json_column(landing_lines(spark, data_dir))
+
+
+# ----- reference SQL (DuckDB) for tests ---------------------------------------------
+SILVER_SQL = """
+SELECT CAST(device_id AS INTEGER) AS id, device_type, cca3, cn, CAST(temp AS INTEGER) AS temp,
+       CAST(battery_level AS INTEGER) AS battery_level, CAST(c02_level AS INTEGER) AS c02_level, timestamp
+FROM device_readings"""
+
+GOLD_SQL = """
+SELECT cca3, avg(temp) AS temp_avg, avg(battery_level) AS battery_level_avg
+FROM device_readings GROUP BY cca3 ORDER BY cca3 NULLS FIRST"""

@@ -39,6 +39,20 @@ def _rebind(spark: SparkSession, ws: Workspace, table: VersionedTable) -> DataFr
     return table.read()
 
 
+# ----- plain writes and reads -----------------------------------------------------
+def stored_bronze_by_path(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive written as version 0 of a table, then read back by path."""
+    ws = Workspace(spark, "write_read")
+    return VersionedTable(spark, seed_bronze(spark, data_dir, ws).root).read()
+
+
+def stored_bronze_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive written as a table, bound to a name and read by that name."""
+    ws = Workspace(spark, "write_read_name")
+    seed_bronze(spark, data_dir, ws)
+    return spark.sql(f"SELECT * FROM `{ws.database}`.`{ws.name('bronze')}`")
+
+
 # ----- inserts -------------------------------------------------------------
 def bulk_insert_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each queued batch appended by column name as its own version, in batch

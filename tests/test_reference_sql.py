@@ -2,10 +2,14 @@
 
 import pytest
 
-from telemetra.plans import device_series, reports, runlog_reports, table_jobs
+from telemetra.plans import device_series, ingest, reports, runlog_reports, table_jobs
 from tests.oracle import assert_same
 
 CASES = [
+    (ingest.silver_refine, ingest.SILVER_SQL),
+    (ingest.gold_country_summary, ingest.GOLD_SQL),
+    (table_jobs.stored_bronze_by_path, table_jobs.BRONZE_SQL),
+    (table_jobs.stored_bronze_by_name, table_jobs.BRONZE_SQL),
     (reports.type_counts, reports.TYPE_COUNTS_SQL),
     (reports.gold_per_type, reports.GOLD_PER_TYPE_SQL),
     (reports.gold_normalized_country, reports.GOLD_NORMALIZED_COUNTRY_SQL),
