@@ -192,30 +192,39 @@ def temp_outliers(spark: SparkSession, data_dir: str, min_temps: int = 10, k: fl
 
 
 # ----- per-device views ----------------------------------------------------------------
-def _mode(df: DataFrame, key: str, value: F.Column, name: str) -> DataFrame:
-    """Most frequent non-NULL value per key; ties go to the smaller value.
-    Two aggregations, so a hot key is pre-aggregated before each shuffle."""
-    counts = (df.select(key, value.alias(name)).where(F.col(name).isNotNull())
-              .groupBy(key, name).agg(F.count(F.lit(1)).alias("__c")))
+def _mode(counts: DataFrame, key: str, name: str) -> DataFrame:
+    """Most frequent non-NULL value per key from (key, value, __c) counts;
+    ties go to the smaller value."""
+    c = counts.where(F.col(name).isNotNull()).groupBy(key, name).agg(F.sum("__c").alias("__c"))
     # The least (-count, value) is the largest count, then the smaller value.
-    return counts.groupBy(key).agg(
-        F.min_by(F.col(name), F.struct(-F.col("__c"), F.col(name))).alias(name))
+    return c.groupBy(key).agg(F.min_by(F.col(name), F.struct(-F.col("__c"), F.col(name))).alias(name))
 
 
 def device_profile(spark: SparkSession, data_dir: str, span: tuple[str, str] = DEFAULT_SPAN) -> DataFrame:
     """One row per device: volume, active period, dominant type and country,
-    and mean measures."""
+    and mean measures.
+
+    One scan: readings are first aggregated per (device, normalized type,
+    code); the per-device totals and both modes are computed from that small
+    table, whose shuffle Spark reuses for all three."""
     df = readings(spark, data_dir).where(F.col("device_id").isNotNull())
     inside = in_span("timestamp", span)
-    base = df.groupBy("device_id").agg(
-        _count().alias("readings"),
+    fine = df.groupBy("device_id", device_kind("device_type").alias("device_type"),
+                      F.upper(F.trim("cca3")).alias("cca3")).agg(
+        F.count(F.lit(1)).alias("__c"),
         F.min(F.when(inside, F.col("timestamp"))).alias("first_ts"),
         F.max(F.when(inside, F.col("timestamp"))).alias("last_ts"),
-        F.avg("temp").alias("temp_avg"),
-        F.avg("battery_level").alias("battery_level_avg"),
+        F.sum("temp").alias("__ts"), F.count("temp").alias("__tn"),
+        F.sum("battery_level").alias("__bs"), F.count("battery_level").alias("__bn"),
+    )
+    base = fine.groupBy("device_id").agg(
+        F.sum("__c").cast("bigint").alias("readings"),
+        F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"),
+        (F.sum("__ts") / F.sum("__tn")).alias("temp_avg"),
+        (F.sum("__bs") / F.sum("__bn")).alias("battery_level_avg"),
     )
-    kinds = _mode(df, "device_id", device_kind("device_type"), "device_type")
-    codes = _mode(df, "device_id", F.upper(F.trim("cca3")), "cca3")
+    kinds = _mode(fine, "device_id", "device_type")
+    codes = _mode(fine, "device_id", "cca3")
     return base.join(kinds, "device_id", "left").join(codes, "device_id", "left").select(
         "device_id", "readings", "first_ts", "last_ts", "device_type", "cca3",
         "temp_avg", "battery_level_avg")

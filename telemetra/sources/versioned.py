@@ -88,31 +88,57 @@ class VersionedTable:
         self.spark = spark
         self.root = root.rstrip("/")
         self.fs = HadoopFS(spark, self.root)
+        # Commit records never change once written, so they are cached.
+        self._records: dict[int, dict] = {}
 
     # ----- commit log -------------------------------------------------
     def _record_path(self, version: int) -> str:
         return f"{self.root}/{_LOG}/{version:020d}.json"
 
-    def versions(self) -> list[int]:
-        names = [n for n, is_dir, _ in self.fs.list(f"{self.root}/{_LOG}") if not is_dir]
-        return sorted(int(n[:-5]) for n in names if n.endswith(".json") and n[:-5].isdigit())
-
-    def exists(self) -> bool:
-        return bool(self.versions())
+    def _has(self, version: int) -> bool:
+        return version in self._records or self.fs.exists(self._record_path(version))
 
     def latest(self) -> int:
-        vs = self.versions()
-        if not vs:
+        """The newest committed version. Versions are numbered without gaps,
+        so this gallops forward from the newest version seen, using a few
+        existence checks instead of listing the whole log."""
+        lo = max(self._records) if self._records else -1
+        if lo < 0 and not self._has(0):
             raise VersionNotFound(f"no table at {self.root}")
-        return vs[-1]
+        lo = max(lo, 0)
+        step = 1
+        while self._has(lo + step):
+            lo += step
+            step *= 2
+        hi = lo + step  # known absent
+        while hi - lo > 1:
+            mid = (lo + hi) // 2
+            if self._has(mid):
+                lo = mid
+            else:
+                hi = mid
+        return lo
+
+    def versions(self) -> list[int]:
+        try:
+            return list(range(self.latest() + 1))
+        except VersionNotFound:
+            return []
+
+    def exists(self) -> bool:
+        return self._has(0)
 
     def record(self, version: int | None = None) -> dict:
         if version is None:
             version = self.latest()
+        if version in self._records:
+            return self._records[version]
         path = self._record_path(version)
         if version < 0 or not self.fs.exists(path):
             raise VersionNotFound(f"version {version} of {self.root} does not exist")
-        return json.loads(self.fs.read_text(path))
+        rec = json.loads(self.fs.read_text(path))
+        self._records[version] = rec
+        return rec
 
     def schema(self, version: int | None = None) -> T.StructType:
         return T.StructType.fromJson(json.loads(self.record(version)["schema"]))
@@ -135,6 +161,7 @@ class VersionedTable:
         if not self.fs.write_new(self._record_path(version), json.dumps(rec)):
             raise RuntimeError(f"another writer committed version {version} of {self.root}")
         self._last = rec
+        self._records[version] = rec
         return version
 
     def _current(self) -> dict:
@@ -259,11 +286,11 @@ class VersionedTable:
         versions = []
         for leaf in sorted(leaves, key=lambda n: parse(n[len(prefix):])):
             b = parse(leaf[len(prefix):])
-            rec = self._current()
             versions.append(self._commit(
                 operation, rec["parts"] + [f"{part}/{leaf}"], rec["deletes"], schema,
                 {"batch": b}, version=rec["version"] + 1,
             ))
+            rec = self._last
         return versions
 
     def committed_params(self, key: str) -> set:
@@ -296,17 +323,17 @@ class VersionedTable:
         stored = self.spark.read.parquet(f"{self.root}/{part}")
         n = stored.count()
         versions = []
+        base = rec
         # One commit per key is the contract of this operation, so the keys
         # are streamed to the driver in order, one partition at a time.
         for row in stored.orderBy("key").toLocalIterator():
-            rec = self._current()
             spec = {"column": column, "keys": part, "key_max": row["key"], "keys_count": n,
-                    "applies_to": rec["parts"]}
-            deletes = [d for d in rec["deletes"] if d.get("keys") != part] + [spec]
+                    "applies_to": base["parts"]}
             versions.append(self._commit(
-                operation, rec["parts"], deletes, schema, {"key": row["key"]},
+                operation, base["parts"], base["deletes"] + [spec], schema, {"key": row["key"]},
                 version=rec["version"] + 1,
             ))
+            rec = self._last
         return versions
 
     def replace_matching(self, column: str, values: list, new_rows: DataFrame,
@@ -367,3 +394,5 @@ class VersionedTable:
             raise PermissionError(f"{self.root} was not created by this process; not purging")
         self.fs.delete(self.root)
         _MADE_HERE.discard(qualified)
+        self._records.clear()
+        self._last = None
