@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from telemetra.operators import changes
 from telemetra.plans import layers
-from telemetra.schemas import BRONZE_COLUMNS, TYPE_SHORT_NAMES
+from telemetra.schemas import BRONZE_COLUMNS, BRONZE_SCHEMA, TYPE_SHORT_NAMES
 from telemetra.session import Workspace
 from telemetra.sources import catalog
 from telemetra.sources.runlog import timed_run
@@ -21,9 +21,15 @@ from telemetra.sources.versioned import SchemaMismatch, VersionedTable
 
 
 def seed_bronze(spark: SparkSession, data_dir: str, ws: Workspace) -> VersionedTable:
-    """Version 0: the archive's bronze columns, registered by name."""
-    return layers.store_layer(spark, bronze_rows(spark, data_dir), ws.path("bronze"),
-                              ws.name("bronze"), ws.database)
+    """Version 0: the archive's ten bronze columns, registered by name.
+
+    The archive files are cloned by reference (no copy); every change after
+    that writes the table's own folders."""
+    table = VersionedTable(spark, ws.path("bronze"))
+    layers.reset(table)
+    table.clone_files([f"{data_dir.rstrip('/')}/device_readings.parquet"], BRONZE_SCHEMA)
+    catalog.bind(spark, table, ws.name("bronze"), ws.database)
+    return table
 
 
 def queued_inserts(spark: SparkSession, data_dir: str) -> DataFrame:

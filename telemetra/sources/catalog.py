@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from telemetra.sources.versioned import VersionedTable
+from telemetra.sources.versioned import VersionedTable, is_external
 
 
 def _quote(name: str) -> str:
@@ -30,11 +30,16 @@ def bind(spark: SparkSession, table: VersionedTable, name: str, database: str |
         # such a version is bound as a session view of that reader.
         table.read().createOrReplaceTempView(name)
         return name
-    if len(rec["parts"]) == 1:
-        source = f"parquet.`{table.root}/{rec['parts'][0]}`"
+    parts = rec["parts"]
+    external = [p for p in parts if is_external(p)]
+    if len(parts) == 1:
+        sources = [f"parquet.`{table.paths()[0]}`"]
+    elif not external:
+        sources = [f"parquet.`{table.root}/{{{','.join(parts)}}}`"]
     else:
-        source = f"parquet.`{table.root}/{{{','.join(rec['parts'])}}}`"
-    spark.sql(f"CREATE OR REPLACE VIEW {_quote(full)} AS SELECT {cols} FROM {source}")
+        sources = [f"parquet.`{p}`" for p in table.paths()]
+    body = " UNION ALL ".join(f"SELECT {cols} FROM {src}" for src in sources)
+    spark.sql(f"CREATE OR REPLACE VIEW {_quote(full)} AS {body}")
     return full
 
 

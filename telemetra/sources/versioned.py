@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import json
+import re
 import uuid
 from functools import reduce
 
@@ -81,8 +82,17 @@ def check_schema(expected: T.StructType, df: DataFrame, by_name: bool = True) ->
     return df.toDF(*[f.name for f in expected.fields])
 
 
+def is_external(part: str) -> bool:
+    """A data folder given as an absolute path or URI rather than relative to the root."""
+    return part.startswith("/") or re.match(r"^[A-Za-z][A-Za-z0-9+.-]*:", part) is not None
+
+
 class VersionedTable:
-    """A table at a root path, with numbered versions from 0."""
+    """A table at a root path, with numbered versions from 0.
+
+    Data folders are named relative to the root, except folders of a table
+    created by :meth:`clone_files`, which are referenced where they are (and
+    only read, never changed or removed)."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -184,8 +194,11 @@ class VersionedTable:
         return part
 
     # ----- reads -------------------------------------------------------
+    def _abs(self, part: str) -> str:
+        return part if is_external(part) else f"{self.root}/{part}"
+
     def paths(self, version: int | None = None) -> list[str]:
-        return [f"{self.root}/{p}" for p in self.record(version)["parts"]]
+        return [self._abs(p) for p in self.record(version)["parts"]]
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of a version (the latest by default).
@@ -199,7 +212,7 @@ class VersionedTable:
         groups: dict[tuple, list[str]] = {}
         for p in rec["parts"]:
             applies = tuple(i for i, s in enumerate(specs) if p in s.get("applies_to", rec["parts"]))
-            groups.setdefault(applies, []).append(f"{self.root}/{p}")
+            groups.setdefault(applies, []).append(self._abs(p))
         if not groups:
             return self.spark.createDataFrame([], schema)
         out = None
@@ -245,6 +258,19 @@ class VersionedTable:
         part = self._write(df, "v0")
         return self._commit(operation, [part], [], df.schema, params)
 
+    def clone_files(self, paths: list[str], schema: T.StructType, operation: str = "clone") -> int:
+        """Version 0 made of existing Parquet files, without copying them.
+
+        Only the schema's columns are read from the files (by name), so a
+        wider source can back a narrower table. The files are referenced, not
+        owned: later versions write their own folders and purge leaves the
+        files alone."""
+        if self.exists():
+            raise FileExistsError(f"table already exists at {self.root}")
+        _MADE_HERE.add(self.fs.qualify(self.root))
+        parts = [self.fs.qualify(p) for p in paths]
+        return self._commit(operation, parts, [], schema, {"source": parts}, version=0)
+
     def overwrite(self, df: DataFrame, operation: str = "rewrite", params: dict | None = None,
                   by_name: bool = True) -> int:
         """Replace the rows with df as a new version; df may read this table."""

@@ -208,3 +208,17 @@ def test_merge_twice_equals_once(spark):
     assert rows(rejected) == [(None, 3, "r")]
     changes.merge_upsert(t, src, ["k"], "b")
     assert rows(t.read()) == once
+
+
+def test_clone_reads_only_table_columns_and_never_touches_the_source(spark, small_dir):
+    from telemetra.schemas import BRONZE_COLUMNS, BRONZE_SCHEMA
+
+    src = f"{small_dir}/device_readings.parquet"
+    t = fresh(spark)
+    t.clone_files([src], BRONZE_SCHEMA)
+    assert t.read().columns == BRONZE_COLUMNS
+    assert t.read().count() == spark.read.parquet(src).count()
+    changes.update_equal(t, "device_type", "sensor-ipad", {"device_type": F.lit("s-ip")})
+    assert t.read().where("device_type = 'sensor-ipad'").count() == 0
+    t.purge()
+    assert spark.read.parquet(src).count() > 0
