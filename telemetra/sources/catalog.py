@@ -31,18 +31,26 @@ def bind(spark: SparkSession, table: VersionedTable, name: str, database: str |
         table.read().createOrReplaceTempView(name)
         return name
     parts = rec["parts"]
-    external = [p for p in parts if is_external(p)]
-    if len(parts) == 1:
-        sources = [f"parquet.`{table.paths()[0]}`"]
-    elif not external:
-        sources = [f"parquet.`{table.root}/{{{','.join(parts)}}}`"]
-    else:
-        sources = [f"parquet.`{p}`" for p in table.paths()]
-    body = " UNION ALL ".join(f"SELECT {cols} FROM {src}" for src in sources)
+    plain = [p for p in parts if isinstance(p, str)]
+    sources = []
+    if plain:
+        if len(plain) == 1 or any(is_external(p) for p in plain):
+            sources += [f"SELECT {cols} FROM parquet.`{table._abs(p)}`" for p in plain]
+        else:
+            sources.append(f"SELECT {cols} FROM parquet.`{table.root}/{{{','.join(plain)}}}`")
+    for p in parts:
+        if isinstance(p, dict):
+            w = p["where"]
+            sources.append(f"SELECT {cols} FROM parquet.`{table._abs(p)}` WHERE `{w['column']}` <= {_literal(w['max'])}")
+    body = " UNION ALL ".join(sources)
     spark.sql(f"CREATE OR REPLACE VIEW {_quote(full)} AS {body}")
     return full
 
 
+def _literal(v) -> str:
+    return str(int(v)) if isinstance(v, int) else "'" + str(v).replace("'", "''") + "'"
+
+
 def drop(spark: SparkSession, name: str, table: VersionedTable | None = None, purge: bool = False) -> None:
     """Remove the name if bound; with purge, the table's data and history too."""
     spark.sql(f"DROP VIEW IF EXISTS {_quote(name)}")

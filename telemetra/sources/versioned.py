@@ -87,6 +87,11 @@ def is_external(part: str) -> bool:
     return part.startswith("/") or re.match(r"^[A-Za-z][A-Za-z0-9+.-]*:", part) is not None
 
 
+def part_key(part) -> str:
+    """A hashable name for a data folder entry (a path, or a filtered folder)."""
+    return part if isinstance(part, str) else json.dumps(part, sort_keys=True)
+
+
 class VersionedTable:
     """A table at a root path, with numbered versions from 0.
 
@@ -194,7 +199,9 @@ class VersionedTable:
         return part
 
     # ----- reads -------------------------------------------------------
-    def _abs(self, part: str) -> str:
+    def _abs(self, part) -> str:
+        if isinstance(part, dict):
+            part = part["path"]
         return part if is_external(part) else f"{self.root}/{part}"
 
     def paths(self, version: int | None = None) -> list[str]:
@@ -209,15 +216,28 @@ class VersionedTable:
         rec = self.record(version)
         schema = T.StructType.fromJson(json.loads(rec["schema"]))
         specs = rec["deletes"]
+        scopes = [{part_key(x) for x in s.get("applies_to", rec["parts"])} for s in specs]
         groups: dict[tuple, list[str]] = {}
+        filtered: list[tuple[tuple, dict]] = []
         for p in rec["parts"]:
-            applies = tuple(i for i, s in enumerate(specs) if p in s.get("applies_to", rec["parts"]))
-            groups.setdefault(applies, []).append(self._abs(p))
-        if not groups:
+            applies = tuple(i for i, sc in enumerate(scopes) if part_key(p) in sc)
+            if isinstance(p, dict):
+                filtered.append((applies, p))
+            else:
+                groups.setdefault(applies, []).append(self._abs(p))
+        frames = []
+        for applies, paths in groups.items():
+            frames.append((applies, self.spark.read.schema(schema).parquet(*paths)))
+        for applies, p in filtered:
+            w = p["where"]
+            extra = T.StructType.fromJson({"type": "struct", "fields": [json.loads(w["field"])]})
+            wide = T.StructType(schema.fields + extra.fields)
+            df = self.spark.read.schema(wide).parquet(self._abs(p)).where(F.col(w["column"]) <= F.lit(w["max"]))
+            frames.append((applies, df.drop(w["column"])))
+        if not frames:
             return self.spark.createDataFrame([], schema)
         out = None
-        for applies, paths in groups.items():
-            df = self.spark.read.schema(schema).parquet(*paths)
+        for applies, df in frames:
             for i in applies:
                 df = self._apply_deletes(df, specs[i])
             out = df if out is None else out.unionByName(df)
@@ -310,12 +330,15 @@ class VersionedTable:
         batch_type = df.schema[batch_col].dataType
         parse = int if isinstance(batch_type, T.IntegralType) else str
         versions = []
+        # Version k holds the batches up to the k-th: the batch folder is
+        # referenced once, with a partition filter that Spark prunes by.
         for leaf in sorted(leaves, key=lambda n: parse(n[len(prefix):])):
             b = parse(leaf[len(prefix):])
-            versions.append(self._commit(
-                operation, rec["parts"] + [f"{part}/{leaf}"], rec["deletes"], schema,
-                {"batch": b}, version=rec["version"] + 1,
-            ))
+            field = T.StructField(batch_col, batch_type, True).jsonValue()
+            entry = {"path": part, "where": {"column": batch_col, "max": b, "field": json.dumps(field)}}
+            parts = [p for p in rec["parts"] if not (isinstance(p, dict) and p["path"] == part)] + [entry]
+            versions.append(self._commit(operation, parts, rec["deletes"], schema, {"batch": b},
+                                         version=rec["version"] + 1))
             rec = self._last
         return versions
 
