@@ -22,6 +22,7 @@ from telemetra.functions.columns import (
     utc_hour,
     valid_ip,
 )
+from telemetra.functions.columns import IPV4_PATTERN, IPV6_PATTERN
 from telemetra.plans.layers import sort_nulls_first
 from telemetra.schemas import ARCHIVE_COLUMNS, BRONZE_COLUMNS, DEFAULT_SPAN, TEMP_ERROR_CODE
 from telemetra.sources.tables import readings
@@ -134,13 +135,18 @@ def device_attribute_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def country_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Country codes seen with more than one normalized country name.
+    """Country codes seen with more than one normalized country name."""
+    return name_conflicts(readings(spark, data_dir))
+
+
+def name_conflicts(df: DataFrame) -> DataFrame:
+    """(code, folded name, readings) for codes with more than one folded name.
 
     Rows are first counted per stored (cca3, cn) pair; only those distinct
-    pairs go through the Python name normalization."""
+    pairs go through the Python name folding."""
     from telemetra.functions.text import folded_name
 
-    df = readings(spark, data_dir).where(F.col("cca3").isNotNull() & F.col("cn").isNotNull())
+    df = df.where(F.col("cca3").isNotNull() & F.col("cn").isNotNull())
     stored = df.groupBy("cca3", "cn").agg(_count().alias("n"))
     pairs = stored.groupBy(F.upper(F.trim("cca3")).alias("code"), folded_name("cn").alias("name")).agg(
         F.sum("n").cast("bigint").alias("readings"))
@@ -287,7 +293,7 @@ DAILY_COUNTRY_SUMMARY_SQL = f"""
 SELECT CAST(timestamp AS DATE) AS day, {_CODE} AS cca3, count(*) AS readings,
        count(DISTINCT device_id) AS devices, avg(temp) AS temp_avg,
        avg(battery_level) AS battery_level_avg, avg(c02_level) AS c02_avg
-FROM device_readings GROUP BY 1, 2"""
+FROM device_readings GROUP BY 1, 2""".replace("{v4}", IPV4_PATTERN).replace("{v6}", IPV6_PATTERN)
 
 READINGS_OF_TYPE_SQL = "SELECT * FROM device_readings WHERE device_type = 'sensor-ipad'"
 
@@ -313,7 +319,7 @@ FROM device_readings GROUP BY 1"""
 HOURLY_DEVICE_ROLLUP_SQL = """
 SELECT device_id, date_trunc('hour', timestamp) AS hour, count(*) AS readings, avg(temp) AS temp_avg,
        min(battery_level) AS battery_min, max(c02_level) AS c02_max
-FROM device_readings WHERE device_id IS NOT NULL AND timestamp IS NOT NULL GROUP BY 1, 2"""
+FROM device_readings WHERE device_id IS NOT NULL AND timestamp IS NOT NULL GROUP BY 1, 2""".replace("{v4}", IPV4_PATTERN).replace("{v6}", IPV6_PATTERN)
 
 DEVICE_ATTRIBUTE_CONFLICTS_SQL = f"""
 SELECT * FROM (
@@ -362,3 +368,13 @@ SELECT day, new_devices, CAST(sum(new_devices) OVER (ORDER BY day) AS BIGINT) AS
   SELECT CAST(first_ts AS DATE) AS day, count(*) AS new_devices FROM (
     SELECT device_id, min(timestamp) AS first_ts FROM device_readings
     WHERE device_id IS NOT NULL AND {_IN_SPAN} GROUP BY 1) GROUP BY 1)"""
+
+LATEST_READING_PER_DEVICE_SQL = f"""
+SELECT device_id, timestamp, arrived_at, temp, battery_level, c02_level FROM (
+  SELECT *, row_number() OVER (PARTITION BY device_id ORDER BY timestamp DESC, arrived_at DESC) AS rn
+  FROM device_readings WHERE device_id IS NOT NULL AND {_IN_SPAN}) WHERE rn = 1"""
+
+IP_VALIDATION_REPORT_SQL = """
+SELECT device_id, ip, count(*) AS readings FROM device_readings
+WHERE ip IS NULL OR NOT (regexp_matches(ip, '{v4}') OR regexp_matches(ip, '{v6}'))
+GROUP BY 1, 2""".replace("{v4}", IPV4_PATTERN).replace("{v6}", IPV6_PATTERN)

@@ -81,3 +81,7 @@ SELECT pl.statement_job, pl.rewrite_job, pl.executed_in, a.m AS statement_mean,
 FROM places pl
 LEFT JOIN s a ON a.execution = pl.statement_job AND a.executed_in IS NOT DISTINCT FROM pl.executed_in
 LEFT JOIN s b ON b.execution = pl.rewrite_job AND b.executed_in IS NOT DISTINCT FROM pl.executed_in"""
+
+RUN_LOG_LATEST_PER_JOB_SQL = """
+SELECT execution, executed_in, ex_time, description, ex_date FROM (
+  SELECT *, row_number() OVER (PARTITION BY execution ORDER BY ex_date DESC) AS rn FROM run_log) WHERE rn = 1"""

@@ -337,3 +337,9 @@ VERSION_DIFF_SQL = f"""
 SELECT {_BRONZE}, 'removed' AS change, count(*) AS copies FROM device_readings
 WHERE device_id IN (SELECT device_id FROM delete_requests WHERE device_id IS NOT NULL)
 GROUP BY ALL"""
+
+# Inserted rows with a NULL timestamp get a clock value; tests compare the
+# other columns.
+BULK_INSERT_SQL = f"""
+SELECT {_BRONZE} FROM device_readings
+UNION ALL SELECT {_BRONZE} FROM reading_inserts"""

@@ -137,3 +137,39 @@ def test_fault_scores_are_probabilities(spark, small_dir):
     n = spark.read.parquet(f"{small_dir}/device_readings.parquet").where("device_id IS NOT NULL") \
         .select("device_id").distinct().count()
     assert out.count() == n
+
+
+def test_daily_active_estimates_are_close(spark, odd_dir):
+    exact = dict(_duck(f"""SELECT CAST(timestamp AS DATE), count(DISTINCT device_id) FROM '{odd_dir}/device_readings.parquet'
+        WHERE timestamp >= TIMESTAMPTZ '2026-05-01 00:00:00+00' AND timestamp < TIMESTAMPTZ '2026-05-29 00:00:00+00'
+        GROUP BY 1"""))
+    got = estimates.approx_daily_active_devices(spark, odd_dir).collect()
+    assert {r.day for r in got} == set(exact)
+    for r in got:
+        true = exact[r.day]
+        assert abs(r.devices_estimate - true) <= (0.1 * true if true >= 100 else 10)
+
+
+def test_name_conflicts_fold_case_space_and_unicode_form(spark):
+    # Made-up rows: one name in composed, decomposed, upper-case and padded
+    # forms, plus a real second name for the same code.
+    rows = [("TUR", "T\u00fcrkiye"), ("tur ", "Tu\u0308rkiye"), ("TUR", "T\u00dcRKIYE  "), ("TUR", "Turkey"),
+            ("DEU", "Germany"), ("DEU", "GERMANY"), (None, "x"), ("ESP", None)]
+    df = spark.createDataFrame(rows, "cca3 string, cn string")
+    got = sorted(tuple(r) for r in reports.name_conflicts(df).collect())
+    assert got == [("TUR", "turkey", 1), ("TUR", "t\u00fcrkiye", 3)]
+
+
+def test_fault_model_separates_held_out_devices(spark):
+    import os
+
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+
+    d = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    scores = models.fault_prediction_model(spark, d)
+    labels = (spark.read.parquet(f"{d}/maintenance_events.parquet").where("kind = 'sensor_fault'")
+              .select("device_id").distinct().withColumn("label", F.lit(1.0)))
+    held = scores.join(labels, "device_id", "left").fillna(0.0, subset=["label"]) \
+        .where(F.pmod("device_id", F.lit(5)) == 0)
+    auc = BinaryClassificationEvaluator(rawPredictionCol="fault_score", labelCol="label").evaluate(held)
+    assert auc >= 0.70

@@ -45,6 +45,9 @@ CASES = [
     (table_jobs.version_diff, table_jobs.VERSION_DIFF_SQL),
     (runlog_reports.run_log_summary, runlog_reports.RUN_LOG_SUMMARY_SQL),
     (runlog_reports.run_log_variant_speedup, runlog_reports.RUN_LOG_VARIANT_SPEEDUP_SQL),
+    (runlog_reports.run_log_latest_per_job, runlog_reports.RUN_LOG_LATEST_PER_JOB_SQL),
+    (reports.latest_reading_per_device, reports.LATEST_READING_PER_DEVICE_SQL),
+    (reports.ip_validation_report, reports.IP_VALIDATION_REPORT_SQL),
 ]
 
 
@@ -53,3 +56,22 @@ CASES = [
 def test_matches_reference_sql(spark, request, which, query, sql):
     data_dir = request.getfixturevalue(which)
     assert_same(query(spark, data_dir), sql, data_dir)
+
+
+@pytest.mark.parametrize("query", [table_jobs.bulk_insert_statements, table_jobs.bulk_insert_rewrite,
+                                   table_jobs.stored_bronze_by_path])
+def test_inserts_add_every_queued_row(spark, odd_dir, query):
+    out = query(spark, odd_dir)
+    sql = table_jobs.BULK_INSERT_SQL if query is not table_jobs.stored_bronze_by_path else table_jobs.BRONZE_SQL
+    assert_same(out, sql, odd_dir, ignore=("timestamp",))
+    if query is not table_jobs.stored_bronze_by_path:
+        archive_nulls = spark.read.parquet(f"{odd_dir}/device_readings.parquet").where("timestamp IS NULL").count()
+        assert out.where("timestamp IS NULL").count() == archive_nulls
+
+
+def test_history_lists_every_version(spark, small_dir):
+    rows = sorted(tuple(r) for r in table_jobs.table_history(spark, small_dir).collect())
+    n = spark.read.parquet(f"{small_dir}/device_readings.parquet").count()
+    assert [r[0] for r in rows] == list(range(6))
+    assert all(r[2] == n for r in rows)
+    assert rows[0][1] != rows[5][1] == "restore"
