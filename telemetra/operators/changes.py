@@ -14,7 +14,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from telemetra.functions.columns import recode, update_value
 from telemetra.sources.versioned import VersionedTable
@@ -87,9 +86,13 @@ def exclude_rewrite(table: VersionedTable, column: str, keys: DataFrame, key_col
 
 
 def latest_per_key(df: DataFrame, keys: list[str], order_col: str) -> DataFrame:
-    """One row per key: the one with the greatest order_col."""
-    w = Window.partitionBy(*keys).orderBy(F.col(order_col).desc())
-    return df.withColumn("__rn", F.row_number().over(w)).where("__rn = 1").drop("__rn")
+    """One row per key: the one with the greatest order_col; rows tied there
+    go to the greatest row value, so the pick is deterministic. An aggregate
+    (max_by), so a key repeated many times is reduced before the shuffle."""
+    rest = [c for c in df.columns if c not in keys]
+    row = F.struct(*rest)
+    picked = df.groupBy(*keys).agg(F.max_by(row, F.struct(F.col(order_col), row)).alias("__r"))
+    return picked.select(*keys, *[F.col("__r").getField(c).alias(c) for c in rest]).select(df.columns)
 
 
 def merge_upsert(table: VersionedTable, source: DataFrame, keys: list[str], order_col: str

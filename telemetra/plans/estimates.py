@@ -113,8 +113,9 @@ def stratified_sample(df: DataFrame, stratum: F.Column, per_stratum: int = 100,
         cut = pending.select(
             F.col("stratum").alias("__s"), "__n",
             F.least(F.lit(1.0), F.lit(factor * per_stratum) / F.col("__n") + F.lit(1e-9)).alias("__cut"))
-        # One row per stratum: broadcast to the scan.
-        cand = keyed.join(F.broadcast(cut), keyed["stratum"].eqNullSafe(F.col("__s"))) \
+        # One row per stratum; adaptive execution broadcasts it once it has
+        # measured that it is small.
+        cand = keyed.join(cut, keyed["stratum"].eqNullSafe(F.col("__s"))) \
             .where(F.col("__key") <= F.col("__cut")).drop("__s", "__cut")
         rank = F.row_number().over(Window.partitionBy("stratum").orderBy("__key"))
         picked = cand.withColumn("__rank", rank).where(F.col("__rank") <= per_stratum)
@@ -122,7 +123,7 @@ def stratified_sample(df: DataFrame, stratum: F.Column, per_stratum: int = 100,
         chk = pending.join(got, pending["stratum"].eqNullSafe(got["__s"]), "left")
         short = chk.where(F.coalesce(F.col("__got"), F.lit(0)) < F.least(F.col("__n"), F.lit(per_stratum))) \
             .select("stratum", "__n")
-        ok = picked.join(F.broadcast(short.select(F.col("stratum").alias("__s"))),
+        ok = picked.join(short.select(F.col("stratum").alias("__s")),
                          picked["stratum"].eqNullSafe(F.col("__s")), "left_anti")
         done = ok if done is None else done.unionByName(ok)
         if short.limit(1).count() == 0:

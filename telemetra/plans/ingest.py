@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from telemetra.functions.json_checks import refusal_reason
 from telemetra.plans import layers
@@ -140,14 +139,14 @@ def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def landing_file_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per landing file: lines by refusal reason, and lines repeating the one before."""
     lines = landing_lines(spark, data_dir)
-    # A file's lines are one window partition; files are bounded in size.
-    prev = F.lag("payload").over(Window.partitionBy("landing_path").orderBy("line_no"))
-    prev_no = F.lag("line_no").over(Window.partitionBy("landing_path").orderBy("line_no"))
-    c = classify_lines(lines).withColumn(
-        "repeat",
-        (F.col("reason").isNull() | (F.col("reason") != "empty"))
-        & (prev_no == F.col("line_no") - 1) & (prev == F.col("payload")),
-    )
+    # The line before is found by a join on the unique (file, line number)
+    # key, so a very large file is spread over many tasks.
+    prev = lines.select(F.col("landing_path").alias("__p"), (F.col("line_no") + 1).alias("__n"),
+                        F.col("payload").alias("__prev"))
+    c = classify_lines(lines).join(
+        prev, (F.col("landing_path") == F.col("__p")) & (F.col("line_no") == F.col("__n")), "left")
+    c = c.withColumn("repeat", (F.col("reason").isNull() | (F.col("reason") != "empty"))
+                     & (F.col("__prev") == F.col("payload")))
 
     def n(cond):
         return F.count(F.when(cond, 1)).cast("bigint")

@@ -300,7 +300,10 @@ SELECT v AS version, NULL AS operation, (SELECT count(*) FROM device_readings) A
 MERGE_NEW_READINGS_SQL = f"""
 WITH src AS (
   SELECT {_BRONZE} FROM (
-    SELECT *, row_number() OVER (PARTITION BY device_id, timestamp ORDER BY batch_id DESC) AS rn
+    SELECT *, row_number() OVER (PARTITION BY device_id, timestamp ORDER BY batch_id DESC,
+      device_type DESC NULLS LAST, ip DESC NULLS LAST, cca3 DESC NULLS LAST, cn DESC NULLS LAST,
+      temp DESC NULLS LAST, signal DESC NULLS LAST, battery_level DESC NULLS LAST,
+      c02_level DESC NULLS LAST) AS rn
     FROM reading_inserts WHERE device_id IS NOT NULL AND timestamp IS NOT NULL) WHERE rn = 1)
 SELECT {_BRONZE} FROM device_readings t
 WHERE NOT EXISTS (SELECT 1 FROM src s WHERE s.device_id = t.device_id AND s.timestamp = t.timestamp)
