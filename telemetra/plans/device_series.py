@@ -12,10 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telemetra.functions.columns import in_span, seconds_between
-from telemetra.operators.ordered import DAY_MICROS, HOUR_MICROS, asof, micros_bucket, trailing_stats
+from telemetra.operators.ordered import HOUR_MICROS, asof, micros_bucket, trailing_stats
 from telemetra.schemas import DEFAULT_SPAN
 from telemetra.sources.tables import read_table, readings
 
+# Ordered per-device work runs in (device, hour) partitions: a device sending
+# a large share of all readings is still split into many small tasks.
+BUCKET_MICROS = HOUR_MICROS
+
 
 def _keyed(df: DataFrame) -> DataFrame:
     return df.where(F.col("device_id").isNotNull() & F.col("timestamp").isNotNull())
@@ -36,13 +40,13 @@ def fill_missing_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     df = _keyed(readings(spark, data_dir)).select(
         "device_id", "timestamp", "arrived_at", "temp", "battery_level")
     order = F.struct("timestamp", "arrived_at")
-    day = micros_bucket(F.col("timestamp"), DAY_MICROS)
+    bucket = micros_bucket(F.col("timestamp"), BUCKET_MICROS)
     # Candidates: one row per (device, timestamp, arrival); tied rows are
     # identical or interchangeable.
     right = (df.where(F.col("temp").isNotNull() | F.col("battery_level").isNotNull())
              .groupBy("device_id", "timestamp", "arrived_at")
              .agg(F.max("temp").alias("temp"), F.max("battery_level").alias("battery_level")))
-    j = asof(df, right, "device_id", order, order, day, day, ["temp", "battery_level"],
+    j = asof(df, right, "device_id", order, order, bucket, bucket, ["temp", "battery_level"],
              direction="backward", inclusive=False, prefix="prev_")
     return j.select(
         "device_id", "timestamp", "arrived_at", "temp",
@@ -56,8 +60,8 @@ def previous_distinct_time(df: DataFrame) -> DataFrame:
     """Distinct (device_id, timestamp) with the device's previous distinct timestamp."""
     d = df.select("device_id", "timestamp").distinct()
     right = d.withColumn("t", F.col("timestamp"))
-    day = micros_bucket(F.col("timestamp"), DAY_MICROS)
-    return asof(d, right, "device_id", F.col("timestamp"), F.col("timestamp"), day, day, ["t"],
+    bucket = micros_bucket(F.col("timestamp"), BUCKET_MICROS)
+    return asof(d, right, "device_id", F.col("timestamp"), F.col("timestamp"), bucket, bucket, ["t"],
                 direction="backward", inclusive=False, prefix="prev_")
 
 
@@ -80,9 +84,9 @@ def sessions(df: DataFrame, gap_seconds: float = 1800.0) -> DataFrame:
     starts = prev.where(F.col("prev_t").isNull()
                         | (seconds_between("timestamp", "prev_t") > gap_seconds)) \
         .select("device_id", F.col("timestamp").alias("start"))
-    day = micros_bucket(F.col("timestamp"), DAY_MICROS)
+    bucket = micros_bucket(F.col("timestamp"), BUCKET_MICROS)
     tagged = asof(df.select("device_id", "timestamp"), starts.withColumn("timestamp", F.col("start")),
-                  "device_id", F.col("timestamp"), F.col("timestamp"), day, day, ["start"],
+                  "device_id", F.col("timestamp"), F.col("timestamp"), bucket, bucket, ["start"],
                   direction="backward", inclusive=True, prefix="session_")
     g = tagged.groupBy("device_id", "session_start").agg(
         F.max("timestamp").alias("__last"), F.count(F.lit(1)).cast("bigint").alias("readings"))
@@ -108,8 +112,8 @@ def battery_replacement_check(spark: SparkSession, data_dir: str,
         F.col("device_id").isNotNull() & in_span("timestamp", span) & F.col("battery_level").isNotNull())
     # Ties on timestamp take the lower level: one row per (device, timestamp).
     levels = rd.groupBy("device_id", "timestamp").agg(F.min("battery_level").alias("level"))
-    ebucket = micros_bucket(F.col("event_at"), DAY_MICROS)
-    rbucket = micros_bucket(F.col("timestamp"), DAY_MICROS)
+    ebucket = micros_bucket(F.col("event_at"), BUCKET_MICROS)
+    rbucket = micros_bucket(F.col("timestamp"), BUCKET_MICROS)
     before = asof(events, levels, "device_id", F.col("event_at"), F.col("timestamp"), ebucket, rbucket,
                   ["level"], direction="backward", inclusive=False, prefix="before_")
     both = asof(before, levels, "device_id", F.col("event_at"), F.col("timestamp"), ebucket, rbucket,
