@@ -70,6 +70,10 @@ class HadoopFS:
         finally:
             stream.close()
 
+    def glob(self, pattern: str) -> list[str]:
+        found = self._fs.globStatus(self._path(pattern))
+        return [] if found is None else [str(st.getPath().toString()) for st in found]
+
     def delete(self, path: str) -> bool:
         return bool(self._fs.delete(self._path(path), True))
 

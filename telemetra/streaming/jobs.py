@@ -198,28 +198,39 @@ def apply_insert_batches(spark: SparkSession, queue_root: str, schema, table: Ve
     return table
 
 
-def late_restatement(spark: SparkSession, archive_root: str, schema, accumulated: VersionedTable,
+def late_restatement(spark: SparkSession, archive_root: str, schema, accumulated_root: str,
                      summary: VersionedTable, checkpoint: str) -> VersionedTable:
     """Daily per-country summaries restated as readings arrive: for each
     arrival micro-batch, only the reading days it touches are recomputed from
-    all readings so far; other days keep their stored rows."""
+    all readings so far; other days keep their stored rows.
+
+    Readings accumulate under accumulated_root partitioned by reading day and
+    arrival batch, so a batch reads back only the day folders it touched.
+    A replayed batch is recognised by its folders and not written twice."""
+    from telemetra.sources.fs import HadoopFS
+
+    fs = HadoopFS(spark, accumulated_root)
+    day_str = F.coalesce(F.date_format(utc_day("timestamp"), "yyyy-MM-dd"), F.lit(_NO_DAY))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         if batch_id in summary.committed_params("stream_batch"):
             return
-        if batch_id not in accumulated.committed_params("stream_batch"):
-            accumulated.append(batch.select(ARCHIVE_COLUMNS), operation="stream_append",
-                               params={"stream_batch": batch_id})
+        rows = batch.select(ARCHIVE_COLUMNS).withColumn("rday", day_str).withColumn("abatch", F.lit(batch_id))
+        if not fs.glob(f"{accumulated_root}/rday=*/abatch={batch_id}"):
+            rows.write.mode("append").partitionBy("rday", "abatch").parquet(accumulated_root)
         # Reading days of one arrival batch: a short list of dates.
-        touched = [r["day"] for r in batch.select(utc_day("timestamp").alias("day")).distinct().collect()]
-        hit = F.col("day").isin([d for d in touched if d is not None])
-        if None in touched:
-            hit = hit | F.col("day").isNull()
-        fresh = daily_country_rows(accumulated.read().withColumn("day", utc_day("timestamp"))
-                                   .where(hit).drop("day"))
-        kept = summary.read().where(~F.coalesce(hit, F.lit(False)))
+        touched = sorted(r[0] for r in rows.select("rday").distinct().collect())
+        paths = [f"{accumulated_root}/rday={d}" for d in touched]
+        so_far = spark.read.option("basePath", accumulated_root).parquet(*paths).select(ARCHIVE_COLUMNS)
+        fresh = daily_country_rows(so_far)
+        hit = F.coalesce(F.date_format("day", "yyyy-MM-dd"), F.lit(_NO_DAY)).isin(touched)
+        kept = summary.read().where(~hit)
         summary.overwrite(kept.unionByName(fresh), operation="restate",
                           params={"stream_batch": batch_id, "days": len(touched)})
 
     run_to_end(_start(parquet_stream(spark, archive_root, schema), checkpoint, sink))
     return summary
+
+
+# Partition value for readings without a timestamp (no reading day).
+_NO_DAY = "none"
