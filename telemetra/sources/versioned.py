@@ -36,9 +36,10 @@ _DATA = "data"
 # Roots whose first version this process wrote; only these may be purged.
 _MADE_HERE: set[str] = set()
 
-# Key-deletion sets up to this many keys are broadcast to the scan; larger
+# Key-deletion sets up to this many keys (about 10 MB as a hash table) are
+# broadcast to the scan; larger
 # ones are joined with a shuffle.
-BROADCAST_KEYS_MAX = 2_000_000
+BROADCAST_KEYS_MAX = 500_000
 
 
 class SchemaMismatch(ValueError):

@@ -179,3 +179,23 @@ def test_json_export_round_trips_exactly(spark, odd_dir):
     back = parse_json_column(lines, payload="value")
     src = spark.read.parquet(f"{odd_dir}/device_readings.parquet").select(BRONZE_COLUMNS)
     assert Counter(tuple(r) for r in back.collect()) == Counter(tuple(r) for r in src.collect())
+
+
+def test_day_ingest_resumes_after_a_stop(spark, small_dir):
+    from pyspark.sql import functions as F
+
+    from telemetra.schemas import BRONZE_SCHEMA
+    from telemetra.sources.versioned import VersionedTable
+
+    lines = spark.read.parquet(f"{small_dir}/reading_lines.parquet")
+    t = VersionedTable(spark, f"{tempfile.mkdtemp(prefix='days-')}/bronze")
+    t.create(spark.createDataFrame([], BRONZE_SCHEMA))
+    # A first run that stopped after the first five day folders.
+    first = ingest.append_day_folders(spark, lines.where(F.col("landing_path") < "landing/day06/"), t)
+    assert first == [1, 2, 3, 4, 5]
+    rest = ingest.append_day_folders(spark, lines, t)
+    assert ingest.append_day_folders(spark, lines, t) == []
+    days = [t.record(v)["params"]["batch"] for v in first + rest]
+    assert days == sorted(days) and len(days) == len(set(days))
+    assert Counter(tuple(r) for r in t.read().collect()) == \
+        Counter(tuple(r) for r in parse_json_column(lines).collect())
