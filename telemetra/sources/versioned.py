@@ -37,8 +37,7 @@ _DATA = "data"
 _MADE_HERE: set[str] = set()
 
 # Key-deletion sets up to this many keys (about 10 MB as a hash table) are
-# broadcast to the scan; larger
-# ones are joined with a shuffle.
+# broadcast to the scan; larger ones are joined with a shuffle.
 BROADCAST_KEYS_MAX = 500_000
 
 
