@@ -373,7 +373,7 @@ class VersionedTable:
         n = stored.count()
         versions = []
         base = rec
-        # One commit per key is the contract of this operation, so the keys
+        # One commit per key is what this operation promises, so the keys
         # are streamed to the driver in order, one partition at a time.
         for row in stored.orderBy("key").toLocalIterator():
             spec = {"column": column, "keys": part, "key_max": row["key"], "keys_count": n,
