@@ -51,7 +51,7 @@ def run_log_variant_speedup(spark: SparkSession, data_dir: str) -> DataFrame:
     out = places.join(st, (F.col("statement_job") == F.col("__sj")) & F.col("executed_in").eqNullSafe(F.col("__si")), "left") \
         .join(rw, (F.col("rewrite_job") == F.col("__rj")) & F.col("executed_in").eqNullSafe(F.col("__ri")), "left")
     return out.select("statement_job", "rewrite_job", "executed_in", "statement_mean", "rewrite_mean",
-                      (F.col("statement_mean") / F.col("rewrite_mean")).alias("speedup"))
+                      F.try_divide(F.col("statement_mean"), F.col("rewrite_mean")).alias("speedup"))
 
 
 def run_log_latest_per_job(spark: SparkSession, data_dir: str) -> DataFrame:
