@@ -20,6 +20,7 @@ from telemetra.functions.columns import (
     seconds_between,
     utc_day,
     utc_hour,
+    utc_instant,
     valid_ip,
 )
 from telemetra.functions.columns import IPV4_PATTERN, IPV6_PATTERN
@@ -167,7 +168,7 @@ def timestamp_quality_report(spark: SparkSession, data_dir: str,
     """Per UTC arrival day: missing, out-of-span and late reading timestamps."""
     df = readings(spark, data_dir)
     ts = F.col("timestamp")
-    start, end = F.to_timestamp(F.lit(span[0])), F.to_timestamp(F.lit(span[1]))
+    start, end = utc_instant(span[0]), utc_instant(span[1])
     inside = in_span("timestamp", span)
     delay = seconds_between("arrived_at", "timestamp")
     return df.groupBy(utc_day("arrived_at").alias("arrival_day")).agg(
