@@ -19,7 +19,7 @@ from telemetra.sources import catalog
 from telemetra.sources.landing import day_of, lines_of_day, parse_json_column, read_json_lines
 from telemetra.sources.runlog import timed_run
 from telemetra.sources.tables import bronze_rows, read_table
-from telemetra.sources.versioned import VersionedTable
+from telemetra.sources.versioned import VersionedTable, natural_key
 
 
 def landing_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -228,7 +228,7 @@ def update_gold_by_day(spark: SparkSession, lines: DataFrame, state: VersionedTa
     day_deltas(pending).write.parquet(deltas_path)
     deltas = spark.read.parquet(deltas_path)
     # The day folder names: one short list.
-    days = sorted(r[0] for r in deltas.select("day").distinct().collect())
+    days = sorted((r[0] for r in deltas.select("day").distinct().collect()), key=natural_key)
     versions = []
     for day in days:
         delta = deltas.where(F.col("day") == day).drop("day")

@@ -41,7 +41,11 @@ def bind(spark: SparkSession, table: VersionedTable, name: str, database: str |
     for p in parts:
         if isinstance(p, dict):
             w = p["where"]
-            sources.append(f"SELECT {cols} FROM parquet.`{table._abs(p)}` WHERE `{w['column']}` <= {_literal(w['max'])}")
+            if "in" in w:
+                cond = f"`{w['column']}` IN ({', '.join(_literal(v) for v in w['in'])})"
+            else:
+                cond = f"`{w['column']}` <= {_literal(w['max'])}"
+            sources.append(f"SELECT {cols} FROM parquet.`{table._abs(p)}` WHERE {cond}")
     body = " UNION ALL ".join(sources)
     spark.sql(f"CREATE OR REPLACE VIEW {_quote(full)} AS {body}")
     return full

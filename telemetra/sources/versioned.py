@@ -87,6 +87,13 @@ def is_external(part: str) -> bool:
     return part.startswith("/") or re.match(r"^[A-Za-z][A-Za-z0-9+.-]*:", part) is not None
 
 
+def natural_key(value):
+    """Sort key that orders 'day9' before 'day10' and numbers numerically."""
+    if isinstance(value, (int, float)):
+        return (0, value)
+    return (1, tuple(int(t) if t.isdigit() else t for t in re.split(r"(\d+)", str(value))))
+
+
 def part_key(part) -> str:
     """A hashable name for a data folder entry (a path, or a filtered folder)."""
     return part if isinstance(part, str) else json.dumps(part, sort_keys=True)
@@ -232,7 +239,11 @@ class VersionedTable:
             w = p["where"]
             extra = T.StructType.fromJson({"type": "struct", "fields": [json.loads(w["field"])]})
             wide = T.StructType(schema.fields + extra.fields)
-            df = self.spark.read.schema(wide).parquet(self._abs(p)).where(F.col(w["column"]) <= F.lit(w["max"]))
+            df = self.spark.read.schema(wide).parquet(self._abs(p))
+            if "in" in w:
+                df = df.where(F.col(w["column"]).isin(w["in"]))
+            else:
+                df = df.where(F.col(w["column"]) <= F.lit(w["max"]))
             frames.append((applies, df.drop(w["column"])))
         if not frames:
             return self.spark.createDataFrame([], schema)
@@ -332,10 +343,18 @@ class VersionedTable:
         versions = []
         # Version k holds the batches up to the k-th: the batch folder is
         # referenced once, with a partition filter that Spark prunes by.
-        for leaf in sorted(leaves, key=lambda n: parse(n[len(prefix):])):
+        field = json.dumps(T.StructField(batch_col, batch_type, True).jsonValue())
+        applied: list = []
+        for leaf in sorted(leaves, key=lambda n: natural_key(parse(n[len(prefix):]))):
             b = parse(leaf[len(prefix):])
-            field = T.StructField(batch_col, batch_type, True).jsonValue()
-            entry = {"path": part, "where": {"column": batch_col, "max": b, "field": json.dumps(field)}}
+            applied.append(b)
+            if parse is int:
+                where = {"column": batch_col, "max": b, "field": field}
+            else:
+                # Text batch names: the applied names themselves, since text
+                # order need not match batch order.
+                where = {"column": batch_col, "in": list(applied), "field": field}
+            entry = {"path": part, "where": where}
             parts = [p for p in rec["parts"] if not (isinstance(p, dict) and p["path"] == part)] + [entry]
             versions.append(self._commit(operation, parts, rec["deletes"], schema, {"batch": b},
                                          version=rec["version"] + 1))

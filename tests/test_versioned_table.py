@@ -222,3 +222,15 @@ def test_clone_reads_only_table_columns_and_never_touches_the_source(spark, smal
     assert t.read().where("device_type = 'sensor-ipad'").count() == 0
     t.purge()
     assert spark.read.parquet(src).count() > 0
+
+
+def test_text_batches_commit_in_natural_order(spark):
+    t = fresh(spark)
+    t.create(spark.createDataFrame([], SCHEMA))
+    q = spark.createDataFrame([("day100", 3, "c"), ("day9", 1, "a"), ("day11", 2, "b")], "d string, k bigint, v string")
+    t.append_batches(q, "d")
+    assert [t.record(v)["params"]["batch"] for v in (1, 2, 3)] == ["day9", "day11", "day100"]
+    assert rows(t.read(2)) == [(1, "a"), (2, "b")]
+    name = f"t_{uuid.uuid4().hex[:8]}"
+    full = catalog.bind(spark, t, name, "telemetra_tests")
+    assert rows(spark.table(full)) == [(1, "a"), (2, "b"), (3, "c")]
