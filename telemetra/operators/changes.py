@@ -57,6 +57,29 @@ def update_equal(table: VersionedTable, column: str, value, assignments: dict[st
     return table.replace_matching(column, [value], changed, operation="update")
 
 
+def update_equal_steps(table: VersionedTable, column: str, steps: list[tuple]) -> list[int]:
+    """A sequence of UPDATE ... SET column = new WHERE column = old, one
+    version per statement, in order.
+
+    When no statement's new value is matched by a later statement, all
+    changed rows come from one pass over the table, written once and
+    committed as one version per statement; otherwise the statements run
+    one after another."""
+    olds = [old for old, _ in steps]
+    interacting = any(new == later for i, (_, new) in enumerate(steps) for later in olds[i + 1:])
+    if interacting or len(set(olds)) != len(olds):
+        return [update_equal(table, column, old, {column: F.lit(new)}) for old, new in steps]
+    df = table.read()
+    c = F.col(column)
+    step = None
+    value = None
+    for i, (old, new) in enumerate(steps, start=1):
+        step = F.when(c == F.lit(old), F.lit(i)) if step is None else step.when(c == F.lit(old), F.lit(i))
+        value = F.when(c == F.lit(old), F.lit(new)) if value is None else value.when(c == F.lit(old), F.lit(new))
+    changed = df.where(c.isin(olds)).withColumn("__step", step).withColumn(column, value)
+    return table.replace_matching_steps(column, olds, changed, "__step", operation="update")
+
+
 def recode_rewrite(table: VersionedTable, column: str, mapping: dict) -> int:
     """Replace a column by a CASE with no ELSE; unmapped values become NULL."""
     df = table.read()

@@ -97,11 +97,9 @@ def insert_refused(table: VersionedTable, rows: DataFrame) -> bool:
 # ----- updates ---------------------------------------------------------------
 def apply_type_updates(table: VersionedTable, mapping: dict = TYPE_SHORT_NAMES) -> list[int]:
     """One UPDATE per long name, in order: exact matches get the short name.
-    Each statement writes only the rows it changes."""
-    return [
-        changes.update_equal(table, "device_type", long, {"device_type": F.lit(short)})
-        for long, short in mapping.items()
-    ]
+    The statements do not interact, so their changed rows are found in one
+    pass and each statement still commits its own version."""
+    return changes.update_equal_steps(table, "device_type", list(mapping.items()))
 
 
 def type_update_statements(spark: SparkSession, data_dir: str) -> DataFrame:

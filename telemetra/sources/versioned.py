@@ -418,6 +418,31 @@ class VersionedTable:
         return self._commit(operation, rec["parts"] + [part], rec["deletes"] + [spec], schema, params,
                             version=rec["version"] + 1)
 
+    def replace_matching_steps(self, column: str, values: list, new_rows: DataFrame, step_col: str,
+                               operation: str = "update") -> list[int]:
+        """Commit one version per step k = 1..len(values): version k replaces
+        the rows whose column is in values[:k] by the new rows of steps <= k.
+
+        new_rows carries the step number in step_col and is written once,
+        partitioned by step; each version reads it with a partition filter
+        and hides the replaced rows with an inline deletion set. The caller
+        guarantees that no step's new rows match a later step's value."""
+        schema = self.schema()
+        check_schema(schema, new_rows.drop(step_col))
+        rec = self._current()
+        base = rec
+        part = self._write(new_rows.select(F.col(step_col), *[F.col(f.name) for f in schema.fields]),
+                           f"v{rec['version'] + 1}-{operation}", partition_by=step_col)
+        field = json.dumps(T.StructField(step_col, new_rows.schema[step_col].dataType, True).jsonValue())
+        versions = []
+        for k in range(1, len(values) + 1):
+            entry = {"path": part, "where": {"column": step_col, "max": k, "field": field}}
+            spec = {"column": column, "values": list(values[:k]), "applies_to": base["parts"]}
+            versions.append(self._commit(operation, base["parts"] + [entry], base["deletes"] + [spec], schema,
+                                         {"step": k}, version=rec["version"] + 1))
+            rec = self._last
+        return versions
+
     def restore(self, version: int) -> int:
         """Make an earlier version current again, as a new version (no copy)."""
         rec = self.record(version)

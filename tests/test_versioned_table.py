@@ -234,3 +234,18 @@ def test_text_batches_commit_in_natural_order(spark):
     name = f"t_{uuid.uuid4().hex[:8]}"
     full = catalog.bind(spark, t, name, "telemetra_tests")
     assert rows(spark.table(full)) == [(1, "a"), (2, "b"), (3, "c")]
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.tuples(st.sampled_from("abcd"), st.sampled_from("abcdxy")), min_size=1, max_size=4))
+def test_stepped_updates_match_one_by_one_updates(spark, steps):
+    data = [(1, "a"), (2, "b"), (3, "c"), (4, None), (5, "d"), (6, "a")]
+    a, b = fresh(spark), fresh(spark)
+    for t in (a, b):
+        t.create(spark.createDataFrame(data, SCHEMA))
+    changes.update_equal_steps(a, "v", steps)
+    for old, new in steps:
+        changes.update_equal(b, "v", old, {"v": F.lit(new)})
+    assert a.latest() == b.latest() == len(steps)
+    for v in range(len(steps) + 1):
+        assert rows(a.read(v)) == rows(b.read(v))
