@@ -393,8 +393,10 @@ class VersionedTable:
         versions = []
         base = rec
         # One commit per key is what this operation promises, so the keys
-        # are streamed to the driver in order, one partition at a time.
-        for row in stored.orderBy("key").toLocalIterator():
+        # are streamed to the driver in order, one range partition (at most
+        # about 100,000 keys) at a time.
+        ordered = stored.repartitionByRange(max(1, -(-n // 100_000)), "key").sortWithinPartitions("key")
+        for row in ordered.toLocalIterator(prefetchPartitions=True):
             spec = {"column": column, "keys": part, "key_max": row["key"], "keys_count": n,
                     "applies_to": base["parts"]}
             versions.append(self._commit(
