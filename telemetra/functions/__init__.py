@@ -1,0 +1 @@
+"""Column expressions and small Python helpers used inside Spark tasks."""

@@ -1,0 +1 @@
+"""Row-level table changes and skew-safe ordered operators."""

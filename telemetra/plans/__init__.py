@@ -1,0 +1 @@
+"""Jobs over the input tables, each a function of (spark, data_dir)."""

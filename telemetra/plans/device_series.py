@@ -2,7 +2,7 @@
 sessions and before/after checks around maintenance events.
 
 They use the skew-safe ordered operators (:mod:`telemetra.operators.ordered`),
-so a device sending a large share of all readings is split by day or hour
+so a device sending a large share of all readings is split by hour
 instead of landing in one task.
 """
 

@@ -1,0 +1 @@
+"""Structured Streaming jobs over landing files and the reading archive."""
