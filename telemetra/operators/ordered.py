@@ -9,6 +9,9 @@ partition by (key, time bucket):
   does it; a left row whose bucket holds no match falls back to the nearest
   earlier (or later) bucket, found on a small table of one row per
   (key, bucket).
+* ``previous_values`` is the one-table case (fill forward, previous
+  timestamp): a dense-rank window with a range frame inside each bucket, and
+  the same small per-bucket table for bucket edges, with one large shuffle.
 * ``trailing_stats`` computes sliding-window sums and counts: each row is also
   copied into the following bucket(s) as context, so every frame lies inside
   one (key, bucket) partition.
@@ -20,7 +23,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-DAY_MICROS = 86_400_000_000
 HOUR_MICROS = 3_600_000_000
 
 
@@ -113,3 +115,29 @@ def trailing_stats(df: DataFrame, key: str, ts: str, value: str, width_micros: i
     w = Window.partitionBy(key, "__b").orderBy("__m").rangeBetween(-(width_micros - 1), 0)
     out = spread.withColumn("__sum", F.sum(value).over(w)).withColumn("__cnt", F.count(value).over(w))
     return out.where(F.col("__shift") == 0).drop("__m", "__shift", "__b")
+
+
+def previous_values(df: DataFrame, key: str, order: list[str], values: list[str], bucket: Column,
+                    prefix: str = "prev_") -> DataFrame:
+    """Each row of df with, per value column, the value of the latest strictly
+    earlier row of the same key (by the order columns) where it is not NULL.
+    Rows tied on every order column do not see each other.
+
+    Within a (key, bucket) partition a dense rank over the order gives tied
+    rows one number, and a range frame ending one number before the row's own
+    reads only earlier rows. A row whose bucket has no earlier value falls
+    back to the last value of the nearest earlier bucket, taken from a table
+    of one row per (key, bucket). The bucket must not decrease with the order."""
+    b = df.withColumn("__b", bucket)
+    w = Window.partitionBy(key, "__b").orderBy(*order)
+    ranked = b.withColumn("__g", F.dense_rank().over(w))
+    earlier = Window.partitionBy(key, "__b").orderBy("__g").rangeBetween(Window.unboundedPreceding, -1)
+    scanned = ranked.select("*", *[F.last(v, ignorenulls=True).over(earlier).alias(f"__in_{v}") for v in values])
+    ordkey = F.struct(*order)
+    per_bucket = b.groupBy(key, "__b").agg(
+        *[F.max_by(F.col(v), F.when(F.col(v).isNotNull(), ordkey)).alias(f"__last_{v}") for v in values])
+    wb = Window.partitionBy(key).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
+    fallback = per_bucket.select(
+        key, "__b", *[F.last(f"__last_{v}", ignorenulls=True).over(wb).alias(f"__fb_{v}") for v in values])
+    out = scanned.join(fallback, [key, "__b"], "left")
+    return out.select(*df.columns, *[F.coalesce(f"__in_{v}", f"__fb_{v}").alias(prefix + v) for v in values])

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telemetra.functions.columns import in_span, seconds_between
-from telemetra.operators.ordered import HOUR_MICROS, asof, micros_bucket, trailing_stats
+from telemetra.operators.ordered import HOUR_MICROS, asof, micros_bucket, previous_values, trailing_stats
 from telemetra.schemas import DEFAULT_SPAN
 from telemetra.sources.tables import read_table, readings
 
@@ -36,18 +36,12 @@ def rolling_device_temp(spark: SparkSession, data_dir: str, width_micros: int =
 
 def fill_missing_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """temp and battery_level filled from the device's latest strictly earlier
-    reading (by timestamp, then arrival) that has a value."""
+    reading (by timestamp, then arrival) that has a value; readings tied on
+    both do not fill each other."""
     df = _keyed(readings(spark, data_dir)).select(
         "device_id", "timestamp", "arrived_at", "temp", "battery_level")
-    order = F.struct("timestamp", "arrived_at")
     bucket = micros_bucket(F.col("timestamp"), BUCKET_MICROS)
-    # Candidates: one row per (device, timestamp, arrival); tied rows are
-    # identical or interchangeable.
-    right = (df.where(F.col("temp").isNotNull() | F.col("battery_level").isNotNull())
-             .groupBy("device_id", "timestamp", "arrived_at")
-             .agg(F.max("temp").alias("temp"), F.max("battery_level").alias("battery_level")))
-    j = asof(df, right, "device_id", order, order, bucket, bucket, ["temp", "battery_level"],
-             direction="backward", inclusive=False, prefix="prev_")
+    j = previous_values(df, "device_id", ["timestamp", "arrived_at"], ["temp", "battery_level"], bucket)
     return j.select(
         "device_id", "timestamp", "arrived_at", "temp",
         F.coalesce("temp", "prev_temp").alias("temp_filled"),
@@ -58,11 +52,9 @@ def fill_missing_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def previous_distinct_time(df: DataFrame) -> DataFrame:
     """Distinct (device_id, timestamp) with the device's previous distinct timestamp."""
-    d = df.select("device_id", "timestamp").distinct()
-    right = d.withColumn("t", F.col("timestamp"))
+    d = df.select("device_id", "timestamp").distinct().withColumn("t", F.col("timestamp"))
     bucket = micros_bucket(F.col("timestamp"), BUCKET_MICROS)
-    return asof(d, right, "device_id", F.col("timestamp"), F.col("timestamp"), bucket, bucket, ["t"],
-                direction="backward", inclusive=False, prefix="prev_")
+    return previous_values(d, "device_id", ["timestamp"], ["t"], bucket).drop("t")
 
 
 def device_gap_detection(spark: SparkSession, data_dir: str, min_gap_hours: float = 6.0,
