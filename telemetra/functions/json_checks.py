@@ -10,29 +10,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from telemetra.functions.json_kinds import INTEGER_KINDS as _INTEGER_KINDS
+from telemetra.functions.json_kinds import field_kind, single_object
 from telemetra.schemas import BRONZE_SCHEMA
 from telemetra.sources.landing import is_blank
 
-_INTEGER_KINDS = ["BIGINT", "INT", "SMALLINT", "TINYINT"]
-
 # Reasons a landing line is refused, in the order they are tested.
 REASONS = ["empty", "not_json", "bad_type", "no_device_id", "no_timestamp"]
 
 
-def variant_of(payload: Column) -> Column:
-    return F.try_parse_json(payload)
-
-
-def is_object(v: Column) -> Column:
-    return F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
-
-
-def field_kind(v: Column, field: str) -> Column:
-    """JSON kind of a top-level field: BIGINT, STRING, VOID (JSON null), ...;
-    NULL when the field is absent."""
-    return F.schema_of_variant(F.variant_get(v, f"$.{field}", "variant"))
-
-
 def field_present(v: Column, field: str) -> Column:
     """The field is there and not JSON null."""
     k = field_kind(v, field)
@@ -60,14 +46,14 @@ def refusal_reason(payload: Column, parsed: Column) -> Column:
     """The first reason a line is refused, or NULL for a good line.
 
     parsed is the line read with the bronze schema (a struct column)."""
-    v = variant_of(payload)
+    v = single_object(payload)
     any_bad = None
     for f in BRONZE_SCHEMA.fields:
         b = bad_field(v, f.name, parsed.getField(f.name))
         any_bad = b if any_bad is None else (any_bad | b)
     return (
         F.when(payload.isNull() | is_blank(payload), F.lit("empty"))
-        .when(~is_object(v), F.lit("not_json"))
+        .when(v.isNull(), F.lit("not_json"))
         .when(any_bad, F.lit("bad_type"))
         .when(~field_present(v, "device_id"), F.lit("no_device_id"))
         .when(~field_present(v, "timestamp"), F.lit("no_timestamp"))

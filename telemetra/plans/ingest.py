@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telemetra.functions.json_checks import refusal_reason
+from telemetra.functions.json_kinds import single_object
 from telemetra.plans import layers
 from telemetra.schemas import BRONZE_COLUMNS, BRONZE_SCHEMA, GOLD_KEYS
 from telemetra.session import Workspace
@@ -168,8 +169,7 @@ def landing_extra_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     lines carry each, and the longest value as serialized JSON text."""
     lines = landing_lines(spark, data_dir)
     fields = F.from_json(F.col("payload"), "map<string,variant>")
-    objects = lines.where(F.coalesce(
-        F.schema_of_variant(F.try_parse_json("payload")).startswith("OBJECT"), F.lit(False)))
+    objects = lines.where(single_object(F.col("payload")).isNotNull())
     exploded = objects.select("landing_path", "line_no", F.explode(fields).alias("field", "value"))
     extra = exploded.where(~F.col("field").isin(BRONZE_COLUMNS))
     return extra.groupBy("landing_path", "field").agg(

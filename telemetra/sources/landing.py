@@ -10,9 +10,11 @@ schema inference), so they parse alike:
   (integer fields take only JSON integers, so "23" and 21.5 are NULL);
 * a numeric timestamp is epoch seconds, a text one ISO-8601, converted to UTC.
 
-One difference from a strict JSON validator: a text field holding a JSON
-number or object keeps that value's text, and content after a complete object
-on the same line is ignored.
+Spark's reader on its own would keep a number's text in a text field and
+ignore content after a complete object; the strict mode (the default) also
+checks each line with Spark's VARIANT parser, so such a text value is NULL and
+such a line gives a row of NULLs. Files are read as text and go through the
+same column parser, so both paths give the same rows.
 """
 
 from __future__ import annotations
@@ -29,17 +31,17 @@ class EmptyLanding(FileNotFoundError):
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: T.StructType = BRONZE_SCHEMA,
-                    recursive: bool = True) -> DataFrame:
+                    recursive: bool = True, strict: bool = True) -> DataFrame:
     """Read JSON-lines files under path (every nested folder when recursive)."""
     from telemetra.sources.fs import HadoopFS
 
     count, _ = HadoopFS(spark, path).tree_size(path)
     if count == 0:
         raise EmptyLanding(f"no landing files under {path}")
-    reader = spark.read.schema(schema).option("mode", "PERMISSIVE")
+    reader = spark.read
     if recursive:
         reader = reader.option("recursiveFileLookup", "true")
-    return reader.json(path)
+    return parse_json_column(reader.text(path), "value", schema, strict=strict)
 
 
 def is_blank(payload: Column) -> Column:
@@ -48,16 +50,27 @@ def is_blank(payload: Column) -> Column:
 
 
 def parse_json_column(df: DataFrame, payload: str = "payload",
-                      schema: T.StructType = BRONZE_SCHEMA, keep: list[str] | None = None) -> DataFrame:
+                      schema: T.StructType = BRONZE_SCHEMA, keep: list[str] | None = None,
+                      strict: bool = True) -> DataFrame:
     """Parse a column of JSON text into the schema's columns, one row per
-    non-blank line, by the same rules as reading JSON-lines files."""
+    non-blank line, by the rules in this module's docstring."""
+    from telemetra.functions.json_kinds import field_kind, single_object
+
     keep = keep or []
-    parsed = F.from_json(F.col(payload), schema, {"mode": "PERMISSIVE"}).alias("__r")
-    return (
-        df.where(F.col(payload).isNotNull() & ~is_blank(F.col(payload)))
-        .select(*keep, parsed)
-        .select(*keep, *[F.col("__r").getField(f.name).alias(f.name) for f in schema.fields])
-    )
+    parsed = F.from_json(F.col(payload), schema, {"mode": "PERMISSIVE"})
+    rows = df.where(F.col(payload).isNotNull() & ~is_blank(F.col(payload)))
+    if not strict:
+        return rows.select(*keep, parsed.alias("__r")).select(
+            *keep, *[F.col("__r").getField(f.name).alias(f.name) for f in schema.fields])
+    obj = single_object(F.col(payload))
+    staged = rows.select(*keep, parsed.alias("__r"), obj.alias("__o"))
+    cols = []
+    for f in schema.fields:
+        value = F.col("__r").getField(f.name)
+        if isinstance(f.dataType, T.StringType):
+            value = F.when(field_kind(F.col("__o"), f.name) == F.lit("STRING"), value)
+        cols.append(F.when(F.col("__o").isNotNull(), value).alias(f.name))
+    return staged.select(*keep, *cols)
 
 
 def day_of(landing_path: Column) -> Column:

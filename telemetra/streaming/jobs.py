@@ -22,15 +22,18 @@ from pyspark.sql.streaming import StreamingQuery
 from telemetra.functions.columns import in_span, utc_day
 from telemetra.operators.changes import stamp_missing
 from telemetra.plans.reports import daily_country_rows
-from telemetra.schemas import ARCHIVE_COLUMNS, BRONZE_COLUMNS, BRONZE_SCHEMA, DEFAULT_SPAN
+from telemetra.schemas import ARCHIVE_COLUMNS, BRONZE_SCHEMA, DEFAULT_SPAN
+from telemetra.sources.landing import parse_json_column
 from telemetra.sources.versioned import VersionedTable
 
 
 # ----- sources ------------------------------------------------------------------
 def landing_stream(spark: SparkSession, landing_root: str, files_per_batch: int = 8) -> DataFrame:
-    """Landing JSON-lines files as a stream of bronze rows."""
-    return (spark.readStream.schema(BRONZE_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
-            .json(landing_root).select(BRONZE_COLUMNS))
+    """Landing JSON-lines files as a stream of bronze rows, parsed like the
+    batch reader."""
+    lines = (spark.readStream.format("text").option("maxFilesPerTrigger", files_per_batch)
+             .option("recursiveFileLookup", "true").load(landing_root))
+    return parse_json_column(lines, "value")
 
 
 def parquet_stream(spark: SparkSession, root: str, schema, files_per_batch: int = 1) -> DataFrame:

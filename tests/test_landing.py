@@ -111,6 +111,11 @@ EDGE_LINES = [
     "",
     "   ",
     '{"device_id":23,"timestamp":"2026-05-02T09:00:00+02:00","temp":21.5}',
+    # Text fields holding a number and an object; content after an object;
+    # two objects on one line.
+    '{"device_id":30,"cca3":5,"cn":{"a":1},"ip":"10.0.0.9","temp":2}',
+    '{"device_id":31,"temp":1} trailing',
+    '{"device_id":32} {"device_id":33}',
 ]
 
 
@@ -124,8 +129,8 @@ def test_files_and_column_parse_alike(spark):
     a = Counter(tuple(r) for r in from_files.collect())
     b = Counter(tuple(r) for r in from_col.collect())
     assert a == b
-    assert sum(a.values()) == 10
-    assert a[tuple([None] * 10)] == 1
+    assert sum(a.values()) == 13
+    assert a[tuple([None] * 10)] == 3
     expected = Counter(r for r in map(parse_line, EDGE_LINES) if r is not None)
     assert b == expected
 
