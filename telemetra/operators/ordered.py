@@ -44,56 +44,68 @@ def asof(left: DataFrame, right: DataFrame, key: str, left_order: Column, right_
     non-decreasing function of the order. Output columns: left's, plus
     ``prefix + value`` for each value.
     """
-    if direction not in ("backward", "forward"):
-        raise ValueError("direction is 'backward' or 'forward'")
-    backward = direction == "backward"
-    # At equal order, a right row that may match must come before the left row
-    # in scan order.
-    right_first = inclusive
-    l_side, r_side = (1, 0) if right_first else (0, 1)
-
+    return asof_many(left, right, key, left_order, right_order, left_bucket, right_bucket, values,
+                     [(direction, inclusive, prefix)])
+
+
+def asof_many(left: DataFrame, right: DataFrame, key: str, left_order: Column, right_order: Column,
+              left_bucket: Column, right_bucket: Column, values: list[str],
+              lookups: list[tuple[str, bool, str]]) -> DataFrame:
+    """Several as-of lookups (direction, inclusive, prefix) over one union of
+    left and right rows, so the large shuffle happens once."""
+    for direction, _, _ in lookups:
+        if direction not in ("backward", "forward"):
+            raise ValueError("direction is 'backward' or 'forward'")
     lcols = left.columns
+    # Per lookup, a side marker: at equal order, a right row that may match
+    # must come before the left row in scan order.
+    sides = [((1, 0) if inclusive else (0, 1)) for _, inclusive, _ in lookups]
     l = left.select(
-        F.col(key).alias("__k"), left_order.alias("__o"), left_bucket.alias("__b"),
-        F.lit(l_side).alias("__s"), F.struct(*[F.col(c) for c in lcols]).alias("__l"),
+        F.col(key).alias("__k"), left_order.alias("__o"), left_bucket.alias("__b"), F.lit(True).alias("__is_l"),
+        *[F.lit(ls).alias(f"__s{i}") for i, (ls, _) in enumerate(sides)],
+        F.struct(*[F.col(c) for c in lcols]).alias("__l"),
         *[F.lit(None).cast(right.schema[v].dataType).alias(f"__v_{v}") for v in values],
     )
     r = right.select(
-        F.col(key).alias("__k"), right_order.alias("__o"), right_bucket.alias("__b"),
-        F.lit(r_side).alias("__s"), F.lit(None).cast(l.schema["__l"].dataType).alias("__l"),
+        F.col(key).alias("__k"), right_order.alias("__o"), right_bucket.alias("__b"), F.lit(False).alias("__is_l"),
+        *[F.lit(rs).alias(f"__s{i}") for i, (_, rs) in enumerate(sides)],
+        F.lit(None).cast(l.schema["__l"].dataType).alias("__l"),
         *[F.col(v).alias(f"__v_{v}") for v in values],
     )
     u = l.unionByName(r)
-
-    order = [F.col("__o").asc() if backward else F.col("__o").desc(), F.col("__s").asc()]
-    w = Window.partitionBy("__k", "__b").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    scanned = u.select(
-        "__k", "__b", "__s", "__l",
-        *[F.last(f"__v_{v}", ignorenulls=True).over(w).alias(f"__in_{v}") for v in values],
-    ).where(F.col("__s") == F.lit(l_side))
-
-    # Nearest value from other buckets: one row per (key, bucket).
-    pick = F.max_by if backward else F.min_by
-    per_bucket = right.groupBy(F.col(key).alias("__k"), right_bucket.alias("__b")).agg(
-        *[pick(F.col(v), F.when(F.col(v).isNotNull(), right_order)).alias(f"__v_{v}") for v in values]
-    ).withColumn("__s", F.lit(1))
-    left_buckets = left.select(F.col(key).alias("__k"), left_bucket.alias("__b")).distinct() \
-        .select("__k", "__b", *[F.lit(None).cast(right.schema[v].dataType).alias(f"__v_{v}") for v in values],
-                F.lit(0).alias("__s"))
+    scans = []
+    for i, (direction, _, prefix) in enumerate(lookups):
+        o = F.col("__o").asc() if direction == "backward" else F.col("__o").desc()
+        w = Window.partitionBy("__k", "__b").orderBy(o, F.col(f"__s{i}").asc()) \
+            .rowsBetween(Window.unboundedPreceding, 0)
+        scans += [F.last(f"__v_{v}", ignorenulls=True).over(w).alias(f"__in{i}_{v}") for v in values]
+    scanned = u.select("__k", "__b", "__is_l", "__l", *scans).where(F.col("__is_l"))
+
+    # Nearest values from other buckets: one row per (key, bucket).
+    aggs = []
+    for i, (direction, _, _) in enumerate(lookups):
+        pick = F.max_by if direction == "backward" else F.min_by
+        aggs += [pick(F.col(v), F.when(F.col(v).isNotNull(), right_order)).alias(f"__v{i}_{v}") for v in values]
+    per_bucket = right.groupBy(F.col(key).alias("__k"), right_bucket.alias("__b")).agg(*aggs) \
+        .withColumn("__s", F.lit(1))
+    left_buckets = left.select(F.col(key).alias("__k"), left_bucket.alias("__b")).distinct().select(
+        "__k", "__b", *[F.lit(None).cast(right.schema[v].dataType).alias(f"__v{i}_{v}")
+                        for i in range(len(lookups)) for v in values], F.lit(0).alias("__s"))
     bu = per_bucket.unionByName(left_buckets)
-    border = F.col("__b").asc() if backward else F.col("__b").desc()
-    # Frames end one row before the current one; at equal bucket the left
-    # marker sorts first, so only other buckets are seen.
-    wb = Window.partitionBy("__k").orderBy(border, F.col("__s").asc()).rowsBetween(Window.unboundedPreceding, -1)
-    fallback = bu.select(
-        "__k", "__b", "__s",
-        *[F.last(f"__v_{v}", ignorenulls=True).over(wb).alias(f"__fb_{v}") for v in values],
-    ).where(F.col("__s") == 0).drop("__s")
+    fb = []
+    for i, (direction, _, _) in enumerate(lookups):
+        border = F.col("__b").asc() if direction == "backward" else F.col("__b").desc()
+        # Frames end one row before the current one; at equal bucket the left
+        # marker sorts first, so only other buckets are seen.
+        wb = Window.partitionBy("__k").orderBy(border, F.col("__s").asc()).rowsBetween(Window.unboundedPreceding, -1)
+        fb += [F.last(f"__v{i}_{v}", ignorenulls=True).over(wb).alias(f"__fb{i}_{v}") for v in values]
+    fallback = bu.select("__k", "__b", "__s", *fb).where(F.col("__s") == 0).drop("__s")
 
     joined = scanned.join(fallback, ["__k", "__b"], "left")
     return joined.select(
         *[F.col("__l").getField(c).alias(c) for c in lcols],
-        *[F.coalesce(F.col(f"__in_{v}"), F.col(f"__fb_{v}")).alias(prefix + v) for v in values],
+        *[F.coalesce(F.col(f"__in{i}_{v}"), F.col(f"__fb{i}_{v}")).alias(prefix + v)
+          for i, (_, _, prefix) in enumerate(lookups) for v in values],
     )
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telemetra.functions.columns import in_span, seconds_between
-from telemetra.operators.ordered import HOUR_MICROS, asof, micros_bucket, previous_values, trailing_stats
+from telemetra.operators.ordered import HOUR_MICROS, asof, asof_many, micros_bucket, previous_values, trailing_stats
 from telemetra.schemas import DEFAULT_SPAN
 from telemetra.sources.tables import read_table, readings
 
@@ -106,10 +106,8 @@ def battery_replacement_check(spark: SparkSession, data_dir: str,
     levels = rd.groupBy("device_id", "timestamp").agg(F.min("battery_level").alias("level"))
     ebucket = micros_bucket(F.col("event_at"), BUCKET_MICROS)
     rbucket = micros_bucket(F.col("timestamp"), BUCKET_MICROS)
-    before = asof(events, levels, "device_id", F.col("event_at"), F.col("timestamp"), ebucket, rbucket,
-                  ["level"], direction="backward", inclusive=False, prefix="before_")
-    both = asof(before, levels, "device_id", F.col("event_at"), F.col("timestamp"), ebucket, rbucket,
-                ["level"], direction="forward", inclusive=True, prefix="after_")
+    both = asof_many(events, levels, "device_id", F.col("event_at"), F.col("timestamp"), ebucket, rbucket,
+                     ["level"], [("backward", False, "before_"), ("forward", True, "after_")])
     return both.select(
         "event_id", "device_id", "event_at",
         F.col("before_level").alias("level_before"), F.col("after_level").alias("level_after"),
