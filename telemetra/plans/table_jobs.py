@@ -171,6 +171,44 @@ def table_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.history()
 
 
+def version_changes(table: VersionedTable) -> DataFrame:
+    """Per version: operation, rows, and rows added and removed against the
+    version before (as bags; version 0 adds all its rows). One bag difference
+    per consecutive pair, each a single shuffle."""
+    from functools import reduce
+
+    from pyspark.sql import DataFrame as _DF
+
+    cols = table.schema().fieldNames()
+    frames = []
+    zero = F.lit(0).cast("bigint")
+    for v in table.versions():
+        # Row count and moved rows as one union and one aggregation.
+        parts = table.read(v).select(F.lit(1).cast("bigint").alias("r"),
+                                     (F.lit(1) if v == 0 else F.lit(0)).cast("bigint").alias("a"),
+                                     zero.alias("m"))
+        if v > 0:
+            d = changes.bag_diff(table.read(v - 1), table.read(v), cols)
+            parts = parts.unionByName(d.select(
+                zero.alias("r"),
+                F.when(F.col("change") == "added", F.col("copies")).otherwise(0).cast("bigint").alias("a"),
+                F.when(F.col("change") == "removed", F.col("copies")).otherwise(0).cast("bigint").alias("m")))
+        frames.append(parts.agg(
+            F.lit(v).cast("bigint").alias("version"), F.lit(table.record(v)["operation"]).alias("operation"),
+            F.coalesce(F.sum("r"), zero).alias("rows"), F.coalesce(F.sum("a"), zero).alias("rows_added"),
+            F.coalesce(F.sum("m"), zero).alias("rows_removed")))
+    return reduce(_DF.unionAll, frames)
+
+
+def version_history_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The load, four type updates and a restore, audited version by version."""
+    ws = Workspace(spark, "history_audit")
+    table = seed_bronze(spark, data_dir, ws)
+    apply_type_updates(table)
+    table.restore(0)
+    return version_changes(table)
+
+
 def table_purge_reload(spark: SparkSession, data_dir: str, times: int = 2) -> DataFrame:
     """Purge the table (name, data and history) and reload it as version 0."""
     ws = Workspace(spark, "purge_reload")

@@ -75,3 +75,18 @@ def test_history_lists_every_version(spark, small_dir):
     assert [r[0] for r in rows] == list(range(6))
     assert all(r[2] == n for r in rows)
     assert rows[0][1] != rows[5][1] == "restore"
+
+
+def test_version_audit_counts_the_changed_rows(spark, small_dir):
+    import duckdb
+
+    out = sorted(tuple(r) for r in table_jobs.version_history_audit(spark, small_dir).collect())
+    n = spark.read.parquet(f"{small_dir}/device_readings.parquet").count()
+    by_type = dict(duckdb.sql(f"SELECT device_type, count(*) FROM '{small_dir}/device_readings.parquet' "
+                              "GROUP BY 1").fetchall())
+    steps = [by_type.get(t, 0) for t in ("sensor-ipad", "sensor-igauge", "sensor-istick", "sensor-inest")]
+    assert [r[0] for r in out] == list(range(6))
+    assert out[0][2:] == (n, n, 0)
+    for v, changed in enumerate(steps, start=1):
+        assert out[v][2:] == (n, changed, changed)
+    assert out[5][2:] == (n, sum(steps), sum(steps)) and out[5][1] == "restore"
