@@ -181,6 +181,22 @@ def timestamp_quality_report(spark: SparkSession, data_dir: str,
     )
 
 
+def arrival_lag_quantiles(spark: SparkSession, data_dir: str, span: tuple[str, str] = DEFAULT_SPAN,
+                          accuracy: int = 10_000) -> DataFrame:
+    """Per UTC arrival day, how late in-span readings land: the median, 95th
+    and 99th percentile (from quantile summaries, rank error at most
+    n / accuracy) and the maximum of arrived_at - timestamp, in seconds.
+    This is what a stream's lateness limit (watermark) should be sized from."""
+    df = readings(spark, data_dir).where(in_span("timestamp", span))
+    delay = seconds_between("arrived_at", "timestamp")
+    g = df.groupBy(utc_day("arrived_at").alias("arrival_day")).agg(
+        _count().alias("readings"),
+        F.percentile_approx(delay, [0.5, 0.95, 0.99], accuracy).alias("__q"),
+        F.max(delay).alias("max_seconds"))
+    return g.select("arrival_day", "readings", F.col("__q")[0].alias("p50_seconds"),
+                    F.col("__q")[1].alias("p95_seconds"), F.col("__q")[2].alias("p99_seconds"), "max_seconds")
+
+
 def temp_outliers(spark: SparkSession, data_dir: str, min_temps: int = 10, k: float = 3.0) -> DataFrame:
     """Readings at the sensor error code, or more than k standard deviations
     from their device's mean (devices with at least min_temps temperatures)."""

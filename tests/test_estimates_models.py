@@ -173,3 +173,21 @@ def test_fault_model_separates_held_out_devices(spark):
         .where(F.pmod("device_id", F.lit(5)) == 0)
     auc = BinaryClassificationEvaluator(rawPredictionCol="fault_score", labelCol="label").evaluate(held)
     assert auc >= 0.70
+
+
+def test_arrival_lag_quantiles_have_small_rank_error(spark, odd_dir):
+    rows = _duck(f"""SELECT CAST(arrived_at AS DATE), (epoch_us(arrived_at) - epoch_us(timestamp)) / 1e6
+        FROM '{odd_dir}/device_readings.parquet'
+        WHERE timestamp >= TIMESTAMPTZ '2026-05-01 00:00:00+00' AND timestamp < TIMESTAMPTZ '2026-05-29 00:00:00+00'""")
+    lags = defaultdict(list)
+    for d, x in rows:
+        lags[d].append(x)
+    got = reports.arrival_lag_quantiles(spark, odd_dir).collect()
+    assert {r.arrival_day for r in got} == set(lags)
+    for r in got:
+        v = sorted(lags[r.arrival_day])
+        n = len(v)
+        assert r.readings == n and r.max_seconds == pytest.approx(v[-1])
+        for q, est in ((0.5, r.p50_seconds), (0.95, r.p95_seconds), (0.99, r.p99_seconds)):
+            rank = sum(1 for x in v if x <= est + 1e-9)
+            assert abs(rank - q * n) <= 0.01 * n + 1
