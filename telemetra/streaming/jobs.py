@@ -221,8 +221,11 @@ def late_restatement(spark: SparkSession, archive_root: str, schema, accumulated
         rows = batch.select(ARCHIVE_COLUMNS).withColumn("rday", day_str).withColumn("abatch", F.lit(batch_id))
         if not fs.glob(f"{accumulated_root}/rday=*/abatch={batch_id}"):
             rows.write.mode("append").partitionBy("rday", "abatch").parquet(accumulated_root)
-        # Reading days of one arrival batch: a short list of dates.
-        touched = sorted(r[0] for r in rows.select("rday").distinct().collect())
+        # The reading days this batch touched, from the folder names it wrote.
+        written = fs.glob(f"{accumulated_root}/rday=*/abatch={batch_id}")
+        touched = sorted({w.rstrip("/").split("/")[-2][len("rday="):] for w in written})
+        if not touched:
+            return
         paths = [f"{accumulated_root}/rday={d}" for d in touched]
         so_far = spark.read.option("basePath", accumulated_root).parquet(*paths).select(ARCHIVE_COLUMNS)
         fresh = daily_country_rows(so_far)
