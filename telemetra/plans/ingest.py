@@ -262,3 +262,18 @@ FROM device_readings"""
 GOLD_SQL = """
 SELECT cca3, avg(temp) AS temp_avg, avg(battery_level) AS battery_level_avg
 FROM device_readings GROUP BY cca3 ORDER BY cca3 NULLS FIRST"""
+
+# Gold straight from landing lines, with the JSON rules in DuckDB's own JSON
+# functions: one JSON object per line, integers only in integer fields,
+# strings only in text fields.
+_GOLD_FROM_LINES = """
+WITH p AS (SELECT landing_path, payload FROM reading_lines WHERE trim(payload) <> '' {where}),
+o AS (SELECT CASE WHEN json_valid(payload) AND json_type(payload::JSON) = 'OBJECT' THEN payload::JSON END AS j FROM p)
+SELECT CASE WHEN json_type(j, '$.cca3') = 'VARCHAR' THEN j->>'$.cca3' END AS cca3,
+  avg(CASE WHEN json_type(j, '$.temp') IN ('BIGINT', 'UBIGINT') THEN CAST(j->>'$.temp' AS BIGINT) END) AS temp_avg,
+  avg(CASE WHEN json_type(j, '$.battery_level') IN ('BIGINT', 'UBIGINT')
+      THEN CAST(j->>'$.battery_level' AS BIGINT) END) AS battery_level_avg
+FROM o GROUP BY 1 ORDER BY 1 NULLS FIRST"""
+
+GOLD_FROM_LANDING_SQL = _GOLD_FROM_LINES.format(where="")
+GOLD_FROM_DAY03_SQL = _GOLD_FROM_LINES.format(where="AND landing_path LIKE 'landing/day03/%'")

@@ -6,6 +6,8 @@ from telemetra.plans import device_series, ingest, reports, runlog_reports, tabl
 from tests.oracle import assert_same
 
 CASES = [
+    (ingest.medallion_ingest, ingest.GOLD_FROM_DAY03_SQL),
+    (ingest.gold_incremental_update, ingest.GOLD_FROM_LANDING_SQL),
     (ingest.silver_refine, ingest.SILVER_SQL),
     (ingest.gold_country_summary, ingest.GOLD_SQL),
     (table_jobs.stored_bronze_by_path, table_jobs.BRONZE_SQL),
