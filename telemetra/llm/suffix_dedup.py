@@ -33,6 +33,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -138,9 +139,9 @@ class Blocks:
     """
 
     def __init__(self, documents: pa.Table):
-        table = documents.select(["doc_id", "text"]).sort_by("doc_id").combine_chunks()
-        self.ids = table.column(0).to_numpy()
-        texts = [b"" if t is None else t for t in table.column(1).to_pylist()]
+        self.table = documents.take(pc.sort_indices(documents.column("doc_id")))
+        self.ids = self.table.column("doc_id").to_numpy()
+        texts = [b"" if t is None else t for t in self.table.column("text").to_pylist()]
         self.edges = np.cumsum([0, *map(len, texts)])
         self.text = np.frombuffer(b"".join(texts), np.uint8)
         # Rows that repeat a doc_id count as one document.
@@ -348,48 +349,64 @@ def removed_bytes(blocks: Blocks, found_keys: np.ndarray, found_windows: np.ndar
 
 
 RESULT = pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()),
-                    ("kept_sha256", pa.string()), ("kept", pa.binary())])
+                    ("kept_sha256", pa.string())])
 
 
-def _remove(with_text: bool):
-    def remove(key: Key, documents: pa.Table, found: pa.Table) -> pa.Table:
-        if not documents.num_rows:
-            return RESULT.empty_table()
+def _kept(documents: pa.Table, found: pa.Table) -> Iterator[tuple[Blocks, int, np.ndarray, bytes]]:
+    """Of each document: its row in the blocks' table, which bytes are removed, and those that stay."""
+    if documents.num_rows:
         blocks = Blocks(documents)
-        keys = np.concatenate([np.empty(0, U64), *_numbers(found.column("keys"), U64)])
-        windows = np.concatenate([np.empty(0, U64), *_numbers(found.column("windows"), U64)])
-        removed = removed_bytes(blocks, keys, windows)
-        rows = []
-        for i, doc_id in enumerate(blocks.ids.tolist()):
-            a, b = blocks.edges[i], blocks.edges[i + 1]
-            gone = removed[a:b]
-            kept = blocks.text[a:b][~gone].tobytes()
-            spans = int(np.count_nonzero(gone[1:] & ~gone[:-1])) + int(b > a and gone[0])
-            rows.append((doc_id, int(b - a), int(b - a) - len(kept), spans, hashlib.sha256(kept).hexdigest(),
-                         kept if with_text else None))
-        return _table(rows, RESULT)
+        removed = removed_bytes(blocks, np.concatenate([np.empty(0, U64), *_numbers(found.column("keys"), U64)]),
+                                np.concatenate([np.empty(0, U64), *_numbers(found.column("windows"), U64)]))
+        for i in range(len(blocks.ids)):
+            part = slice(blocks.edges[i], blocks.edges[i + 1])
+            yield blocks, i, removed[part], blocks.text[part][~removed[part]].tobytes()
+
+
+def _measure(key: Key, documents: pa.Table, found: pa.Table) -> pa.Table:
+    rows = []
+    for blocks, i, gone, kept in _kept(documents, found):
+        spans = int(np.count_nonzero(gone[1:] & ~gone[:-1])) + int(len(gone) and gone[0])
+        rows.append((int(blocks.ids[i]), len(gone), len(gone) - len(kept), spans, hashlib.sha256(kept).hexdigest()))
+    return _table(rows, RESULT)
+
 
-    return remove
+def _shorten(key: Key, documents: pa.Table, found: pa.Table) -> pa.Table:
+    rows, texts = documents.select(["row"]).slice(0, 0), []
+    for blocks, _, _, kept in _kept(documents, found):
+        rows = blocks.table.select(["row"])
+        texts.append(kept.decode("utf-8", "ignore"))
+    return rows.append_column("text", pa.array(texts, pa.string()))
 
 
-def without_repeats(docs: DataFrame, with_text: bool = False) -> DataFrame:
-    """(doc_id, n_bytes, n_removed, n_spans, kept_sha256, kept) of every row; kept is null unless asked for."""
+def _with_findings(docs: DataFrame, *columns):
+    """The documents in groups, beside what the shards found for each group."""
     size = docs.agg(F.sum(F.octet_length("text")).alias("size")).first()["size"] or 0
     groups = 1 + size // GROUP_BYTES
-    dealt = docs.select(F.pmod(F.xxhash64("doc_id"), F.lit(groups)).alias("grp"), "doc_id",
-                        F.col("text").cast("binary").alias("text"))
-
-    by_group = dealt.groupBy("grp")
+    by_group = docs.select(F.pmod(F.xxhash64("doc_id"), F.lit(groups)).alias("grp"), "doc_id",
+                           F.col("text").cast("binary").alias("text"), *columns).groupBy("grp")
     anchors = by_group.applyInArrow(_send_anchors(groups), "grp long, shard long, anchors binary")
     repeated = anchors.groupBy("shard").applyInArrow(_repeated_anchors, "grp long, shard long, anchors binary")
     texts = by_group.cogroup(repeated.groupBy("grp")).applyInArrow(
         _send_texts(groups), "grp long, shard long, anchors binary, docs binary, shape binary, texts binary")
     found = texts.groupBy("shard").applyInArrow(_sort_suffixes, "grp long, keys binary, windows binary")
-    return by_group.cogroup(found.groupBy("grp")).applyInArrow(
-        _remove(with_text),
-        "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
+    return by_group.cogroup(found.groupBy("grp"))
+
+
+def measured_repeats(docs: DataFrame) -> DataFrame:
+    """(doc_id, n_bytes, n_removed, n_spans, kept_sha256) of every row."""
+    return _with_findings(docs).applyInArrow(
+        _measure, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
+
+
+def without_repeats(docs: DataFrame) -> DataFrame:
+    """The rows and columns of docs with shortened texts; a character that loses a byte goes as a whole."""
+    others = F.struct(*[F.col(c) for c in docs.columns if c != "text"]).alias("row")
+    kind = docs.select(others).schema["row"].dataType.simpleString()
+    short = _with_findings(docs, others).applyInArrow(_shorten, f"row {kind}, text string")
+    return short.select(*["text" if c == "text" else f"row.{c}" for c in docs.columns])
 
 
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is removed from each document, and the digest of what stays."""
-    return without_repeats(read(spark, data_dir, "documents")).drop("kept")
+    return measured_repeats(read(spark, data_dir, "documents"))

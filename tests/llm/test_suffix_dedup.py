@@ -28,7 +28,7 @@ def expected(docs):
 
 def check(spark, docs):
     df = spark.createDataFrame(docs, "doc_id long, text string")
-    rows = suffix_dedup.without_repeats(df).collect()
+    rows = suffix_dedup.measured_repeats(df).collect()
     assert len(rows) == len(docs)
     assert {r.doc_id: tuple(r)[1:5] for r in rows} == expected(docs)
 
@@ -65,7 +65,11 @@ def test_given_documents(spark, odd_dir, monkeypatch):
 
 def test_repeated_ids_and_empty_table(spark):
     text = "the same passage, long enough to be found again in another text " * 3
-    df = spark.createDataFrame([(3, text, 1), (3, text, 1), (9, text, None)], "doc_id long, text string, kept int")
-    got = sorted((r.doc_id, r.n_removed) for r in suffix_dedup.without_repeats(df).collect())
-    assert got == [(3, 0), (3, 0), (9, len(text))]
-    assert suffix_dedup.without_repeats(df.limit(0)).count() == 0
+    df = spark.createDataFrame([(3, text, 1), (3, text, 1), (9, text + "é", None), (10, None, 4)],
+                               "doc_id long, text string, row int")
+    got = sorted((r.doc_id, r.n_removed) for r in suffix_dedup.measured_repeats(df).collect())
+    assert got == [(3, 0), (3, 0), (9, len(text)), (10, 0)]
+    short = suffix_dedup.without_repeats(df)
+    assert short.columns == df.columns
+    assert sorted(map(tuple, short.collect()), key=str) == [(10, "", 4), (3, text, 1), (3, text, 1), (9, "é", None)]
+    assert suffix_dedup.measured_repeats(df.limit(0)).count() == suffix_dedup.without_repeats(df.limit(0)).count() == 0
