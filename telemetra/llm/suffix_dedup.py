@@ -44,8 +44,8 @@ GRAM = 16
 #: Text bytes in one group of documents, about.
 GROUP_BYTES = 16 << 20
 #: Text bytes whose windows are hashed at once, and suffixes sorted at once.
-SLICE = 1 << 21
-SORTED = 1 << 20
+SLICE = 1 << 17
+SORTED = 1 << 17
 
 U64 = np.uint64
 Key = tuple[pa.Scalar, ...]
@@ -66,9 +66,12 @@ def _power(base: np.uint64, n: int) -> np.ndarray:
 
 
 def scrambled(x: np.ndarray) -> np.ndarray:
-    x = (x ^ (x >> U64(31))) * U64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> U64(29))) * U64(0x94D049BB133111EB)
-    return x ^ (x >> U64(32))
+    x = x ^ (x >> U64(31))
+    x *= U64(0xBF58476D1CE4E5B9)
+    x ^= x >> U64(29)
+    x *= U64(0x94D049BB133111EB)
+    x ^= x >> U64(32)
+    return x
 
 
 class PrefixHashes:
@@ -83,13 +86,21 @@ class PrefixHashes:
     def of(self, start: np.ndarray, length: np.ndarray | int) -> np.ndarray:
         return (self.sums[start + length] - self.sums[start]) * self.shift[start]
 
+    def all_of(self, length: int) -> np.ndarray:
+        """The hash of every substring of one length."""
+        out = self.sums[length:] - self.sums[:-length]
+        out *= self.shift[:len(out)]
+        return out
+
     def common(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """Length of the common start of the suffixes at a and b, up to LENGTH."""
+        before_a, before_b, shift_a, shift_b = self.sums[a], self.sums[b], self.shift[a], self.shift[b]
         known = np.zeros(len(a), np.int64)
         step = 1 << LENGTH.bit_length() - 1
         while step:
             longer = np.minimum(known + step, LENGTH)
-            known = np.where(self.of(a, longer) == self.of(b, longer), longer, known)
+            same = (self.sums[a + longer] - before_a) * shift_a == (self.sums[b + longer] - before_b) * shift_b
+            known = np.where(same, longer, known)
             step //= 2
         return known
 
@@ -163,10 +174,11 @@ class Blocks:
         if len(text) < LENGTH:
             return (np.empty(0, U64),) * 2 + (np.empty(0, np.int64),) * 4
         hashes = PrefixHashes(text)
-        places = np.arange(len(text) - GRAM + 1)
-        grams = scrambled(hashes.of(places, GRAM))
+        grams = scrambled(hashes.all_of(GRAM))
         bits = U64(len(text).bit_length())
-        least = (grams >> bits << bits) | places.astype(U64)  # of equal strings, the first is the anchor
+        least = grams >> bits
+        least <<= bits
+        least |= np.arange(len(grams), dtype=U64)  # of equal strings, the first is the anchor
         span, width = 1, LENGTH - GRAM + 1
         while 2 * span <= width:
             least = np.minimum(least[:-span], least[span:])
@@ -213,7 +225,8 @@ FOUND = pa.schema([("grp", pa.int64()), ("keys", pa.binary()), ("windows", pa.bi
 
 def _send_anchors(shards: int):
     def send(key: Key, documents: pa.Table) -> pa.Table:
-        anchors = np.unique(Blocks(documents).anchor)
+        anchors = np.sort(Blocks(documents).anchor)
+        anchors = anchors[np.diff(anchors, prepend=~anchors[:1]) != 0]
         return _table([(key[0].as_py(), s, a.tobytes()) for s, _, a in _dealt(_shard_of(anchors, shards), anchors)], ANCHORS)
 
     return send
@@ -260,58 +273,92 @@ def _send_texts(shards: int):
     return send
 
 
+def _check_equal(text: np.ndarray, a: np.ndarray, b: np.ndarray, size: np.ndarray) -> None:
+    """Compare the bytes of strings that have equal hashes."""
+    for i in range(0, len(a), SLICE // 16):
+        part = slice(i, i + SLICE // 16)
+        inside = np.minimum(np.arange(size[part].max()), size[part, None] - 1)
+        if not (text[a[part, None] + inside] == text[b[part, None] + inside]).all():
+            raise ArithmeticError("two different strings have the same hash")
+
+
 def earlier_windows(anchor: np.ndarray, doc: np.ndarray, ahead: np.ndarray, size: np.ndarray, text: np.ndarray):
     """(key, windows) of each text: bit t of windows tells that its string at t starts in a smaller document.
 
-    Texts lie one after another; ``ahead`` of each lie before its anchor.
+    Texts lie one after another; ``ahead`` bytes of each lie before its anchor.
+    Equal texts are settled at once; suffixes are sorted only at anchors that
+    have different texts around them.
     """
     offset = np.cumsum(size) - size
     keys, windows = np.zeros(len(doc), U64), np.zeros(len(doc), U64)
-    order = np.argsort(anchor, kind="stable")
-    count = size[order] - LENGTH + 1
-    ends = np.flatnonzero(np.diff(anchor[order], append=~anchor[order[-1:]]) != 0) + 1
+    for i in range(0, len(doc), SLICE // 64):
+        part = slice(i, i + SLICE // 64)
+        first = offset[part][0]
+        hashes = PrefixHashes(text[first:offset[part][-1] + size[part][-1]])
+        keys[part] = scrambled(hashes.of(offset[part] - first, size[part]))
+    order = np.lexsort((doc, keys, anchor))
+    new = np.ones(len(order), bool)
+    new[1:] = (keys[order][1:] != keys[order][:-1]) | (anchor[order][1:] != anchor[order][:-1])
+    again = np.flatnonzero(~new)
+    _check_equal(text, offset[order[again - 1]], offset[order[again]], size[order[again]])
+    firsts = order[new]  # of each distinct text, the row with the smallest document
+    of = np.cumsum(new) - 1
+    every = (U64(1) << (size - LENGTH + 1).astype(U64)) - U64(1)
+    copies = doc[order] > doc[firsts][of]
+    windows[order[copies]] = every[order[copies]]
+
+    name = anchor[firsts]
+    alone = np.ones(len(name), bool)
+    alone[1:] &= name[1:] != name[:-1]
+    alone[:-1] &= name[1:] != name[:-1]
+    mixed = np.flatnonzero(~alone)
+    found = np.zeros(len(firsts), U64)
+    count = np.cumsum((size - LENGTH + 1)[firsts[mixed]])
+    ends = np.flatnonzero(np.diff(name[mixed], append=~name[mixed[-1:]]) != 0) + 1
     done = 0
-    while done < len(order):
+    while done < len(mixed):
         # As many whole anchors as SORTED suffixes hold, but one at least.
-        total = np.cumsum(count[done:])
-        fit = np.searchsorted(total, SORTED, "right") + done
-        at = np.searchsorted(ends, fit, "right") - 1
-        stop = int(ends[at]) if at >= 0 and ends[at] > done else int(ends[np.searchsorted(ends, done, "right")])
-        part = order[done:stop]
-        done = stop
-        length = size[part]
-        local = np.cumsum(length) - length
-        hashes = PrefixHashes(text[np.arange(length.sum()) + np.repeat(offset[part] - local, length)])
-        keys[part] = scrambled(hashes.of(local, length))
-        n = length - LENGTH + 1
-        owner = np.repeat(np.arange(len(part)), n)
-        inside = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-        suffix = local[owner] + inside
-        # Equal windows lie at the same distance from equal anchors.
-        by_place = np.lexsort((inside - ahead[part][owner], anchor[part][owner]))
-        owner, inside, suffix = owner[by_place], inside[by_place], suffix[by_place]
-        place, name = inside - ahead[part][owner], anchor[part][owner]
-        new = np.ones(len(place), bool)
-        new[1:] = (place[1:] != place[:-1]) | (name[1:] != name[:-1])
-        starts = np.flatnonzero(new)
-        sizes = np.diff(starts, append=len(new))
-        order_in = merge_sorted(hashes, suffix, starts, sizes)
-        owner, inside, suffix = owner[order_in], inside[order_in], suffix[order_in]
-        near = np.flatnonzero(~new)
-        same = near[hashes.common(suffix[near - 1], suffix[near]) == LENGTH]
-        for i in range(0, len(same), SLICE // LENGTH):  # a hash collision would show here
-            pairs = same[i:i + SLICE // LENGTH, None]
-            if not (hashes.text[suffix[pairs - 1] + np.arange(LENGTH)] == hashes.text[suffix[pairs] + np.arange(LENGTH)]).all():
-                raise ArithmeticError("two different strings have the same hash")
-        new[:] = True
-        new[same] = False
-        runs = np.flatnonzero(new)
-        least = np.repeat(np.minimum.reduceat(doc[part][owner], runs), np.diff(runs, append=len(new)))
-        hit = least < doc[part][owner]
-        np.bitwise_or.at(windows, part[owner[hit]], U64(1) << inside[hit].astype(U64))
+        fit = np.searchsorted(count, (count[done - 1] if done else 0) + SORTED, "right")
+        at = max(np.searchsorted(ends, fit, "right") - 1, np.searchsorted(ends, done, "right"))
+        part = mixed[done:ends[at]]
+        done = int(ends[at])
+        rows = firsts[part]
+        found[part] = _sorted_windows(anchor[rows], doc[rows], ahead[rows], offset[rows], size[rows], text)
+    own = ~copies
+    windows[order[own]] = found[of[own]]
     return keys, windows
 
 
+def _sorted_windows(anchor, doc, ahead, offset, size, text) -> np.ndarray:
+    """The windows of distinct texts whose strings start in a smaller document, by sorting suffixes."""
+    local = np.cumsum(size) - size
+    hashes = PrefixHashes(text[np.arange(size.sum()) + np.repeat(offset - local, size)])
+    n = size - LENGTH + 1
+    owner = np.repeat(np.arange(len(size)), n)
+    inside = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+    # Equal windows lie at the same distance from equal anchors.
+    place = inside - ahead[owner]
+    order = np.lexsort((place, anchor[owner]))
+    owner, inside, place = owner[order], inside[order], place[order]
+    suffix, name = local[owner] + inside, anchor[owner]
+    new = np.ones(len(place), bool)
+    new[1:] = (place[1:] != place[:-1]) | (name[1:] != name[:-1])
+    starts = np.flatnonzero(new)
+    order = merge_sorted(hashes, suffix, starts, np.diff(starts, append=len(new)))
+    owner, inside, suffix = owner[order], inside[order], suffix[order]
+    near = np.flatnonzero(~new)
+    same = near[hashes.of(suffix[near - 1], LENGTH) == hashes.of(suffix[near], LENGTH)]
+    _check_equal(hashes.text, suffix[same - 1], suffix[same], np.full(len(same), LENGTH))
+    new[:] = True
+    new[same] = False
+    runs = np.flatnonzero(new)
+    least = np.repeat(np.minimum.reduceat(doc[owner], runs), np.diff(runs, append=len(new)))
+    hit = least < doc[owner]
+    windows = np.zeros(len(size), U64)
+    np.bitwise_or.at(windows, owner[hit], U64(1) << inside[hit].astype(U64))
+    return windows
+
+
 def _sort_suffixes(key: Key, sent: pa.Table) -> pa.Table:
     groups = sent.column("grp").to_pylist()
     anchors = _numbers(sent.column("anchors"), U64)
