@@ -7,9 +7,10 @@ a whole band are candidates; a link is confirmed on the full shingle sets.
 
 Large groups do not need all their pairs. Documents with equal sets are one
 class. In each bucket of a band every class is first compared with the bucket's
-hub, the class that shares the most buckets overall; only classes that this
-leaves in different components are compared with each other, if their bands
-agree often enough for a similar pair.
+hub, the class that shares the most buckets overall. Buckets that this leaves in
+several components are then sorted by the keys of the following bands, which
+puts the most similar classes side by side, and each class is compared with its
+neighbours. Both steps make a fixed number of pairs per class, at every size.
 
 A null or blank text has no shingles and is linked with nothing. A text with
 fewer words than a shingle is one shingle of all its words. Rows that repeat a
@@ -23,7 +24,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from telemetra.llm.components import connected_components
@@ -32,8 +33,8 @@ from telemetra.llm.tables import read, stored
 HASHES = 100
 BAND_ROWS = 5
 BANDS = 2 * HASHES // BAND_ROWS
-#: Two sets of similarity 0.8 agree in 13 of the 40 bands on average, and in fewer than this with probability 2e-5.
-LEAST_BANDS = 3
+#: Neighbours that a class is compared with in each of its unsettled buckets.
+NEIGHBOURS = 3
 #: Longest run of shingles hashed at once.
 CHUNK = 1 << 18
 #: Word hashes kept per task before the table starts anew.
@@ -158,7 +159,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     sketch = stored(sketches(docs, size), "sketches")
     classes = sketch.where("digest IS NOT NULL").groupBy("digest").agg(
         F.min("doc_id").alias("class"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands"))
-    banded = classes.select("class", "n", F.explode("bands").alias("bucket"))
+    banded = classes.select("class", "n", F.posexplode("bands").alias("band", "bucket"))
     shared = banded.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
     members = stored(banded.join(shared, "bucket"), "buckets")
 
@@ -178,16 +179,22 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     grouped = connected_components(links)
 
     labelled = members.join(grouped, F.col("class") == F.col("id"), "left").select(
-        "bucket", "class", "n", F.coalesce("component", "class").alias("component"))
+        "bucket", "band", "class", "n", F.coalesce("component", "class").alias("component"))
     split = labelled.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where(
         "low < high").select("bucket")
     open_members = labelled.join(split, "bucket")
-    left = open_members.select("bucket", F.col("class").alias("a"), F.col("n").alias("a_n"), F.col("component").alias("c"))
-    rest = (left.join(open_members, "bucket").where("c < component").where(near_size)
-            .groupBy("a", F.col("class").alias("b")).agg(F.count("*").alias("bands"))
-            .where(F.col("bands") >= LEAST_BANDS).select("a", "b"))
-    rest = rest.join(first, ["a", "b"], "left_anti").join(
-        first.select(F.col("a").alias("b"), F.col("b").alias("a")), ["a", "b"], "left_anti")
+    following = [F.get("bands", (F.col("band") + i) % BANDS).alias(f"next_{i}") for i in (1, 2, 3)]
+    order = Window.partitionBy("bucket").orderBy("next_1", "next_2", "next_3", "class")
+    own = F.struct("class", "n", "component")
+    near = (open_members.join(classes.select("class", "bands"), "class")
+            .select("bucket", "class", own.alias("own"), *following)
+            .select("own", *[F.lag("own", i).over(order).alias(f"near_{i}") for i in range(1, NEIGHBOURS + 1)]))
+    rest = (near.select("own", F.explode(F.filter(
+        F.array(*[f"near_{i}" for i in range(1, NEIGHBOURS + 1)]),
+        lambda x: (x["component"] != F.col("own.component"))
+        & (100 * F.least(x["n"], F.col("own.n")) >= percent * F.greatest(x["n"], F.col("own.n"))))).alias("other"))
+        .select(F.least("own.class", "other.class").alias("a"), F.greatest("own.class", "other.class").alias("b"))
+        .distinct())
     more = stored(_confirmed(rest, texts, size, percent), "links")
     component = connected_components(links.union(more))
 
