@@ -16,15 +16,18 @@ def _c(col: str | Column) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+WHITE_SPACE = " \t\n\x0b\f\r"
+
+
 def country_code(col: str | Column = "cca3") -> Column:
     """cca3 trimmed and upper-cased; empty or NULL gives NULL."""
-    v = F.upper(F.trim(_c(col)))
+    v = F.upper(F.trim(_c(col), F.lit(WHITE_SPACE)))
     return F.when(v == F.lit(""), F.lit(None).cast("string")).otherwise(v)
 
 
 def device_kind(col: str | Column = "device_type") -> Column:
     """device_type trimmed, lower-cased, with '_' read as '-'; empty gives NULL."""
-    v = F.translate(F.lower(F.trim(_c(col))), "_", "-")
+    v = F.translate(F.lower(F.trim(_c(col), F.lit(WHITE_SPACE))), "_", "-")
     return F.when(v == F.lit(""), F.lit(None).cast("string")).otherwise(v)
 
 
@@ -85,25 +88,18 @@ def in_span(ts: str | Column = "timestamp", span: tuple[str, str] = DEFAULT_SPAN
 
 
 _OCTET = r"(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9][0-9]|[0-9])"
-IPV4_PATTERN = rf"^{_OCTET}\.{_OCTET}\.{_OCTET}\.{_OCTET}$"
+_DOTTED = rf"{_OCTET}\.{_OCTET}\.{_OCTET}\.{_OCTET}"
+IPV4_PATTERN = rf"\A{_DOTTED}\z"
 _H = r"[0-9A-Fa-f]{1,4}"
 # RFC 4291 text forms: eight groups, or '::' standing for one or more zero
 # groups, optionally ending in a dotted IPv4 address.
 IPV6_PATTERN = (
-    r"^("
-    rf"({_H}:){{7}}{_H}"
-    rf"|({_H}:){{1,7}}:"
-    rf"|({_H}:){{1,6}}:{_H}"
-    rf"|({_H}:){{1,5}}(:{_H}){{1,2}}"
-    rf"|({_H}:){{1,4}}(:{_H}){{1,3}}"
-    rf"|({_H}:){{1,3}}(:{_H}){{1,4}}"
-    rf"|({_H}:){{1,2}}(:{_H}){{1,5}}"
-    rf"|{_H}:(:{_H}){{1,6}}"
-    rf"|:((:{_H}){{1,7}}|:)"
-    rf"|({_H}:){{6}}{_OCTET}\.{_OCTET}\.{_OCTET}\.{_OCTET}"
-    rf"|::(ffff(:0{{1,4}})?:)?{_OCTET}\.{_OCTET}\.{_OCTET}\.{_OCTET}"
-    rf"|({_H}:){{1,5}}:{_OCTET}\.{_OCTET}\.{_OCTET}\.{_OCTET}"
-    r")$"
+    r"\A("
+    rf"({_H}:){{7}}{_H}|({_H}:){{6}}{_DOTTED}|::({_H}(:{_H}){{0,6}})?|::({_H}:){{0,5}}{_DOTTED}|"
+    + "|".join(rf"{_H}(:{_H}){{{n - 1}}}::({_H}(:{_H}){{0,{6 - n}}})?" for n in range(1, 7)) + "|"
+    + "|".join(rf"{_H}(:{_H}){{{n - 1}}}::({_H}:){{0,{5 - n}}}{_DOTTED}" for n in range(1, 6))
+    + rf"|({_H}:){{7}}:"
+    r")\z"
 )
 
 

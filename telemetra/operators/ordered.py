@@ -12,9 +12,8 @@ partition by (key, time bucket):
 * ``previous_values`` is the one-table case (fill forward, previous
   timestamp): a dense-rank window with a range frame inside each bucket, and
   the same small per-bucket table for bucket edges, with one large shuffle.
-* ``trailing_stats`` computes sliding-window sums and counts: each row is also
-  copied into the following bucket(s) as context, so every frame lies inside
-  one (key, bucket) partition.
+* ``trailing_stats`` computes sliding-window sums and counts from running sums
+  inside each bucket, so the work is linear in the rows of a bucket.
 """
 
 from __future__ import annotations
@@ -109,24 +108,25 @@ def asof_many(left: DataFrame, right: DataFrame, key: str, left_order: Column, r
     )
 
 
-def trailing_stats(df: DataFrame, key: str, ts: str, value: str, width_micros: int,
-                   bucket_micros: int | None = None) -> DataFrame:
-    """Each row with sum and count of non-NULL `value` over rows of the same key
-    whose ts lies in (ts - width, ts], peers and repeats included.
+def trailing_stats(df: DataFrame, key: str, ts: str, value: str, width_micros: int) -> DataFrame:
+    """Each row with sum and count of non-NULL integer `value` over rows of the
+    same key whose ts lies in (ts - width, ts], peers and repeats included.
 
-    Every row is copied into the ceil(width / bucket) following buckets as
-    context; frames are then evaluated inside (key, bucket) partitions and
-    only each row's home copy is kept."""
-    bucket_micros = bucket_micros or width_micros
-    copies = -(-width_micros // bucket_micros)
+    A value is added at its time and taken off one width later, so running sums
+    give every window in one pass. They run inside (key, bucket) partitions of
+    one width; what a bucket hands on to the next is its total, one row each."""
     m = F.unix_micros(F.col(ts))
-    home = micros_bucket(F.col(ts), bucket_micros)
-    spread = df.withColumn("__m", m).withColumn(
-        "__shift", F.explode(F.sequence(F.lit(0), F.lit(copies)))
-    ).withColumn("__b", home + F.col("__shift"))
-    w = Window.partitionBy(key, "__b").orderBy("__m").rangeBetween(-(width_micros - 1), 0)
-    out = spread.withColumn("__sum", F.sum(value).over(w)).withColumn("__cnt", F.count(value).over(w))
-    return out.where(F.col("__shift") == 0).drop("__m", "__shift", "__b")
+    one = F.when(F.col(value).isNotNull(), 1).otherwise(0)
+    rows = df.withColumns({"__m": m, "__b": micros_bucket(F.col(ts), width_micros), "__v": F.col(value), "__n": one,
+                           "__own": F.lit(True)})
+    off = rows.select(key, (F.col("__m") + width_micros).alias("__m"), (F.col("__b") + 1).alias("__b"),
+                      (-F.col("__v")).alias("__v"), (-F.col("__n")).alias("__n"))
+    carried = rows.groupBy(key, "__b").agg(F.sum("__v").alias("__v"), F.sum("__n").alias("__n")).select(
+        key, ((F.col("__b") + 1) * width_micros - 1).alias("__m"), (F.col("__b") + 1).alias("__b"), "__v", "__n")
+    events = rows.unionByName(off, allowMissingColumns=True).unionByName(carried, allowMissingColumns=True)
+    w = Window.partitionBy(key, "__b").orderBy("__m")
+    out = events.withColumn("__sum", F.sum("__v").over(w)).withColumn("__cnt", F.sum("__n").over(w)).where("__own")
+    return out.withColumn("__sum", F.when(F.col("__cnt") > 0, F.col("__sum"))).drop("__m", "__b", "__v", "__n", "__own")
 
 
 def previous_values(df: DataFrame, key: str, order: list[str], values: list[str], bucket: Column,

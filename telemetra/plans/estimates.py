@@ -2,29 +2,22 @@
 
 * distinct devices: HyperLogLog++ (``approx_count_distinct``);
 * quantiles: Greenwald-Khanna summaries (``percentile_approx``);
-* heavy devices: a Misra-Gries summary per partition, merged by summing;
-* stratified sample: per-stratum row keys from a seeded generator, filtered
-  to a few hundred candidates per stratum before any sort, so a stratum
-  holding a third of all rows is never sorted in one task.
+* heavy devices: a frequent-items sketch (``approx_top_k``);
+* stratified sample: the smallest hashes of each stratum's rows, cut per task
+  before the shuffle, so a stratum holding a third of all rows is never sorted
+  in one task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from telemetra.functions.columns import country_code, in_span, utc_day
-from telemetra.functions.shipping import ship_by_value
 from telemetra.schemas import ARCHIVE_COLUMNS, DEFAULT_SPAN
 from telemetra.sources.tables import readings
 
-ship_by_value(__name__)
-
-
 def approx_distinct_devices_per_country(spark: SparkSession, data_dir: str, rsd: float = 0.02) -> DataFrame:
     """Estimated distinct devices (HyperLogLog++, relative error ~rsd) and
     exact readings per normalized country."""
@@ -53,88 +46,34 @@ def approx_temp_quantiles_per_country(spark: SparkSession, data_dir: str, accura
 
 
 # ----- heavy hitters --------------------------------------------------------------
-def _misra_gries(counters: int):
-    """Per-partition Misra-Gries summary of device_id over Arrow batches.
-
-    Each output count underestimates the true partition count by at most
-    rows / (counters + 1). One extra row (device_id NULL) carries the number
-    of non-NULL ids the partition saw."""
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        kept = pd.Series(dtype="int64")
-        total = 0
-        for b in batches:
-            ids = b["device_id"].dropna().astype("int64")
-            total += len(ids)
-            kept = kept.add(ids.value_counts(), fill_value=0).astype("int64")
-            if len(kept) > counters:
-                cut = kept.nlargest(counters + 1).iloc[-1]
-                kept = kept[kept > cut] - cut
-        out = pd.DataFrame({"device_id": kept.index.astype("int64"), "n": kept.values.astype("int64")})
-        tot = pd.DataFrame({"device_id": pd.array([None], dtype="Int64"), "n": [total]})
-        yield pd.concat([out.astype({"device_id": "Int64"}), tot], ignore_index=True)
-
-    return summarize
-
-
-def approx_heavy_devices(spark: SparkSession, data_dir: str, share: float = 0.01,
-                         counters: int = 1000) -> DataFrame:
-    """Devices sending at least `share` of all readings, from one pass with
-    `counters` counters per partition. Estimates are within
-    N / (counters + 1) of the truth, so with the default every device above
-    1% is reported and none below 0.5%."""
-    ids = readings(spark, data_dir).select("device_id")
-    sketch = ids.mapInPandas(_misra_gries(counters), "device_id long, n long")
-    # The merged summary is small (at most counters rows per partition);
-    # checkpoint it so the total and the filter reuse one pass.
-    merged = sketch.groupBy("device_id").agg(F.sum("n").alias("n")).checkpoint()
-    total = merged.where(F.col("device_id").isNull()).first()
-    n_total = int(total["n"]) if total is not None and total["n"] is not None else 0
-    # Report at the midpoint between the two guarantees (share and share / 2).
-    return merged.where(F.col("device_id").isNotNull() & (F.col("n") >= F.lit(0.75 * share * n_total))).select(
-        "device_id", F.col("n").cast("bigint").alias("readings_estimate"))
+def approx_heavy_devices(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
+    """Devices sending at least `share` of all readings, from one pass with a
+    frequent-items sketch. It tracks far more items than can reach the share,
+    so counts err by much less than half of it, which is where the cut lies."""
+    ids = readings(spark, data_dir).select("device_id").where("device_id IS NOT NULL")
+    most = int(2 / share)
+    sketch = ids.agg(F.expr(f"approx_top_k(device_id, {most}, {100 * most})").alias("top"), F.count("*").alias("total"))
+    return sketch.select("total", F.explode("top").alias("t")).where(
+        F.col("t.count") >= 0.75 * share * F.col("total")).select(
+        F.col("t.item").alias("device_id"), F.col("t.count").cast("bigint").alias("readings_estimate"))
 
 
 # ----- stratified sample ------------------------------------------------------------
-def stratified_sample(df: DataFrame, stratum: F.Column, per_stratum: int = 100, seed: int = 7,
-                      oversample: float = 4.0) -> DataFrame:
+def stratified_sample(df: DataFrame, stratum: F.Column, row_id: list[F.Column], per_stratum: int = 100,
+                      seed: int = 7) -> DataFrame:
     """Exactly min(per_stratum, n) rows of each stratum, drawn uniformly without
-    replacement; the same seed and input give the same sample.
-
-    Each row gets a uniform key; a stratum's sample is its per_stratum
-    smallest keys. Rows with a key above a per-stratum cut (sized to keep about
-    oversample * per_stratum rows) are dropped before the rank window, and a
-    stratum left short is redone with a higher cut, so the result is exact."""
-    keyed = df.withColumn("stratum", stratum).withColumn("__key", F.rand(seed))
-    pending = keyed.groupBy("stratum").agg(F.count(F.lit(1)).alias("__n"))
-    factor = oversample
-    done = None
-    while True:
-        cut = pending.select(
-            F.col("stratum").alias("__s"), "__n",
-            F.least(F.lit(1.0), F.lit(factor * per_stratum) / F.col("__n") + F.lit(1e-9)).alias("__cut"))
-        # One row per stratum; adaptive execution broadcasts it once it has
-        # measured that it is small.
-        cand = keyed.join(cut, keyed["stratum"].eqNullSafe(F.col("__s"))) \
-            .where(F.col("__key") <= F.col("__cut")).drop("__s", "__cut")
-        rank = F.row_number().over(Window.partitionBy("stratum").orderBy("__key"))
-        picked = cand.withColumn("__rank", rank).where(F.col("__rank") <= per_stratum)
-        got = picked.groupBy(F.col("stratum").alias("__s")).agg(F.count(F.lit(1)).alias("__got"))
-        chk = pending.join(got, pending["stratum"].eqNullSafe(got["__s"]), "left")
-        short = chk.where(F.coalesce(F.col("__got"), F.lit(0)) < F.least(F.col("__n"), F.lit(per_stratum))) \
-            .select("stratum", "__n")
-        ok = picked.join(short.select(F.col("stratum").alias("__s")),
-                         picked["stratum"].eqNullSafe(F.col("__s")), "left_anti")
-        done = ok if done is None else done.unionByName(ok)
-        if short.limit(1).count() == 0:
-            break
-        pending = short
-        factor *= 16
-    return done.drop("__key", "__n", "__rank")
+    replacement: those with the smallest hashes of the seed and row_id, which
+    must tell rows apart and not depend on how the input is split into tasks.
+    Spark keeps at most per_stratum rows of a stratum per task before it shuffles."""
+    keyed = df.withColumn("stratum", stratum).withColumn("__key", F.xxhash64(F.lit(seed), *row_id))
+    rank = F.row_number().over(Window.partitionBy("stratum").orderBy("__key"))
+    return keyed.withColumn("__rank", rank).where(F.col("__rank") <= per_stratum).drop("__key", "__rank")
 
 
 def stratified_sample_readings(spark: SparkSession, data_dir: str, per_stratum: int = 100,
                                seed: int = 7) -> DataFrame:
     """Up to per_stratum readings per normalized country, uniformly drawn."""
-    df = readings(spark, data_dir).select(ARCHIVE_COLUMNS)
-    return stratified_sample(df, country_code("cca3"), per_stratum, seed).select(*ARCHIVE_COLUMNS, "stratum")
+    place = [F.col("_metadata.file_name"), F.col("_metadata.row_index")]
+    df = readings(spark, data_dir).select(*ARCHIVE_COLUMNS, *[c.alias(f"__at{i}") for i, c in enumerate(place)])
+    drawn = stratified_sample(df, country_code("cca3"), [F.col("__at0"), F.col("__at1")], per_stratum, seed)
+    return drawn.select(*ARCHIVE_COLUMNS, "stratum")

@@ -15,7 +15,7 @@ from telemetra.functions.json_checks import refusal_reason
 from telemetra.functions.json_kinds import single_object
 from telemetra.plans import layers
 from telemetra.schemas import BRONZE_COLUMNS, BRONZE_SCHEMA, GOLD_KEYS
-from telemetra.session import Workspace
+from telemetra.session import Workspace, unique_name
 from telemetra.sources import catalog
 from telemetra.sources.landing import day_of, lines_of_day, parse_json_column, read_json_lines
 from telemetra.sources.runlog import timed_run
@@ -224,7 +224,7 @@ def update_gold_by_day(spark: SparkSession, lines: DataFrame, state: VersionedTa
         state.create(spark.createDataFrame([], _STATE_SCHEMA), operation="create")
     done = state.committed_params("day")
     pending = lines.where(~day_of(F.col("landing_path")).isin(list(done))) if done else lines
-    deltas_path = f"{work_dir}/day_deltas-{state.latest()}"
+    deltas_path = f"{work_dir}/{unique_name('day_deltas')}"
     day_deltas(pending).write.parquet(deltas_path)
     deltas = spark.read.parquet(deltas_path)
     # The day folder names: one short list.

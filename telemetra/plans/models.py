@@ -76,12 +76,12 @@ def _assign(df: DataFrame, centers: list[list[float]]) -> DataFrame:
     return df.withColumn("cluster", best_k.cast("int")).withColumn("__d", best_d)
 
 
-def lloyd(df: DataFrame, centers: list[list[float]], max_iter: int = 100) -> tuple[DataFrame, list[list[float]]]:
+def lloyd(df: DataFrame, centers: list[list[float]]) -> tuple[DataFrame, list[list[float]]]:
     """Lloyd iterations until no centre moves: each row then sits in the
     cluster of its nearest centre and each centre is its members' mean. An
     emptied cluster takes the row farthest from its nearest centre."""
     k = len(centers)
-    for _ in range(max_iter):
+    while True:
         assigned = _assign(df, centers)
         means = {r["cluster"]: [r[c] for c in FEATURES]
                  for r in assigned.groupBy("cluster").agg(*[F.avg(c).alias(c) for c in FEATURES]).collect()}
@@ -173,12 +173,12 @@ def battery_depletion_forecast(spark: SparkSession, data_dir: str,
     pts = df.select("device_id", x.alias("x"), F.col("battery_level").cast("double").alias("y"))
     fit = pts.groupBy("device_id").agg(
         F.count(F.lit(1)).cast("bigint").alias("points"),
-        F.countDistinct("x").alias("__times"),
-        (F.covar_pop("x", "y") / F.var_pop("x")).alias("slope_per_hour"),
+        (F.min("x") < F.max("x")).alias("__spread"),
+        F.try_divide(F.covar_pop("x", "y"), F.var_pop("x")).alias("slope_per_hour"),
         F.avg("x").alias("__mx"), F.avg("y").alias("__my"),
-    ).where(F.col("__times") >= 2)
+    ).where("__spread")
     fit = fit.withColumn("intercept", F.col("__my") - F.col("slope_per_hour") * F.col("__mx"))
-    hours_to_empty = -F.col("intercept") / F.col("slope_per_hour")
+    hours_to_empty = F.try_divide(-F.col("intercept"), F.col("slope_per_hour"))
     empty_at = F.when(F.col("slope_per_hour") < 0, F.timestamp_micros(
         (F.unix_micros(origin) + hours_to_empty * F.lit(3_600_000_000.0)).cast("long")))
     return fit.select("device_id", "points", "slope_per_hour", "intercept", empty_at.alias("empty_at"))

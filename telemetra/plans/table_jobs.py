@@ -141,15 +141,24 @@ def delete_filter_rewrite(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ----- time travel -----------------------------------------------------------------
+def fingerprint(df: DataFrame) -> tuple[int, int]:
+    """Row count and a sum of row hashes: equal for tables with the same rows in any order."""
+    row = df.select(F.xxhash64(*df.columns).cast("decimal(38,0)").alias("h")).agg(
+        F.count("*").alias("n"), F.sum("h").alias("h")).first()
+    return row["n"], int(row["h"] or 0)
+
+
 def restore_first_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recode (version 1), read version 0, restore it as version 2."""
     ws = Workspace(spark, "restore")
     table = seed_bronze(spark, data_dir, ws)
     changes.recode_rewrite(table, "device_type", TYPE_SHORT_NAMES)
     catalog.bind(spark, table, ws.name("bronze"), ws.database)
-    table.read(0).take(20)  # a look at version 0 while version 1 is current
+    first = fingerprint(table.read(0))  # all of version 0, while version 1 is current
     with timed_run(spark, ws.run_log, "RST01", "Restore the readings table to its first version"):
         table.restore(0)
+    if fingerprint(table.read()) != first:
+        raise AssertionError("the restored table differs from its first version")
     catalog.bind(spark, table, ws.name("bronze"), ws.database)
     return catalog.read_name(spark, f"{ws.database}.{ws.name('bronze')}")
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from telemetra.sources.versioned import VersionedTable, is_external
+from telemetra.sources.versioned import VersionedTable, part_key
 
 
 def _quote(name: str) -> str:
@@ -23,32 +23,42 @@ def bind(spark: SparkSession, table: VersionedTable, name: str, database: str |
         full = f"{database}.{name}"
     else:
         full = name
-    rec = table.record()
-    cols = ", ".join(f"`{f}`" for f in table.schema().fieldNames())
-    if rec["deletes"] or not rec["parts"]:
-        # Deletion sets and empty versions are applied by the table reader;
-        # such a version is bound as a session view of that reader.
-        table.read().createOrReplaceTempView(name)
-        return name
-    parts = rec["parts"]
-    plain = [p for p in parts if isinstance(p, str)]
-    sources = []
-    if plain:
-        if len(plain) == 1 or any(is_external(p) for p in plain):
-            sources += [f"SELECT {cols} FROM parquet.`{table._abs(p)}`" for p in plain]
-        else:
-            sources.append(f"SELECT {cols} FROM parquet.`{table.root}/{{{','.join(plain)}}}`")
-    for p in parts:
+    spark.sql(f"CREATE OR REPLACE VIEW {_quote(full)} AS {version_sql(table)}")
+    return full
+
+
+def version_sql(table: VersionedTable) -> str:
+    """SQL over the files of a table's current version, deletions included."""
+    rec, schema = table.record(), table.schema()
+    cols = ", ".join(f"`{f}`" for f in schema.fieldNames())
+    groups: dict[tuple, list[str]] = {}
+    for p in rec["parts"]:
+        conditions = []
         if isinstance(p, dict):
             w = p["where"]
-            if "in" in w:
-                cond = f"`{w['column']}` IN ({', '.join(_literal(v) for v in w['in'])})"
-            else:
-                cond = f"`{w['column']}` <= {_literal(w['max'])}"
-            sources.append(f"SELECT {cols} FROM parquet.`{table._abs(p)}` WHERE {cond}")
-    body = " UNION ALL ".join(sources)
-    spark.sql(f"CREATE OR REPLACE VIEW {_quote(full)} AS {body}")
-    return full
+            conditions.append(f"`{w['column']}` IN ({', '.join(_literal(v) for v in w['in'])})" if "in" in w
+                              else f"`{w['column']}` <= {_literal(w['max'])}")
+        for d in rec["deletes"]:
+            if part_key(p) in {part_key(x) for x in d.get("applies_to", rec["parts"])}:
+                conditions.append(_kept_sql(table, d))
+        folder, _, name = table._abs(p).rpartition("/")
+        groups.setdefault((folder, *conditions), []).append(name)
+    sources = []
+    for (folder, *conditions), names in groups.items():
+        path = f"{folder}/{names[0]}" if len(names) == 1 else f"{folder}/{{{','.join(names)}}}"
+        where = f" WHERE {' AND '.join(conditions)}" if conditions else ""
+        sources.append(f"SELECT {cols} FROM parquet.`{path}` AS t{where}")
+    empty = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema.fields)
+    return " UNION ALL ".join(sources) or f"SELECT {empty} WHERE false"
+
+
+def _kept_sql(table: VersionedTable, deletes: dict) -> str:
+    """The condition that a row is not in a deletion set; NULL keys always stay."""
+    column = f"t.`{deletes['column']}`"
+    if "values" in deletes:
+        return f"({column} IS NULL OR {column} NOT IN ({', '.join(_literal(v) for v in deletes['values'])}))"
+    return (f"NOT EXISTS (SELECT 1 FROM parquet.`{table.root}/{deletes['keys']}` AS d "
+            f"WHERE d.key <= {_literal(deletes['key_max'])} AND d.key = {column})")
 
 
 def _literal(v) -> str:

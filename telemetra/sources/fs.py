@@ -48,6 +48,15 @@ class HadoopFS:
             size += int(status.getLen())
         return count, size
 
+    def data_files(self, path: str) -> list[str]:
+        """Full paths of the data files under a folder (or of the file itself), sorted."""
+        files, found = self._fs.listFiles(self._path(path), True), []
+        while files.hasNext():
+            p = files.next().getPath()
+            if not p.getName().startswith(("_", ".")):
+                found.append(str(p.toString()))
+        return sorted(found)
+
     def write_new(self, path: str, text: str) -> bool:
         """Create a small file holding text; False if it already exists."""
         p = self._path(path)

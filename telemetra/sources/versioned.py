@@ -36,10 +36,6 @@ _DATA = "data"
 # Roots whose first version this process wrote; only these may be purged.
 _MADE_HERE: set[str] = set()
 
-# Key-deletion sets up to this many keys (about 10 MB as a hash table) are
-# broadcast to the scan; larger ones are joined with a shuffle.
-BROADCAST_KEYS_MAX = 500_000
-
 
 class SchemaMismatch(ValueError):
     """Rows offered to a table do not match its columns by name and type."""
@@ -264,8 +260,6 @@ class VersionedTable:
             .where(F.col("key") <= F.lit(spec["key_max"]))
             .select(F.col("key").alias("__del_key"))
         )
-        if spec.get("keys_count", BROADCAST_KEYS_MAX + 1) <= BROADCAST_KEYS_MAX:
-            keys = F.broadcast(keys)
         return df.join(keys, df[column] == keys["__del_key"], "left_anti")
 
     def history(self) -> DataFrame:
@@ -293,14 +287,15 @@ class VersionedTable:
         """Version 0 made of existing Parquet files, without copying them.
 
         Only the schema's columns are read from the files (by name), so a
-        wider source can back a narrower table. The files are referenced, not
-        owned: later versions write their own folders and purge leaves the
-        files alone."""
+        wider source can back a narrower table. The commit lists the files
+        themselves, so a file added to a source folder later changes no stored
+        version. The files are referenced, not owned: later versions write
+        their own folders and purge leaves the files alone."""
         if self.exists():
             raise FileExistsError(f"table already exists at {self.root}")
         _MADE_HERE.add(self.fs.qualify(self.root))
-        parts = [self.fs.qualify(p) for p in paths]
-        return self._commit(operation, parts, [], schema, {"source": parts}, version=0)
+        parts = [file for p in paths for file in self.fs.data_files(p)]
+        return self._commit(operation, parts, [], schema, {"source": paths}, version=0)
 
     def overwrite(self, df: DataFrame, operation: str = "rewrite", params: dict | None = None,
                   by_name: bool = True) -> int:
@@ -318,18 +313,22 @@ class VersionedTable:
         part = self._write(df, f"v{rec['version'] + 1}")
         return self._commit(operation, rec["parts"] + [part], rec["deletes"], schema, params)
 
-    def append_batches(self, df: DataFrame, batch_col: str, operation: str = "insert") -> list[int]:
+    def append_batches(self, df: DataFrame, batch_col: str, operation: str = "insert",
+                       delivery: str | None = None) -> list[int]:
         """Append each batch of df as its own version, in ascending batch order.
 
         All batches are written by one Spark job, partitioned by batch; then
         one version per batch is committed, so version k holds the batches up
         to the k-th. Batches already committed by an earlier run (recorded in
-        the commit's params) are skipped, which makes a rerun safe.
+        the commit's params) are skipped, which makes a rerun safe. A batch may
+        come in several deliveries, each with a name of its own; then only what
+        the same delivery committed is skipped.
         """
         schema = self.schema()
         cols = [c for c in df.columns if c != batch_col]
         check_schema(schema, df.select(cols))
-        done = self.committed_params("batch")
+        done = {self.record(v)["params"]["batch"] for v in self.versions()
+                if "batch" in self.record(v)["params"] and self.record(v)["params"].get("delivery") == delivery}
         pending = df.where(~F.col(batch_col).isin(list(done))) if done else df
         ordered = pending.select([F.col(batch_col)] + [F.col(f.name) for f in schema.fields])
         rec = self._current()
@@ -356,7 +355,8 @@ class VersionedTable:
                 where = {"column": batch_col, "in": list(applied), "field": field}
             entry = {"path": part, "where": where}
             parts = [p for p in rec["parts"] if not (isinstance(p, dict) and p["path"] == part)] + [entry]
-            versions.append(self._commit(operation, parts, rec["deletes"], schema, {"batch": b},
+            versions.append(self._commit(operation, parts, rec["deletes"], schema,
+                                         {"batch": b} if delivery is None else {"batch": b, "delivery": delivery},
                                          version=rec["version"] + 1))
             rec = self._last
         return versions
@@ -397,8 +397,7 @@ class VersionedTable:
         # about 100,000 keys) at a time.
         ordered = stored.repartitionByRange(max(1, -(-n // 100_000)), "key").sortWithinPartitions("key")
         for row in ordered.toLocalIterator(prefetchPartitions=True):
-            spec = {"column": column, "keys": part, "key_max": row["key"], "keys_count": n,
-                    "applies_to": base["parts"]}
+            spec = {"column": column, "keys": part, "key_max": row["key"], "applies_to": base["parts"]}
             versions.append(self._commit(
                 operation, base["parts"], base["deletes"] + [spec], schema, {"key": row["key"]},
                 version=rec["version"] + 1,

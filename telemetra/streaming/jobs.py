@@ -13,16 +13,20 @@ makes the file-to-table path exactly once.
 
 from __future__ import annotations
 
+import json
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from telemetra.functions.columns import in_span, utc_day
 from telemetra.operators.changes import stamp_missing
 from telemetra.plans.reports import daily_country_rows
 from telemetra.schemas import ARCHIVE_COLUMNS, BRONZE_SCHEMA, DEFAULT_SPAN
+from telemetra.sources.fs import HadoopFS
 from telemetra.sources.landing import parse_json_column
 from telemetra.sources.versioned import VersionedTable
 
@@ -57,25 +61,31 @@ def _start(df: DataFrame, checkpoint: str, sink: Callable[[DataFrame, int], None
     return w.format("parquet").start(path)
 
 
-def append_once(table: VersionedTable) -> Callable[[DataFrame, int], None]:
+def batch_name(spark: SparkSession, checkpoint: str, batch_id: int) -> str:
+    """A micro-batch's name, unique over streams: the stream's id, as its checkpoint keeps it, and the number."""
+    stream = json.loads(HadoopFS(spark, checkpoint).read_text(f"{checkpoint}/metadata"))["id"]
+    return f"{stream}-{batch_id}"
+
+
+def append_once(table: VersionedTable, checkpoint: str) -> Callable[[DataFrame, int], None]:
     """foreachBatch sink: append each micro-batch as one version, once."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        if batch_id in table.committed_params("stream_batch"):
-            return
-        table.append(batch, operation="stream_append", params={"stream_batch": batch_id})
+        name = batch_name(table.spark, checkpoint, batch_id)
+        if name not in table.committed_params("stream_batch"):
+            table.append(batch, operation="stream_append", params={"stream_batch": name})
 
     return sink
 
 
-def replace_each_batch(table: VersionedTable) -> Callable[[DataFrame, int], None]:
+def replace_each_batch(table: VersionedTable, checkpoint: str) -> Callable[[DataFrame, int], None]:
     """foreachBatch sink for complete-mode results: each batch's full result
     becomes the table's new version."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        if batch_id in table.committed_params("stream_batch"):
-            return
-        table.overwrite(batch, operation="stream_result", params={"stream_batch": batch_id})
+        name = batch_name(table.spark, checkpoint, batch_id)
+        if name not in table.committed_params("stream_batch"):
+            table.overwrite(batch, operation="stream_result", params={"stream_batch": name})
 
     return sink
 
@@ -91,7 +101,7 @@ def landing_to_bronze(spark: SparkSession, landing_root: str, bronze_root: str,
                       files_per_batch: int = 8) -> VersionedTable:
     """Ingest landing files into a bronze table, one version per micro-batch."""
     table = _ensure(VersionedTable(spark, bronze_root), BRONZE_SCHEMA)
-    run_to_end(_start(landing_stream(spark, landing_root, files_per_batch), checkpoint, append_once(table)))
+    run_to_end(_start(landing_stream(spark, landing_root, files_per_batch), checkpoint, append_once(table, checkpoint)))
     return table
 
 
@@ -102,7 +112,7 @@ def country_gold_stream(spark: SparkSession, landing_root: str, gold_root: str,
     agg = landing_stream(spark, landing_root, files_per_batch).groupBy("cca3").agg(
         F.avg("temp").alias("temp_avg"), F.avg("battery_level").alias("battery_level_avg"))
     table = _ensure(VersionedTable(spark, gold_root), agg.schema)
-    run_to_end(_start(agg, checkpoint, replace_each_batch(table), mode="complete"))
+    run_to_end(_start(agg, checkpoint, replace_each_batch(table, checkpoint), mode="complete"))
     return table
 
 
@@ -116,7 +126,7 @@ def hourly_country_windows(spark: SparkSession, landing_root: str, out_root: str
     flat = agg.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                       "cca3", "readings", "temp_avg")
     table = _ensure(VersionedTable(spark, out_root), flat.schema)
-    run_to_end(_start(flat, checkpoint, replace_each_batch(table), mode="complete"))
+    run_to_end(_start(flat, checkpoint, replace_each_batch(table, checkpoint), mode="complete"))
     return table
 
 
@@ -183,7 +193,7 @@ def sessions_stream(spark: SparkSession, archive_root: str, schema, out_root: st
     flat = agg.select("device_id", F.col("w.start").alias("session_start"), F.col("w.end").alias("session_end"),
                       "readings")
     table = _ensure(VersionedTable(spark, out_root), flat.schema)
-    run_to_end(_start(flat, checkpoint, replace_each_batch(table), mode="complete"))
+    run_to_end(_start(flat, checkpoint, replace_each_batch(table, checkpoint), mode="complete"))
     return table
 
 
@@ -191,10 +201,12 @@ def apply_insert_batches(spark: SparkSession, queue_root: str, schema, table: Ve
                          checkpoint: str) -> VersionedTable:
     """Queued insert batches applied to a table as they arrive: each insert
     batch is one version, stamped with its commit time, applied once even
-    across restarts (applied batch ids are recorded with the commits)."""
+    across restarts. A batch that arrives in several files adds a version for
+    each micro-batch that holds rows of it."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        table.append_batches(stamp_missing(batch), "batch_id", operation="stream_insert")
+        table.append_batches(stamp_missing(batch), "batch_id", operation="stream_insert",
+                             delivery=batch_name(spark, checkpoint, batch_id))
 
     src = parquet_stream(spark, queue_root, schema).select(schema.fieldNames())
     run_to_end(_start(src, checkpoint, sink))
@@ -207,32 +219,31 @@ def late_restatement(spark: SparkSession, archive_root: str, schema, accumulated
     arrival micro-batch, only the reading days it touches are recomputed from
     all readings so far; other days keep their stored rows.
 
-    Readings accumulate under accumulated_root partitioned by reading day and
-    arrival batch, so a batch reads back only the day folders it touched.
-    A replayed batch is recognised by its folders and not written twice."""
-    from telemetra.sources.fs import HadoopFS
-
+    Each arrival batch keeps its readings in a folder of its own, partitioned
+    by reading day, and the commit names that folder. What a stopped attempt
+    left behind is named by no commit and never read."""
     fs = HadoopFS(spark, accumulated_root)
     day_str = F.coalesce(F.date_format(utc_day("timestamp"), "yyyy-MM-dd"), F.lit(_NO_DAY))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        if batch_id in summary.committed_params("stream_batch"):
+        name = batch_name(spark, checkpoint, batch_id)
+        if name in summary.committed_params("stream_batch"):
             return
-        rows = batch.select(ARCHIVE_COLUMNS).withColumn("rday", day_str).withColumn("abatch", F.lit(batch_id))
-        if not fs.glob(f"{accumulated_root}/rday=*/abatch={batch_id}"):
-            rows.write.mode("append").partitionBy("rday", "abatch").parquet(accumulated_root)
+        folder = f"{accumulated_root}/{name}-{uuid.uuid4().hex[:8]}"
+        batch.select(ARCHIVE_COLUMNS).withColumn("rday", day_str).write.partitionBy("rday").parquet(folder)
         # The reading days this batch touched, from the folder names it wrote.
-        written = fs.glob(f"{accumulated_root}/rday=*/abatch={batch_id}")
-        touched = sorted({w.rstrip("/").split("/")[-2][len("rday="):] for w in written})
+        touched = sorted(w.rstrip("/").rsplit("rday=", 1)[1] for w in fs.glob(f"{folder}/rday=*"))
         if not touched:
             return
-        paths = [f"{accumulated_root}/rday={d}" for d in touched]
-        so_far = spark.read.option("basePath", accumulated_root).parquet(*paths).select(ARCHIVE_COLUMNS)
+        folders = [*summary.committed_params("readings"), folder]
+        days = "{" + ",".join(touched) + "}"
+        paths = [p for f in folders for p in fs.glob(f"{f}/rday={days}")]
+        so_far = spark.read.schema(T.StructType([schema[c] for c in ARCHIVE_COLUMNS])).parquet(*paths)
         fresh = daily_country_rows(so_far)
         hit = F.coalesce(F.date_format("day", "yyyy-MM-dd"), F.lit(_NO_DAY)).isin(touched)
         kept = summary.read().where(~hit)
         summary.overwrite(kept.unionByName(fresh), operation="restate",
-                          params={"stream_batch": batch_id, "days": len(touched)})
+                          params={"stream_batch": name, "readings": folder, "days": len(touched)})
 
     run_to_end(_start(parquet_stream(spark, archive_root, schema), checkpoint, sink))
     return summary

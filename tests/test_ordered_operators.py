@@ -53,7 +53,7 @@ def test_previous_values_matches_brute_force(spark, rows):
 def test_trailing_window_matches_brute_force(spark, rows):
     df = spark.createDataFrame([(i, k, t * 1_000_000, v) for i, (k, t, v) in enumerate(rows)],
                                "id int, k int, m long, v int").withColumn("ts", F.timestamp_micros("m"))
-    out = trailing_stats(df, "k", "ts", "v", width_micros=7_000_000, bucket_micros=3_000_000)
+    out = trailing_stats(df, "k", "ts", "v", width_micros=7_000_000)
     got = {r["id"]: (r["__sum"], r["__cnt"]) for r in out.collect()}
     assert len(got) == len(rows)
     for i, (k, t, _) in enumerate(rows):
