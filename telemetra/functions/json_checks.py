@@ -19,19 +19,23 @@ from telemetra.sources.landing import is_blank
 REASONS = ["empty", "not_json", "bad_type", "no_device_id", "no_timestamp"]
 
 
-def field_present(v: Column, field: str) -> Column:
+def field_kinds(obj: Column) -> Column:
+    """JSON kinds of the declared fields of a line's object, as a struct."""
+    return F.struct(*[field_kind(obj, f.name).alias(f.name) for f in BRONZE_SCHEMA.fields])
+
+
+def field_present(kinds: Column, field: str) -> Column:
     """The field is there and not JSON null."""
-    k = field_kind(v, field)
+    k = kinds.getField(field)
     return k.isNotNull() & (k != F.lit("VOID"))
 
 
-def bad_field(v: Column, field: str, parsed_value: Column) -> Column:
+def bad_field(kinds: Column, field: str, parsed_value: Column) -> Column:
     """A non-null value of the wrong kind for the declared field.
 
     Integer fields need a JSON integer, text fields a string, and the
     timestamp an integer or ISO-8601 text (text Spark's reader can read)."""
-    kind = field_kind(v, field)
-    present = kind.isNotNull() & (kind != F.lit("VOID"))
+    kind = kinds.getField(field)
     dtype = BRONZE_SCHEMA[field].dataType.typeName()
     if dtype == "long":
         ok = kind.isin(_INTEGER_KINDS)
@@ -39,22 +43,21 @@ def bad_field(v: Column, field: str, parsed_value: Column) -> Column:
         ok = kind == F.lit("STRING")
     else:
         ok = kind.isin(_INTEGER_KINDS) | ((kind == F.lit("STRING")) & parsed_value.isNotNull())
-    return present & ~ok
+    return field_present(kinds, field) & ~ok
 
 
-def refusal_reason(payload: Column, parsed: Column) -> Column:
+def refusal_reason(payload: Column, obj: Column, kinds: Column, parsed: Column) -> Column:
     """The first reason a line is refused, or NULL for a good line.
 
-    parsed is the line read with the bronze schema (a struct column)."""
-    v = single_object(payload)
-    any_bad = None
+    obj, kinds and parsed should be columns computed once per line: its single
+    object, the kinds of its fields, and the line read with the bronze schema."""
+    any_bad = F.lit(False)
     for f in BRONZE_SCHEMA.fields:
-        b = bad_field(v, f.name, parsed.getField(f.name))
-        any_bad = b if any_bad is None else (any_bad | b)
+        any_bad = any_bad | F.coalesce(bad_field(kinds, f.name, parsed.getField(f.name)), F.lit(False))
     return (
         F.when(payload.isNull() | is_blank(payload), F.lit("empty"))
-        .when(v.isNull(), F.lit("not_json"))
+        .when(obj.isNull(), F.lit("not_json"))
         .when(any_bad, F.lit("bad_type"))
-        .when(~field_present(v, "device_id"), F.lit("no_device_id"))
-        .when(~field_present(v, "timestamp"), F.lit("no_timestamp"))
+        .when(~field_present(kinds, "device_id"), F.lit("no_device_id"))
+        .when(~field_present(kinds, "timestamp"), F.lit("no_timestamp"))
     )

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telemetra.functions.json_checks import refusal_reason
+from telemetra.functions.json_checks import field_kinds, refusal_reason
 from telemetra.functions.json_kinds import single_object
 from telemetra.plans import layers
 from telemetra.schemas import BRONZE_COLUMNS, BRONZE_SCHEMA, GOLD_KEYS
@@ -112,9 +112,10 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     """Each landing line with its refusal reason (NULL when good) and its
     readings parsed with the bronze schema."""
     parsed = F.from_json(F.col("payload"), BRONZE_SCHEMA, {"mode": "PERMISSIVE"})
-    return lines.withColumn("__r", parsed).withColumn(
-        "reason", refusal_reason(F.col("payload"), F.col("__r"))
-    )
+    staged = lines.withColumns({"__r": parsed, "__o": single_object(F.col("payload"))}).withColumn(
+        "__k", field_kinds(F.col("__o")))
+    reason = refusal_reason(F.col("payload"), F.col("__o"), F.col("__k"), F.col("__r"))
+    return staged.withColumn("reason", reason).drop("__o", "__k")
 
 
 def quarantine(spark: SparkSession, lines: DataFrame, ws: Workspace) -> tuple[VersionedTable, VersionedTable]:

@@ -16,18 +16,21 @@ from telemetra.schemas import BRONZE_COLUMNS, BRONZE_SCHEMA, TYPE_SHORT_NAMES
 from telemetra.session import Workspace
 from telemetra.sources import catalog
 from telemetra.sources.runlog import timed_run
-from telemetra.sources.tables import read_table, readings
+from telemetra.sources.tables import bronze_rows, read_table, readings
 from telemetra.sources.versioned import SchemaMismatch, VersionedTable
 
 
-def seed_bronze(spark: SparkSession, data_dir: str, ws: Workspace) -> VersionedTable:
+def seed_bronze(spark: SparkSession, data_dir: str, ws: Workspace, copy: bool = False) -> VersionedTable:
     """Version 0: the archive's ten bronze columns, registered by name.
 
-    The archive files are cloned by reference (no copy); every change after
-    that writes the table's own folders."""
+    The archive files are cloned by reference unless a copy is asked for; every
+    change after that writes the table's own folders."""
     table = VersionedTable(spark, ws.path("bronze"))
     layers.reset(table)
-    table.clone_files([f"{data_dir.rstrip('/')}/device_readings.parquet"], BRONZE_SCHEMA)
+    if copy:
+        table.create(bronze_rows(spark, data_dir))
+    else:
+        table.clone_files([f"{data_dir.rstrip('/')}/device_readings.parquet"], BRONZE_SCHEMA)
     catalog.bind(spark, table, ws.name("bronze"), ws.database)
     return table
 
@@ -49,7 +52,7 @@ def _rebind(spark: SparkSession, ws: Workspace, table: VersionedTable) -> DataFr
 def stored_bronze_by_path(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive written as version 0 of a table, then read back by path."""
     ws = Workspace(spark, "write_read")
-    return VersionedTable(spark, seed_bronze(spark, data_dir, ws).root).read()
+    return VersionedTable(spark, seed_bronze(spark, data_dir, ws, copy=True).root).read()
 
 
 def stored_bronze_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -225,7 +228,7 @@ def table_purge_reload(spark: SparkSession, data_dir: str, times: int = 2) -> Da
     apply_type_updates(table)
     for _ in range(times):
         catalog.drop(spark, f"{ws.database}.{ws.name('bronze')}", table, purge=True)
-        table = seed_bronze(spark, data_dir, ws)
+        table = seed_bronze(spark, data_dir, ws, copy=True)
     return catalog.read_name(spark, f"{ws.database}.{ws.name('bronze')}")
 
 
