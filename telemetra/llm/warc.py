@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telemetra.llm.tables import read
+from telemetra.llm.tables import read, stored
 from telemetra.session import new_run_dir
 
 LEAST_REVISIT = 100
@@ -59,6 +59,8 @@ def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:
     first = (pages.select("page_id", F.octet_length(payload).alias("size"), F.sha2(payload.cast("binary"), 256).alias("same"))
              .where(F.col("size") >= LEAST_REVISIT).groupBy("same")
              .agg(F.min("page_id").alias("first"), F.count("*").alias("copies")).where("copies > 1"))
+    # Once stored, its size is known; where it is small, Spark joins without moving the payloads.
+    first = stored(first, "copies")
     joined = rows.join(first, rows["digest"] == first["same"], "left")
     revisit = F.coalesce(F.col("first") != F.col("page_id"), F.lit(False))
     url = F.regexp_replace(F.regexp_replace("url", "\r", "%0D"), "\n", "%0A")
