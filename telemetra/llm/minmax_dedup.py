@@ -8,9 +8,13 @@ a whole band are candidates; a link is confirmed on the full shingle sets.
 Large groups do not need all their pairs. Documents with equal sets are one
 class. In each bucket of a band every class is first compared with the bucket's
 hub, the class that shares the most buckets overall. Buckets that this leaves in
-several components are then sorted by the keys of the following bands, which
-puts the most similar classes side by side, and each class is compared with its
-neighbours. Both steps make a fixed number of pairs per class, at every size.
+several components hold texts that share a common passage, or distant variants
+of one text. Similar ones among them also share shingles that few others have.
+So each of their classes is compared with the first and the last holder of every
+shingle in its sample, the smallest hashes of its set. Both steps make a fixed
+number of pairs per class, at every size, and neither gathers a group in a task.
+A link can be missed where many variants of a text lie just below the threshold
+and two of them are similar only by lacking the same parts.
 
 A null or blank text has no shingles and is linked with nothing. A text with
 fewer words than a shingle is one shingle of all its words. Rows that repeat a
@@ -24,7 +28,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telemetra.llm.components import connected_components
@@ -33,8 +37,8 @@ from telemetra.llm.tables import read, stored
 HASHES = 100
 BAND_ROWS = 5
 BANDS = 2 * HASHES // BAND_ROWS
-#: Neighbours that a class is compared with in each of its unsettled buckets.
-NEIGHBOURS = 3
+#: Shingles, those with the smallest hashes, by which classes of unsettled buckets find each other.
+SAMPLE = 128
 #: Longest run of shingles hashed at once.
 CHUNK = 1 << 18
 #: Word hashes kept per task before the table starts anew.
@@ -127,6 +131,17 @@ def sketches(docs: DataFrame, size: int) -> DataFrame:
         _sketch(size), "doc_id long, n_shingles long, digest binary, bands array<long>")
 
 
+def _samples(size: int):
+    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = _WordHashes()
+        for batch in batches:
+            smallest = [shingle_hashes(text.as_py(), size, words)[:SAMPLE].view(np.int64) for text in batch.column(3)]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(smallest, pa.list_(pa.int64()))],
+                                             ["class", "n", "component", "shingles"])
+
+    return sample
+
+
 def _similar(size: int, percent: int):
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, last, own = _WordHashes(), None, None
@@ -159,7 +174,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     sketch = stored(sketches(docs, size), "sketches")
     classes = sketch.where("digest IS NOT NULL").groupBy("digest").agg(
         F.min("doc_id").alias("class"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands"))
-    banded = classes.select("class", "n", F.posexplode("bands").alias("band", "bucket"))
+    banded = classes.select("class", "n", F.explode("bands").alias("bucket"))
     shared = banded.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
     members = stored(banded.join(shared, "bucket"), "buckets")
 
@@ -179,22 +194,22 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     grouped = connected_components(links)
 
     labelled = members.join(grouped, F.col("class") == F.col("id"), "left").select(
-        "bucket", "band", "class", "n", F.coalesce("component", "class").alias("component"))
+        "bucket", "class", "n", F.coalesce("component", "class").alias("component"))
     split = labelled.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where(
         "low < high").select("bucket")
-    open_members = labelled.join(split, "bucket")
-    following = [F.get("bands", (F.col("band") + i) % BANDS).alias(f"next_{i}") for i in (1, 2, 3)]
-    order = Window.partitionBy("bucket").orderBy("next_1", "next_2", "next_3", "class")
-    own = F.struct("class", "n", "component")
-    near = (open_members.join(classes.select("class", "bands"), "class")
-            .select("bucket", "class", own.alias("own"), *following)
-            .select("own", *[F.lag("own", i).over(order).alias(f"near_{i}") for i in range(1, NEIGHBOURS + 1)]))
-    rest = (near.select("own", F.explode(F.filter(
-        F.array(*[f"near_{i}" for i in range(1, NEIGHBOURS + 1)]),
-        lambda x: (x["component"] != F.col("own.component"))
-        & (100 * F.least(x["n"], F.col("own.n")) >= percent * F.greatest(x["n"], F.col("own.n"))))).alias("other"))
-        .select(F.least("own.class", "other.class").alias("a"), F.greatest("own.class", "other.class").alias("b"))
-        .distinct())
+    open_classes = labelled.join(split, "bucket", "left_semi").select("class", "n", "component").distinct()
+    holders = stored(open_classes.join(texts, F.col("class") == F.col("doc_id"))
+                     .select("class", "n", "component", "text")
+                     .mapInArrow(_samples(size), "class long, n long, component long, shingles array<long>")
+                     .select(F.struct("component", "class", "n").alias("own"), F.explode("shingles").alias("shingle")),
+                     "shingles")
+    ends = holders.groupBy("shingle").agg(F.min("own").alias("low"), F.max("own").alias("high")).where(
+        "low.component < high.component")
+    rest = (holders.join(ends, "shingle").select("own", F.explode(F.array("low", "high")).alias("other"))
+            .where("own.component <> other.component")
+            .where(f"100 * least(own.n, other.n) >= {percent} * greatest(own.n, other.n)")
+            .select(F.least("own.class", "other.class").alias("a"), F.greatest("own.class", "other.class").alias("b"))
+            .distinct())
     more = stored(_confirmed(rest, texts, size, percent), "links")
     component = connected_components(links.union(more))
 

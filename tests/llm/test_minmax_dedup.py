@@ -56,6 +56,19 @@ def test_copies_of_one_hub(spark):
     check(spark, docs)
 
 
+def test_pairs_among_texts_with_a_common_passage(spark):
+    """Texts that share most of their words, among them pairs that share nearly all."""
+    passage = " ".join(f"p{i}" for i in range(120))
+    docs = []
+    for i in range(150):
+        own = [f"o{i}x{j}" for j in range(60)]
+        docs.append((2 * i, f"{passage} {' '.join(own)}"))
+        if i % 3 == 0:
+            own[20] = own[40] = "other"
+            docs.append((2 * i + 1, f"{passage} {' '.join(own)}"))
+    check(spark, docs)
+
+
 def test_given_documents(spark, odd_dir):
     docs = [(r.doc_id, r.text) for r in spark.read.parquet(f"{odd_dir}/documents.parquet").collect()]
     check(spark, docs)
