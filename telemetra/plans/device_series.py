@@ -115,6 +115,27 @@ def battery_replacement_check(spark: SparkSession, data_dir: str,
     )
 
 
+def battery_curve_since_replacement(spark: SparkSession, data_dir: str,
+                                    span: tuple[str, str] = DEFAULT_SPAN) -> DataFrame:
+    """Mean battery level by full days since the device's last battery
+    replacement, which shows how fast fresh batteries drain. Readings before a
+    device's first replacement are left out."""
+    swaps = read_table(spark, data_dir, "maintenance_events").where(F.col("kind") == "battery_replaced") \
+        .select("device_id", F.col("event_at").alias("at")).distinct()
+    rd = readings(spark, data_dir).where(
+        F.col("device_id").isNotNull() & in_span("timestamp", span) & F.col("battery_level").isNotNull()) \
+        .select("device_id", "timestamp", "battery_level") \
+        .join(swaps.select("device_id").distinct(), "device_id", "left_semi")
+    last = asof(rd, swaps, "device_id", F.col("timestamp"), F.col("at"),
+                micros_bucket(F.col("timestamp"), BUCKET_MICROS), micros_bucket(F.col("at"), BUCKET_MICROS),
+                ["at"], direction="backward", inclusive=True, prefix="last_").where(F.col("last_at").isNotNull())
+    days = F.expr("(unix_micros(timestamp) - unix_micros(last_at)) div 86400000000").cast("int")
+    return last.groupBy(days.alias("days_since")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("readings"),
+        F.countDistinct("device_id").cast("bigint").alias("devices"),
+        F.avg("battery_level").alias("battery_level_avg"))
+
+
 # ----- reference SQL (DuckDB, session time zone UTC) for tests ----------------
 _IN_SPAN = "(timestamp >= TIMESTAMPTZ '2026-05-01 00:00:00+00' AND timestamp < TIMESTAMPTZ '2026-05-29 00:00:00+00')"
 
@@ -165,3 +186,12 @@ x AS (SELECT e.*,
         (SELECT min_by(level, timestamp) FROM lv WHERE lv.device_id = e.device_id AND lv.timestamp >= e.event_at) AS level_after
       FROM e)
 SELECT event_id, device_id, event_at, level_before, level_after, level_after > level_before AS raised FROM x"""
+
+BATTERY_CURVE_SINCE_REPLACEMENT_SQL = f"""
+WITH r AS (SELECT device_id, battery_level, epoch_us(timestamp) AS t,
+             (SELECT max(epoch_us(e.event_at)) FROM maintenance_events e
+              WHERE e.kind = 'battery_replaced' AND e.device_id = d.device_id AND e.event_at <= d.timestamp) AS swapped
+           FROM device_readings d WHERE device_id IS NOT NULL AND battery_level IS NOT NULL AND {_IN_SPAN})
+SELECT CAST((t - swapped) // 86400000000 AS INTEGER) AS days_since, count(*) AS readings,
+       count(DISTINCT device_id) AS devices, avg(battery_level) AS battery_level_avg
+FROM r WHERE swapped IS NOT NULL GROUP BY 1"""

@@ -33,6 +33,7 @@ CASES = [
     (device_series.device_gap_detection, device_series.DEVICE_GAP_DETECTION_SQL),
     (device_series.device_sessions, device_series.DEVICE_SESSIONS_SQL),
     (device_series.battery_replacement_check, device_series.BATTERY_REPLACEMENT_CHECK_SQL),
+    (device_series.battery_curve_since_replacement, device_series.BATTERY_CURVE_SINCE_REPLACEMENT_SQL),
     (table_jobs.type_update_statements, table_jobs.TYPE_UPDATES_SQL),
     (table_jobs.type_recode_rewrite, table_jobs.TYPE_RECODE_SQL),
     (table_jobs.read_table_version, table_jobs.VERSION_TWO_AFTER_UPDATES_SQL),
