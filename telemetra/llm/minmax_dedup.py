@@ -11,12 +11,11 @@ hubs: of the classes of about one size, the one that shares the most buckets
 overall. Buckets that this leaves in several components hold texts that share a
 common passage, or distant variants of one text. Similar ones among them also
 share shingles that few others have. So each of their classes is compared with
-some holders of every shingle in its sample, the smallest hashes of its set:
-those with the first and the last component, and those that come first in a few
-fixed orders of all classes. Both steps make a bounded number of pairs per class,
-at every size, and neither gathers a group in a task. A link can be missed where
-many variants of a text lie just below the threshold and two of them are similar
-only by lacking the same parts.
+the first and the last holder of every shingle in its sample, the smallest hashes
+of its set. Both steps make a bounded number of pairs per class, at every size,
+and neither gathers a group in a task. A link can be missed where many variants
+of a text lie just below the threshold and two of them are similar only by
+lacking the same parts.
 
 A null or blank text has no shingles and is linked with nothing. A text with
 fewer words than a shingle is one shingle of all its words. Rows that repeat a
@@ -42,8 +41,6 @@ BAND_ROWS = 5
 BANDS = 2 * HASHES // BAND_ROWS
 #: Shingles, those with the smallest hashes, by which classes of unsettled buckets find each other.
 SAMPLE = 512
-#: Each order of the classes, by their bits exclusive-or a number, names one more holder of a shingle.
-ORDERS = (0x2A9D5C36B17E4F, 0x55E2A3C94E81B0, 0x138F6A5B38D4E7, 0x6C7095A4C72B18)
 #: Longest run of shingles hashed at once.
 CHUNK = 1 << 18
 #: Word hashes kept per task before the table starts anew.
@@ -212,11 +209,9 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
                      .mapInArrow(_samples(size), "class long, n long, component long, shingles array<long>")
                      .select(F.struct("component", "class", "n").alias("own"), F.explode("shingles").alias("shingle")),
                      "shingles")
-    some = [F.min(F.struct(F.col("own.class").bitwiseXOR(F.lit(order)), "own"))["own"] for order in ORDERS]
-    ends = holders.groupBy("shingle").agg(F.min("own").alias("low"), F.max("own").alias("high"),
-                                          F.array_distinct(F.array(F.min("own"), F.max("own"), *some)).alias("others")).where(
-        "low.component < high.component").select("shingle", "others")
-    rest = (holders.join(ends, "shingle").select("own", F.explode("others").alias("other"))
+    ends = holders.groupBy("shingle").agg(F.min("own").alias("low"), F.max("own").alias("high")).where(
+        "low.component < high.component")
+    rest = (holders.join(ends, "shingle").select("own", F.explode(F.array("low", "high")).alias("other"))
             .where("own.component <> other.component")
             .where(f"100 * least(own.n, other.n) >= {percent} * greatest(own.n, other.n)")
             .select(F.least("own.class", "other.class").alias("a"), F.greatest("own.class", "other.class").alias("b"))
