@@ -10,7 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
+from telemetra.functions.columns import in_span, utc_day
 from telemetra.functions.json_checks import field_kinds, refusal_reason
 from telemetra.functions.json_kinds import single_object
 from telemetra.plans import layers
@@ -165,6 +168,58 @@ def landing_file_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def delay_quantiles(delays: DataFrame, key: str, shares: dict[str, float]) -> DataFrame:
+    """Exact, linearly interpolated quantiles of the column ``delay`` (microseconds) per key, in seconds.
+
+    Delays are first counted per whole second. Only the seconds that hold a
+    wanted position are then looked at again, so no task sorts a whole key."""
+    known = delays.where("delay IS NOT NULL").withColumn("second", F.floor(F.col("delay") / 1_000_000))
+    so_far = Window.partitionBy(key).orderBy("second").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = Window.partitionBy(key)
+    per_second = known.groupBy(key, "second").agg(F.count("*").alias("n")).select(
+        key, "second", "n", (F.sum("n").over(so_far) - F.col("n")).alias("before"), F.sum("n").over(whole).alias("total"))
+    places = {name: F.lit(share) * (F.col("total") - 1) for name, share in shares.items()}
+    holds = F.lit(False)
+    for place in places.values():
+        for at in (F.floor(place), F.ceil(place)):
+            holds |= (F.col("before") <= at) & (at < F.col("before") + F.col("n"))
+    wanted = per_second.where(holds).drop("n")
+    inside = Window.partitionBy(key, "second").orderBy("delay").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    values = known.join(wanted, [key, "second"]).groupBy(key, "second", "before", "total", "delay").agg(
+        F.count("*").alias("n")).withColumn("upto", F.col("before") + F.sum("n").over(inside))
+    picks = []
+    for name, place in places.items():
+        low = F.min(F.when(F.col("upto") > F.floor(place), F.col("delay")))
+        high = F.min(F.when(F.col("upto") > F.ceil(place), F.col("delay")))
+        part = F.first(place - F.floor(place))
+        picks.append(((low + (high - low) * part) / 1_000_000).alias(name))
+    return values.groupBy(key).agg(*picks)
+
+
+def landing_day_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landing day folder, how long after being taken its readings became available.
+
+    A reading is available once its file is complete. Readings without a time
+    in the expected span, or from a file of unknown arrival, have no delay."""
+    ws = Workspace(spark, "landing_lag")
+    files = read_table(spark, data_dir, "landing_files")
+    taken = parse_json_column(landing_lines(spark, data_dir), schema=T.StructType([BRONZE_SCHEMA["timestamp"]]),
+                              keep=["landing_path"])
+    delay = F.when(in_span("timestamp"), F.unix_micros("landed_at") - F.unix_micros("timestamp"))
+    taken.join(files, "landing_path", "left").select(
+        day_of(F.col("landing_path")).alias("landing_day"), delay.alias("delay")).write.parquet(ws.path("delays"))
+    delays = spark.read.parquet(ws.path("delays"))
+    counts = delays.groupBy("landing_day").agg(
+        F.count("delay").alias("readings"), (F.count("*") - F.count("delay")).alias("no_delay"),
+        (F.max("delay") / 1_000_000).alias("max_seconds"))
+    arrival = files.groupBy(day_of(F.col("landing_path")).alias("landing_day")).agg(
+        utc_day(F.min("landed_at")).alias("arrival_day"))
+    quantiles = delay_quantiles(delays, "landing_day",
+                                {"median_seconds": 0.5, "p95_seconds": 0.95, "p99_seconds": 0.99})
+    return counts.join(arrival, "landing_day", "left").join(quantiles, "landing_day", "left").select(
+        "landing_day", "arrival_day", "readings", "no_delay", "median_seconds", "p95_seconds", "p99_seconds", "max_seconds")
+
+
 def landing_extra_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top-level fields outside the bronze schema, per landing file: how many
     lines carry each, and the longest value as serialized JSON text."""

@@ -250,6 +250,34 @@ def version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.bag_diff(table.read(0), table.read(), BRONZE_COLUMNS)
 
 
+def variant_result_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the statement form and the rewrite form of each change leave the same table.
+
+    Tables are compared as bags of rows. Times that a job stamped while it ran
+    differ between any two runs and count as NULL."""
+    from functools import reduce
+
+    pairs = [("APS01", bulk_insert_statements, "APF01", bulk_insert_rewrite),
+             ("TYS01", type_update_statements, "TYF01", type_recode_rewrite),
+             ("RMS01", delete_statements, "RMF01", delete_filter_rewrite)]
+    results = []
+    for statement_job, by_statement, rewrite_job, by_rewrite in pairs:
+        started = spark.sql("SELECT current_timestamp()").first()[0]
+        tables = by_statement(spark, data_dir), by_rewrite(spark, data_dir)
+        ended = spark.sql("SELECT current_timestamp()").first()[0]
+        given = F.when(~F.col("timestamp").between(F.lit(started), F.lit(ended)), F.col("timestamp"))
+        tagged = [t.select(*BRONZE_COLUMNS).withColumn("timestamp", given).withColumn("rewritten", F.lit(i))
+                  for i, t in enumerate(tables)]
+        copies = tagged[0].unionByName(tagged[1]).groupBy(*BRONZE_COLUMNS).agg(
+            F.count(F.when(F.col("rewritten") == 0, 1)).alias("s"), F.count(F.when(F.col("rewritten") == 1, 1)).alias("r"))
+        sums = {"statement_rows": F.col("s"), "rewrite_rows": F.col("r"),
+                "only_statement": F.greatest(F.col("s") - F.col("r"), F.lit(0)),
+                "only_rewrite": F.greatest(F.col("r") - F.col("s"), F.lit(0))}
+        results.append(copies.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(name) for name, c in sums.items()])
+                       .select(F.lit(statement_job).alias("statement_job"), F.lit(rewrite_job).alias("rewrite_job"), *sums))
+    return reduce(DataFrame.unionAll, results)
+
+
 # ----- audits of the change inputs --------------------------------------------------
 def gold_delta_after_delete(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per stored cca3: rows and mean temperature before and after the deletes."""
