@@ -8,14 +8,12 @@ a whole band are candidates; a link is confirmed on the full shingle sets.
 Large groups do not need all their pairs. Documents with equal sets are one
 class. In each bucket of a band every class is first compared with the bucket's
 hubs: of the classes of about one size, the one that shares the most buckets
-overall. Buckets that this leaves in several components hold texts that share a
-common passage, or distant variants of one text. Similar ones among them also
-share shingles that few others have. So each of their classes is compared with
-the first and the last holder of every shingle in its sample, the smallest hashes
-of its set. Both steps make a bounded number of pairs per class, at every size,
-and neither gathers a group in a task. A link can be missed where many variants
-of a text lie just below the threshold and two of them are similar only by
-lacking the same parts.
+overall. Most buckets then lie in one component. In those that do not, such as
+buckets of texts with a common passage or of distant variants of one text, all
+classes are compared with each other on their full sets. Large buckets are split
+into blocks and every two blocks meet in one cell, so memory is bounded while all
+pairs are covered. A cell counts common shingles by matrix products and returns
+fewer links than it has classes, so pairs never become rows.
 
 A null or blank text has no shingles and is linked with nothing. A text with
 fewer words than a shingle is one shingle of all its words. Rows that repeat a
@@ -39,8 +37,11 @@ from telemetra.llm.tables import read, stored
 HASHES = 100
 BAND_ROWS = 5
 BANDS = 2 * HASHES // BAND_ROWS
-#: Shingles, those with the smallest hashes, by which classes of unsettled buckets find each other.
-SAMPLE = 512
+#: Classes and shingles in one block of a large bucket, about.
+BLOCK = 512
+BLOCK_SHINGLES = 1 << 19
+#: Shingles in one matrix product.
+WIDTH = 2048
 #: Longest run of shingles hashed at once.
 CHUNK = 1 << 18
 #: Word hashes kept per task before the table starts anew.
@@ -133,15 +134,70 @@ def sketches(docs: DataFrame, size: int) -> DataFrame:
         _sketch(size), "doc_id long, n_shingles long, digest binary, bands array<long>")
 
 
-def _samples(size: int):
-    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sets(size: int):
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = _WordHashes()
         for batch in batches:
-            smallest = [shingle_hashes(text.as_py(), size, words)[:SAMPLE].view(np.int64) for text in batch.column(3)]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(smallest, pa.list_(pa.int64()))],
-                                             ["class", "n", "component", "shingles"])
+            found = [shingle_hashes(text.as_py(), size, words).tobytes() for text in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary())], ["class", "shingles"])
+
+    return sets
+
+
+def spanning_links(component: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """Links (i, j) between similar sets of different components, enough to connect all that are linked."""
+    sizes = np.array([len(s) for s in sets])
+    values, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
+    order = np.argsort(values)
+    values, owner = values[order], owner[order]
+    again = values[1:] == values[:-1]
+    shared = np.append(again, False) | np.insert(again, 0, False)
+    first = ~np.insert(again, 0, False)[shared]
+    column, owner = np.cumsum(first) - 1, owner[shared]
+    common = np.zeros((len(sets), len(sets)), np.int64)
+    for start in range(0, int(first.sum()), WIDTH):
+        part = slice(*np.searchsorted(column, [start, start + WIDTH]))
+        grid = np.zeros((len(sets), column[part][-1] - start + 1), np.float32)
+        grid[owner[part], column[part] - start] = 1
+        common += (grid @ grid.T).astype(np.int64)
+    linked = 100 * common >= percent * (sizes[:, None] + sizes - common)
+    linked &= component[:, None] != component
+    links, reached = [], np.zeros(len(sets), bool)
+    for root in np.flatnonzero(linked.any(axis=1)):
+        todo = [] if reached[root] else [root]
+        reached[root] = True
+        while todo:
+            i = todo.pop()
+            new = np.flatnonzero(linked[i] & ~reached)
+            reached[new] = True
+            todo.extend(new)
+            links.extend((int(i), int(j)) for j in new)
+    return links
+
+
+def _linked_cells(percent: int):
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def links(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
+            cell = pa.Table.from_batches(parts)
+            ids = cell.column("class").to_numpy()
+            sets = [np.frombuffer(s, np.uint64) for s in cell.column("shingles").to_pylist()]
+            found = np.array(spanning_links(cell.column("component").to_numpy(), sets, percent), np.int64).reshape(-1, 2)
+            return pa.RecordBatch.from_arrays([pa.array(ids[found].min(axis=1)), pa.array(ids[found].max(axis=1))], ["a", "b"])
+
+        last, parts = None, []
+        for batch in batches:
+            cells = batch.column(0).to_numpy()
+            starts = np.flatnonzero(np.diff(cells, prepend=~cells[:1]))
+            for start, stop in zip(starts, [*starts[1:], len(cells)]):
+                if parts and cells[start] != last:
+                    yield links(parts)
+                    parts = []
+                last = cells[start]
+                parts.append(batch.slice(start, stop - start))
+        if parts:
+            yield links(parts)
 
-    return sample
+    return link
 
 
 def _similar(size: int, percent: int):
@@ -199,24 +255,23 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     links = stored(_confirmed(first, texts, size, percent), "links")
     grouped = connected_components(links)
 
-    labelled = members.join(grouped, F.col("class") == F.col("id"), "left").select(
-        "bucket", "class", "n", F.coalesce("component", "class").alias("component"))
-    split = labelled.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where(
-        "low < high").select("bucket")
-    open_classes = labelled.join(split, "bucket", "left_semi").select("class", "n", "component").distinct()
-    holders = stored(open_classes.join(texts, F.col("class") == F.col("doc_id"))
-                     .select("class", "n", "component", "text")
-                     .mapInArrow(_samples(size), "class long, n long, component long, shingles array<long>")
-                     .select(F.struct("component", "class", "n").alias("own"), F.explode("shingles").alias("shingle")),
-                     "shingles")
-    ends = holders.groupBy("shingle").agg(F.min("own").alias("low"), F.max("own").alias("high")).where(
-        "low.component < high.component")
-    rest = (holders.join(ends, "shingle").select("own", F.explode(F.array("low", "high")).alias("other"))
-            .where("own.component <> other.component")
-            .where(f"100 * least(own.n, other.n) >= {percent} * greatest(own.n, other.n)")
-            .select(F.least("own.class", "other.class").alias("a"), F.greatest("own.class", "other.class").alias("b"))
-            .distinct())
-    more = stored(_confirmed(rest, texts, size, percent), "links")
+    labelled = stored(members.join(grouped, F.col("class") == F.col("id"), "left").select(
+        "bucket", "class", "n", F.coalesce("component", "class").alias("component")), "buckets")
+    # Two classes alone in a bucket have met, one as the other's hub. Buckets of the same classes count once.
+    split = labelled.groupBy("bucket").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("members"),
+        F.sum("n").alias("shingles"), F.bit_xor(F.xxhash64("class")).alias("who")).where("low < high AND members > 2")
+    split = split.groupBy("members", "shingles", "who").agg(F.min("bucket").alias("bucket")).select(
+        "bucket", F.ceil(F.greatest(F.col("members") / BLOCK, F.col("shingles") / BLOCK_SHINGLES)).alias("blocks"))
+    own, other = F.pmod(F.xxhash64("class"), F.col("blocks")), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    cells = (labelled.join(split, "bucket").select("bucket", "class", "component", "blocks", own.alias("own"), other.alias("other"))
+             .where("own <> other OR blocks = 1")
+             .select(F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other")).alias("cell"), "class", "component"))
+    cells = stored(cells, "cells")
+    sets = texts.join(cells.select("class").distinct(), F.col("doc_id") == F.col("class"), "left_semi").select(
+        "doc_id", "text").mapInArrow(_sets(size), "class long, shingles binary")
+    more = stored(cells.join(sets, "class").select("cell", "class", "component", "shingles").repartition("cell")
+                  .sortWithinPartitions("cell").mapInArrow(_linked_cells(percent), "a long, b long"), "links")
     component = connected_components(links.union(more))
 
     ids = sketch.join(classes.select("digest", "class"), "digest", "left").join(

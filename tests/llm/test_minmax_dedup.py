@@ -69,6 +69,18 @@ def test_pairs_among_texts_with_a_common_passage(spark):
     check(spark, docs)
 
 
+def test_large_family_near_the_threshold(spark, monkeypatch):
+    """Variants that each lack other parts of one text; few pairs lack enough of the same parts to be linked."""
+    monkeypatch.setattr(minmax_dedup, "BLOCK", 60)
+    rng = random.Random(2)
+    parts = [" ".join(f"p{i}w{j}" for j in range(10)) for i in range(40)]
+    docs = []
+    for i in range(400):
+        lacks = set(rng.sample(range(40), 6))
+        docs.append((i, " ".join(part for at, part in enumerate(parts) if at not in lacks)))
+    check(spark, docs)
+
+
 def test_given_documents(spark, odd_dir):
     docs = [(r.doc_id, r.text) for r in spark.read.parquet(f"{odd_dir}/documents.parquet").collect()]
     check(spark, docs)
