@@ -17,6 +17,7 @@ length is no hot spot. An empty table gives an empty plan and result.
 from __future__ import annotations
 
 import base64
+import json
 import os
 import re
 import sys
@@ -44,6 +45,8 @@ BUCKET = 20_000
 #: Words whose ids a task keeps before it starts anew.
 WORDS_KEPT = 1 << 19
 RANKS = "byte_bpe_50k.tiktoken"
+#: Names the texts that are one token wherever they stand.
+TOKENIZER = "byte_bpe_50k.json"
 #: How the vocabulary's texts are split into words before merging.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: A space that other white space, or the start of the text, precedes.
@@ -55,17 +58,21 @@ class WordIds(dict):
     """Token ids of a space and a word, as little-endian 32-bit numbers.
 
     Merges never cross a space that follows a character other than white space,
-    so texts are encoded word by word and frequent words only once.
+    so texts are encoded word by word and frequent words only once. Texts that
+    hold an added token, such as an end mark, are encoded as a whole.
     """
 
     def __init__(self, folder: str):
         super().__init__()
         with open(os.path.join(folder, RANKS), "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.encoding = tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        with open(os.path.join(folder, TOKENIZER), encoding="utf-8") as described:
+            added = {token["content"]: token["id"] for token in json.load(described)["added_tokens"]}
+        self.added = re.compile("|".join(map(re.escape, added)) or r"(?!)")
+        self.encoding = tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
 
     def encoded(self, text: str) -> bytes:
-        ids = array("I", self.encoding.encode_ordinary(text))
+        ids = array("I", self.encoding.encode(text, allowed_special="all"))
         if sys.byteorder == "big":
             ids.byteswap()
         return ids.tobytes()
@@ -77,7 +84,7 @@ class WordIds(dict):
         return ids
 
     def ids(self, text: str) -> bytes:
-        if WIDE_GAP.search(text):
+        if WIDE_GAP.search(text) or self.added.search(text):
             return self.encoded(text)
         first, *words = text.split(" ")
         return self.encoded(first) + b"".join(map(self.__getitem__, words))
@@ -238,8 +245,8 @@ def places(layouts: list[tuple[int, tuple[int, ...]]]) -> dict[str, np.ndarray]:
 def packed(docs: DataFrame, tokenizer_dir: str | None = None, capacity: int = CAPACITY) -> DataFrame:
     """Every piece with its sequence_id and offset.
 
-    tokenizer_dir holds the vocabulary's rank file on every executor; it defaults
-    to the environment variable TOKENIZER_DIR.
+    tokenizer_dir holds the vocabulary's rank file and its description on every
+    executor; it defaults to the environment variable TOKENIZER_DIR.
     """
     pieces = stored(tokenized(docs, tokenizer_dir or os.environ["TOKENIZER_DIR"], capacity), "pieces")
     counts = {r.length: r["count"] for r in pieces.groupBy("length").count().collect()}  # at most capacity rows

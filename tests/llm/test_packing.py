@@ -31,7 +31,6 @@ def test_plan_is_complete_and_tight():
 
 def check(docs, rows):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     by_doc, by_sequence = defaultdict(list), defaultdict(list)
     for r in rows:
         by_doc[r.doc_id].append(r)
@@ -64,7 +63,8 @@ def test_odd_texts(spark, monkeypatch):
     monkeypatch.setattr(packing, "BUCKET", 3)
     docs = [(1, None), (2, ""), (3, "  \n\n x  y\t"), (4, "it's <|endoftext|> 12345 ...  é😀"), (5, "word " * 1023),
             (6, "word " * 1022), (7, "long text " * 20000), (8, " "), (9, "\r\n \r\n"),
-            (10, "a \n \n b  c   d e "), (11, " lead"), (12, "x\n y\u3000 z\x1c w 's 'll it 's")]
+            (10, "a \n \n b  c   d e "), (11, " lead"), (12, "x\n y\u3000 z\x1c w 's 'll it 's"),
+            (13, "a <|endoftext|> b"), (14, "<|endoftext|>"), (15, "one<|endoftext|><|endoftext|>  two <|endoftext|")]
     df = spark.createDataFrame([(*d, "x") for d in docs], "doc_id long, text string, length string")
     check(docs, packing.packed(df).collect())
     assert packing.packed(df.limit(0)).count() == 0
