@@ -2,12 +2,14 @@
 
 A page becomes a tree of its block elements. Each block's density is its
 characters per tag, adjusted for how much of it is link text; the subtree whose
-children's densities sum highest holds the article. The lowest density on its
-way up to the body is the threshold: blocks beside the subtree that reach it
-belong to the article too, such as further sections. A subtree inside an
-``article`` or ``main`` element stands for that whole element. Menus, headers,
-footers, asides, forms, scripts and blocks named as adverts, notices or reader
-comments are left out before densities are computed.
+children's densities sum highest holds the article. What lies beside it on its
+way up to the body, such as the title and further sections, belongs to the
+article too, unless it is mostly links. A subtree inside an ``article`` or
+``main`` element stands for that whole element. Menus, headers, footers, asides,
+forms, scripts and blocks named as adverts, notices or reader comments are left
+out before densities are computed. Only whole class names and ids count as such
+a name, and never on headings, on articles, or on a block that holds most of the
+page's text. Formulas stay in their sentences.
 
 Each page is parsed on its own, so memory is bounded by the longest page. A null
 or empty page, or one without text, gives the empty string. Broken markup is
@@ -28,16 +30,25 @@ from pyspark.sql import DataFrame, SparkSession
 from telemetra.llm.tables import read
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby "
-                   "s samp small span strike strong sub sup time tt u var wbr nobr td th".split())
+MATH = frozenset("math maction menclose merror mfenced mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts "
+                 "mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover none semantics "
+                 "annotation annotation-xml".split())
+INLINE = MATH | frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt "
+                          "ruby s samp small span strike strong sub sup time tt u var wbr nobr td th".split())
 DROPPED = frozenset("nav footer aside form script style noscript template head title iframe object svg canvas button "
-                    "select option textarea audio video dialog menu math".split())
-#: Words in a class or id that name page furniture.
+                    "select option textarea audio video dialog menu annotation annotation-xml".split())
+#: Classes, ids and roles that name page furniture.
 FURNITURE = frozenset("ad ads adv advert adverts advertisement advertising adsense sponsor sponsored promo promotion banner "
                       "sidebar menu nav navbar navigation breadcrumb breadcrumbs footer masthead toolbar pagination pager "
                       "comment comments disqus respond replies cookie cookies consent gdpr notice notices alert popup modal "
-                      "overlay newsletter subscribe signup login related recommended share sharing social widget".split())
-HEADINGS = frozenset(("h1", "h2", "h3"))
+                      "overlay newsletter subscribe signup login related recommended share sharing social widget "
+                      "ad-banner ad-container ad-slot ad-unit cookie-banner cookie-consent cookie-notice main-menu main-nav "
+                      "nav-menu top-menu site-footer site-nav page-footer related-posts related-articles share-buttons "
+                      "social-links social-share newsletter-signup comment-list comments-area comment-body".split())
+COMMENTS = frozenset("comment comments disqus respond replies comment-list comments-area comment-body".split())
+#: Stands among an element's names if the page hides it.
+HIDDEN = "display: none"
+HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
 #: An opening tag of the first kind ends an open element of the second, up to a boundary.
 ENDS = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
         "tr": ({"tr", "td", "th"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"})}
@@ -80,12 +91,12 @@ class _Page(HTMLParser):
                     self._close_to(depth)
                     break
         given = {k: v or "" for k, v in attrs if k in ("class", "id", "role", "hidden", "aria-hidden", "style")}
-        words = frozenset(re.findall(r"[a-z]+", " ".join(given.get(k, "") for k in ("class", "id", "role")).lower()))
+        names = frozenset(" ".join(given.get(k, "") for k in ("class", "id", "role")).lower().replace("_", "-").split())
         if "hidden" in given or given.get("aria-hidden") == "true" or re.search(r"display\s*:\s*none", given.get("style", "")):
-            words |= {"modal"}
+            names |= {HIDDEN}
         self.tags.append(tag)
         self.parents.append(self.open[-1])
-        self.names.append(words)
+        self.names.append(names)
         if tag not in VOID:
             self.open.append(len(self.tags) - 1)
 
@@ -106,19 +117,30 @@ class _Page(HTMLParser):
 
 def _left_out(page: _Page) -> list[bool]:
     """Which elements are page furniture or lie inside it."""
-    tags, parents = page.tags, page.parents
-    holds_article, holds_heading = [False] * len(tags), [False] * len(tags)
-    for i in range(len(tags) - 1, 0, -1):
-        comment = page.names[i] & {"comment", "comments"}
-        holds_article[parents[i]] |= holds_article[i] or tags[i] in ("article", "main") and not comment
+    tags, parents, names = page.tags, page.parents, page.names
+    n = len(tags)
+    silent, prose = [False] * n, [0] * n  # prose: characters outside links and elements that are always left out
+    for i in range(1, n):
+        silent[i] = silent[parents[i]] or tags[i] in DROPPED or tags[i] == "a"
+    for i, _, text in page.pieces:
+        prose[i] += 0 if silent[i] else len(text) - text.count(" ")
+    article = [tags[i] in ("article", "main") and not names[i] & COMMENTS for i in range(n)]
+    holds_article, holds_heading = [False] * n, [False] * n
+    for i in range(n - 1, 0, -1):
+        prose[parents[i]] += prose[i]
+        holds_article[parents[i]] |= holds_article[i] or article[i]
         holds_heading[parents[i]] |= holds_heading[i] or tags[i] in HEADINGS
-    out, inside = [False] * len(tags), [False] * len(tags)
-    for i in range(1, len(tags)):
+    out, inside = [False] * n, [False] * n
+    for i in range(1, n):
         up, tag = parents[i], tags[i]
         inside[i] = inside[up] or tag in ("article", "main")
-        named = bool(page.names[i] & FURNITURE) and not holds_article[i] and tag not in ("html", "body", "main")
+        most = 2 * prose[i] > prose[0] and not names[i] & COMMENTS and (inside[up] or not holds_article[0])
+        comment = tag == "article" and names[i] & COMMENTS and (inside[up] or holds_article[0])
+        named = names[i] & FURNITURE and not most and tag not in HEADINGS and tag not in ("article", "main") or comment
+        hidden = HIDDEN in names[i]
         header = tag == "header" and not (inside[up] and holds_heading[i])
-        out[i] = out[up] or tag in DROPPED or named or header
+        out[i] = (out[up] or tag in DROPPED or header
+                  or bool(named or hidden) and not holds_article[i] and tag not in ("html", "body", "main"))
     return out
 
 
@@ -152,7 +174,7 @@ def main_text(html: str | None) -> str:
             up = parents[i]
             chars[up] += chars[i]
             links[up] += links[i]
-            count[up] += count[i] + 1
+            count[up] += count[i] + (tags[i] not in MATH)
             link_count[up] += link_count[i] + (tags[i] == "a")
     if not chars[0]:
         return ""
@@ -167,24 +189,28 @@ def main_text(html: str | None) -> str:
     while path[-1]:
         path.append(parents[path[-1]])
     articles = [i for i in path if tags[i] in ("article", "main")]
-    kept = [False] * n
+    kept, loose = [False] * n, [False] * n  # loose: on the way to the body, not in a block of its own
     if articles:
         kept[articles[-1]] = True
     else:
-        least = min(density[i] for i in path if tags[i] != "html" or i == best)
-        kept[best] = True
-        for i in range(1, n):
-            if i not in path and parents[i] in path and tags[i] not in INLINE:
-                kept[i] = density[i] >= least
-        for i in path[1:]:  # text that lies directly in the body
-            kept[i] = False
-    blocks: dict[int, list[str]] = {}
+        beside = set(path if tags[best] in ("html", "body") else path[1:])
+        for i in range(n):
+            kept[i] = i == best and i not in beside
+            loose[i] = i in beside or loose[parents[i]] and tags[i] in INLINE
+            if loose[parents[i]] and not loose[i] and i != best:
+                # A single link may be a linked title.
+                kept[i] = tags[i] in HEADINGS or link_count[i] < 2 or 2 * links[i] <= chars[i]
+    blocks: dict[int, list[tuple[int, str]]] = {}
     for i in range(1, n):
         kept[i] = not out[i] and (kept[i] or kept[parents[i]])
     for i, block, text in page.pieces:
-        if kept[i] and not out[i]:
-            blocks.setdefault(block, []).append(text)
-    lines = (" ".join("".join(parts).split()) for parts in blocks.values())
+        if (kept[i] or loose[i]) and not out[i]:
+            blocks.setdefault(block, []).append((i, text))
+    for block, parts in list(blocks.items()):
+        sizes = [(len(text.strip()), linked[i]) for i, text in parts if loose[i]]
+        if len({i for i, _ in parts if linked[i]}) > 1 and 2 * sum(k for k, link in sizes if link) > sum(k for k, _ in sizes):
+            del blocks[block]
+    lines = (" ".join("".join(text for _, text in parts).split()) for parts in blocks.values())
     return "\n".join(line for line in lines if line)
 
 

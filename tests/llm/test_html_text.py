@@ -23,6 +23,20 @@ PAGES = [
     (f"<article><header><h1>T &eacute;&#33;</h1></header><p>x\n\t y&nbsp;z</p><!-- no --><p>{P1}</p>"
      f"<article class=comment><p>{P2}</p></article></article>", f"T é!\nx y z\n{P1}"),
     (f"<article><p>{P1}</p></b></div><p>{P2}<p>cut &am", f"{P1}\n{P2}\ncut &am"),
+    # Furniture words inside other names, and on articles, headings and the block with the text.
+    (f"<article class='post tag-social'><p>{P1}</p><h2 id=related-work>Related work</h2><p>{P2}</p>"
+     f"<section id=social-impact><h2 class=share>Impact</h2><p>{P2}</p></section></article>",
+     f"{P1}\nRelated work\n{P2}\nImpact\n{P2}"),
+    (f"<article class=social><p>{P1}</p><div class=related><p>{P2}</p></div><p>{P1}</p></article>", f"{P1}\n{P1}"),
+    (f"<div class='content no-sidebar'><p>{P1}</p><p>{P2}</p></div>", f"{P1}\n{P2}"),
+    (f"<div class=widget><p>{P1}</p><p>{P2}</p></div><div class=widget>Buy</div>", f"{P1}\n{P2}"),
+    (f"<article><p>{P1} Here <math><mi>a</mi><mo>=</mo><mn>2</mn><annotation>a=2</annotation></math> holds.</p></article>",
+     f"{P1} Here a=2 holds."),
+    # Titles and short sections beside the densest block.
+    (f"<body><h1>Title</h1><div><p>{P1}</p><p>{P2}</p></div></body>", f"Title\n{P1}\n{P2}"),
+    (f"<body><ul><li><a href=/a>Home</a><li><a href=/b>About us</a></ul><h1><a href=/>Title</a></h1>By <b>someone</b>"
+     f"<div><p>{P1}</p><p>{P2}</p></div><div><h2>Short</h2><p>One.</p><p>Two.</p></div><a href=/a>Next</a> <a href=/b>Last</a>",
+     f"Title\nBy someone\n{P1}\n{P2}\nShort\nOne.\nTwo."),
 ]
 
 
