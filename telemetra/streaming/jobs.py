@@ -32,12 +32,15 @@ from telemetra.sources.versioned import VersionedTable
 
 
 # ----- sources ------------------------------------------------------------------
-def landing_stream(spark: SparkSession, landing_root: str, files_per_batch: int = 8) -> DataFrame:
+def landing_stream(spark: SparkSession, landing_root: str, files_per_batch: int = 8,
+                   keep: tuple[str, ...] = ()) -> DataFrame:
     """Landing JSON-lines files as a stream of bronze rows, parsed like the
-    batch reader."""
+    batch reader. keep=("arrived_at",) adds when the row's file was last
+    written."""
     lines = (spark.readStream.format("text").option("maxFilesPerTrigger", files_per_batch)
              .option("recursiveFileLookup", "true").load(landing_root))
-    return parse_json_column(lines, "value")
+    return parse_json_column(lines.select("value", F.col("_metadata.file_modification_time").alias("arrived_at")),
+                             "value", keep=list(keep))
 
 
 def parquet_stream(spark: SparkSession, root: str, schema, files_per_batch: int = 1) -> DataFrame:
@@ -131,13 +134,14 @@ def hourly_country_windows(spark: SparkSession, landing_root: str, out_root: str
 
 
 def late_drop_windows(spark: SparkSession, landing_root: str, out_path: str, checkpoint: str,
-                      lateness: str = "6 hours", span: tuple[str, str] = DEFAULT_SPAN,
-                      files_per_batch: int = 8) -> DataFrame:
+                      lateness: str = "6 hours", ahead: str = "1 hour", files_per_batch: int = 8) -> DataFrame:
     """Hourly per-country windows that close once the watermark (the latest
     reading time seen minus `lateness`) passes their end; rows for a closed
-    window are dropped. Readings outside the observation span are left out
-    first, so a clock stuck in the future cannot close every window."""
-    s = landing_stream(spark, landing_root, files_per_batch).where(in_span("timestamp", span))
+    window are dropped. Readings stamped more than `ahead` after their file
+    arrived are left out first, so a clock in the future cannot close every
+    window."""
+    s = landing_stream(spark, landing_root, files_per_batch, keep=("arrived_at",)).where(
+        F.col("timestamp") <= F.col("arrived_at") + F.expr(f"INTERVAL {ahead}"))
     agg = s.withWatermark("timestamp", lateness).groupBy(F.window("timestamp", "1 hour").alias("w"), "cca3").agg(
         F.count(F.lit(1)).alias("readings"), F.avg("temp").alias("temp_avg"))
     flat = agg.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
