@@ -1 +1,5 @@
 """Operators that turn raw web documents into language-model training data."""
+
+from telemetra.functions.shipping import ship_by_value
+
+ship_by_value(__name__)  # and the modules below
