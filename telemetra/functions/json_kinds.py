@@ -12,16 +12,23 @@ def single_object(payload: Column) -> Column:
     """The line's JSON object when the line is exactly one JSON object
     (surrounding white space allowed), else NULL.
 
-    The line is parsed wrapped in brackets: content after the object, or a
-    second object, then makes the text invalid or adds a second element."""
-    wrapped = F.try_parse_json(F.concat(F.lit("["), payload, F.lit("]")))
-    first = F.variant_get(wrapped, "$[0]", "variant")
-    alone = F.variant_get(wrapped, "$[1]", "variant").isNull()
+    The line must parse both as the only element of an array and as the only
+    field of an object. Text after the line's own object could close one of
+    them, but not both, and a second value fits at most one."""
+    listed = F.try_parse_json(F.concat(F.lit("["), payload, F.lit("]")))
+    named = F.try_parse_json(F.concat(F.lit('{"line":'), payload, F.lit("}")))
+    first = F.variant_get(listed, "$[0]", "variant")
     is_obj = F.coalesce(F.schema_of_variant(first).startswith("OBJECT"), F.lit(False))
-    return F.when(is_obj & alone, first)
+    return F.when(is_obj & named.isNotNull(), first)
 
 
 def field_kind(obj: Column, field: str) -> Column:
     """JSON kind of a top-level field: BIGINT, STRING, VOID (JSON null), ...;
     NULL when the field is absent."""
     return F.schema_of_variant(F.variant_get(obj, f"$.{field}", "variant"))
+
+
+def dated(obj: Column, field: str) -> Column:
+    """False for a text field without a full date, to which Spark would add today's."""
+    text = F.variant_get(obj, f"$.{field}", "string")
+    return F.coalesce((field_kind(obj, field) != F.lit("STRING")) | text.rlike(r"^\s*\d{4}-\d{2}-\d{2}"), F.lit(True))

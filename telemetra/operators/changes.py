@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from telemetra.functions.columns import recode, update_value
 from telemetra.sources.versioned import VersionedTable
@@ -25,6 +26,13 @@ def insert_rows(table: VersionedTable, rows: DataFrame) -> int:
     return table.append(rows, operation="insert")
 
 
+def literal_rows(table: VersionedTable, columns: list[str], rows: list[tuple]) -> DataFrame:
+    """Tuples as rows of a table: columns names their values, and the table's other columns are NULL."""
+    schema = table.schema()
+    given = table.spark.createDataFrame(rows, T.StructType([schema[c] for c in columns]))
+    return given.select([F.col(f.name) if f.name in columns else F.lit(None).cast(f.dataType).alias(f.name) for f in schema])
+
+
 def stamp_missing(df: DataFrame, column: str = "timestamp") -> DataFrame:
     """NULL timestamps become the query's start time (one value per query)."""
     return df.withColumn(column, F.coalesce(F.col(column), F.current_timestamp()))

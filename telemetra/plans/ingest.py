@@ -15,7 +15,7 @@ from pyspark.sql.window import Window
 
 from telemetra.functions.columns import in_span, utc_day
 from telemetra.functions.json_checks import field_kinds, refusal_reason
-from telemetra.functions.json_kinds import single_object
+from telemetra.functions.json_kinds import dated, single_object
 from telemetra.plans import layers
 from telemetra.schemas import BRONZE_COLUMNS, BRONZE_SCHEMA, GOLD_KEYS
 from telemetra.session import Workspace, unique_name
@@ -42,18 +42,18 @@ def read_landing_tree(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ----- first loads -------------------------------------------------------
-def bronze_initial_load(spark: SparkSession, data_dir: str, day: str = "day03") -> DataFrame:
+def bronze_initial_load(spark: SparkSession, data_dir: str, day: str = "day03", ws: Workspace | None = None) -> DataFrame:
     """One landing day folder into a fresh bronze table (version 0), registered."""
-    ws = Workspace(spark, "bronze_initial_load")
+    ws = ws or Workspace(spark, "bronze_initial_load")
     with timed_run(spark, ws.run_log, "LDI01", "First load of raw readings into the bronze table"):
         layers.load_bronze(spark, parsed_day(spark, data_dir, day), ws.path("bronze"),
                            ws.name("bronze"), ws.database)
     return catalog.read_name(spark, f"{ws.database}.{ws.name('bronze')}")
 
 
-def medallion_ingest(spark: SparkSession, data_dir: str, day: str = "day03") -> DataFrame:
+def medallion_ingest(spark: SparkSession, data_dir: str, day: str = "day03", ws: Workspace | None = None) -> DataFrame:
     """One landing day folder to bronze, silver and gold; returns gold by name."""
-    ws = Workspace(spark, "medallion")
+    ws = ws or Workspace(spark, "medallion")
     return layers.run_medallion(spark, parsed_day(spark, data_dir, day), ws.root,
                                 ws.database, ws.run_log, prefix=ws.prefix)
 
@@ -115,8 +115,9 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     """Each landing line with its refusal reason (NULL when good) and its
     readings parsed with the bronze schema."""
     parsed = F.from_json(F.col("payload"), BRONZE_SCHEMA, {"mode": "PERMISSIVE"})
-    staged = lines.withColumns({"__r": parsed, "__o": single_object(F.col("payload"))}).withColumn(
-        "__k", field_kinds(F.col("__o")))
+    staged = lines.withColumns({"__r": parsed, "__o": single_object(F.col("payload"))}).withColumns({
+        "__k": field_kinds(F.col("__o")),
+        "__r": F.col("__r").withField("timestamp", F.when(dated(F.col("__o"), "timestamp"), F.col("__r.timestamp")))})
     reason = refusal_reason(F.col("payload"), F.col("__o"), F.col("__k"), F.col("__r"))
     return staged.withColumn("reason", reason).drop("__o", "__k")
 

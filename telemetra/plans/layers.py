@@ -17,21 +17,23 @@ from pyspark.sql import functions as F
 from telemetra.functions.columns import to_int32
 from telemetra.schemas import BRONZE_COLUMNS, GOLD_KEYS, GOLD_MEASURES, SILVER_SPEC
 from telemetra.sources import catalog
+from telemetra.sources.generations import fresh_table, retire_others
 from telemetra.sources.runlog import timed_run
 from telemetra.sources.versioned import VersionedTable
 
 
 # ----- transforms --------------------------------------------------------
-def to_silver(bronze: DataFrame, on_overflow: str = "raise") -> DataFrame:
-    """Project bronze to the eight silver columns with their silver types.
-    No row is filtered or merged, so silver has bronze's row count."""
+def to_silver(bronze: DataFrame, on_overflow: str = "raise", keep: tuple[str, ...] = ()) -> DataFrame:
+    """Project bronze to the eight silver columns with their silver types, and
+    those named in keep as they are. No row is filtered or merged, so silver has
+    bronze's row count."""
     cols = []
     for src, dst, dtype in SILVER_SPEC:
         if dtype.typeName() == "integer":
             cols.append(to_int32(src, on_overflow).alias(dst))
         else:
             cols.append(F.col(src).cast(dtype).alias(dst))
-    return bronze.select(cols)
+    return bronze.select(*cols, *keep)
 
 
 def group_means(df: DataFrame, keys: list[str], measures: list[str], count_as: str | None = None) -> DataFrame:
@@ -56,19 +58,13 @@ def to_gold(silver: DataFrame) -> DataFrame:
 
 
 # ----- stored layers ------------------------------------------------------
-def reset(table: VersionedTable) -> None:
-    """Remove a table this process made earlier, so the next write is version 0."""
-    if table.exists():
-        table.purge()
-
-
 def store_layer(spark: SparkSession, df: DataFrame, root: str, name: str,
                 database: str | None = None) -> VersionedTable:
-    """Write df as version 0 of a fresh table at root and bind it to name."""
-    table = VersionedTable(spark, root)
-    reset(table)
+    """Write df as version 0 of a new table, which takes the place of any at root, and bind it to name."""
+    table = fresh_table(spark, root)
     table.create(df)
     catalog.bind(spark, table, name, database)
+    retire_others(table)
     return table
 
 

@@ -2,37 +2,32 @@
 
 Each job seeds version 0 of a bronze table from the reading archive's ten
 bronze columns (every row, repeats kept), applies its change, appends one row
-to the run log, and returns the resulting table.
+to the run log, and returns the resulting table. Given a workspace with a fixed
+folder and prefix, a job replaces the table of its last run.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from telemetra.operators import changes
 from telemetra.plans import layers
 from telemetra.schemas import BRONZE_COLUMNS, BRONZE_SCHEMA, TYPE_SHORT_NAMES
 from telemetra.session import Workspace
 from telemetra.sources import catalog
+from telemetra.sources.landing import parse_json_column
 from telemetra.sources.runlog import timed_run
 from telemetra.sources.tables import bronze_rows, read_table, readings
 from telemetra.sources.versioned import SchemaMismatch, VersionedTable
 
 
-def seed_bronze(spark: SparkSession, data_dir: str, ws: Workspace, copy: bool = False) -> VersionedTable:
-    """Version 0: the archive's ten bronze columns, registered by name.
+def seed_bronze(spark: SparkSession, data_dir: str, ws: Workspace) -> VersionedTable:
+    """Version 0: the archive's ten bronze columns, stored and registered by name.
 
-    The archive files are cloned by reference unless a copy is asked for; every
-    change after that writes the table's own folders."""
-    table = VersionedTable(spark, ws.path("bronze"))
-    layers.reset(table)
-    if copy:
-        table.create(bronze_rows(spark, data_dir))
-    else:
-        table.clone_files([f"{data_dir.rstrip('/')}/device_readings.parquet"], BRONZE_SCHEMA)
-    catalog.bind(spark, table, ws.name("bronze"), ws.database)
-    return table
+    It takes the place of the table that an earlier run left there."""
+    return layers.store_layer(spark, bronze_rows(spark, data_dir), ws.path("bronze"), ws.name("bronze"), ws.database)
 
 
 def queued_inserts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +47,7 @@ def _rebind(spark: SparkSession, ws: Workspace, table: VersionedTable) -> DataFr
 def stored_bronze_by_path(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive written as version 0 of a table, then read back by path."""
     ws = Workspace(spark, "write_read")
-    return VersionedTable(spark, seed_bronze(spark, data_dir, ws, copy=True).root).read()
+    return VersionedTable(spark, seed_bronze(spark, data_dir, ws).root).read()
 
 
 def stored_bronze_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,19 +58,19 @@ def stored_bronze_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ----- inserts -------------------------------------------------------------
-def bulk_insert_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+def bulk_insert_statements(spark: SparkSession, data_dir: str, ws: Workspace | None = None) -> DataFrame:
     """Each queued batch appended by column name as its own version, in batch
     order; NULL timestamps get the insert time."""
-    ws = Workspace(spark, "insert_statements")
+    ws = ws or Workspace(spark, "insert_statements")
     table = seed_bronze(spark, data_dir, ws)
     with timed_run(spark, ws.run_log, "APS01", "Bulk append of readings, one statement per batch"):
         table.append_batches(changes.stamp_missing(queued_inserts(spark, data_dir)), "batch_id")
     return _rebind(spark, ws, table)
 
 
-def bulk_insert_rewrite(spark: SparkSession, data_dir: str) -> DataFrame:
+def bulk_insert_rewrite(spark: SparkSession, data_dir: str, ws: Workspace | None = None) -> DataFrame:
     """All queued rows unioned by position onto the table, written once."""
-    ws = Workspace(spark, "insert_rewrite")
+    ws = ws or Workspace(spark, "insert_rewrite")
     table = seed_bronze(spark, data_dir, ws)
     with timed_run(spark, ws.run_log, "APF01", "Bulk append of readings as one rewrite"):
         q = queued_inserts(spark, data_dir)
@@ -84,6 +79,18 @@ def bulk_insert_rewrite(spark: SparkSession, data_dir: str) -> DataFrame:
     return _rebind(spark, ws, table)
 
 
+def bronze_add_firmware(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landing readings appended with their firmware version, a column the table did not have.
+
+    Earlier rows have no firmware, and the version before reads with its own ten columns."""
+    ws = Workspace(spark, "firmware")
+    table = seed_bronze(spark, data_dir, ws)
+    rows = parse_json_column(read_table(spark, data_dir, "reading_lines"),
+                             schema=T.StructType(BRONZE_SCHEMA.fields + [T.StructField("fw", T.StringType())]))
+    table.append(rows, new_columns=("fw",))
+    return _rebind(spark, ws, table)
+
+
 def insert_refused(table: VersionedTable, rows: DataFrame) -> bool:
     """Try a by-name insert; True when it was refused for mismatched columns
     (and nothing was written)."""
@@ -105,16 +112,16 @@ def apply_type_updates(table: VersionedTable, mapping: dict = TYPE_SHORT_NAMES)
     return changes.update_equal_steps(table, "device_type", list(mapping.items()))
 
 
-def type_update_statements(spark: SparkSession, data_dir: str) -> DataFrame:
-    ws = Workspace(spark, "type_updates")
+def type_update_statements(spark: SparkSession, data_dir: str, ws: Workspace | None = None) -> DataFrame:
+    ws = ws or Workspace(spark, "type_updates")
     table = seed_bronze(spark, data_dir, ws)
     with timed_run(spark, ws.run_log, "TYS01", "Shorten device type names with update statements"):
         apply_type_updates(table)
     return _rebind(spark, ws, table)
 
 
-def type_recode_rewrite(spark: SparkSession, data_dir: str) -> DataFrame:
-    ws = Workspace(spark, "type_recode")
+def type_recode_rewrite(spark: SparkSession, data_dir: str, ws: Workspace | None = None) -> DataFrame:
+    ws = ws or Workspace(spark, "type_recode")
     table = seed_bronze(spark, data_dir, ws)
     with timed_run(spark, ws.run_log, "TYF01", "Shorten device type names in one rewrite"):
         changes.recode_rewrite(table, "device_type", TYPE_SHORT_NAMES)
@@ -130,13 +137,13 @@ def run_delete_statements(spark: SparkSession, data_dir: str, ws: Workspace) ->
     return table
 
 
-def delete_statements(spark: SparkSession, data_dir: str) -> DataFrame:
-    ws = Workspace(spark, "delete_statements")
+def delete_statements(spark: SparkSession, data_dir: str, ws: Workspace | None = None) -> DataFrame:
+    ws = ws or Workspace(spark, "delete_statements")
     return run_delete_statements(spark, data_dir, ws).read()
 
 
-def delete_filter_rewrite(spark: SparkSession, data_dir: str) -> DataFrame:
-    ws = Workspace(spark, "delete_rewrite")
+def delete_filter_rewrite(spark: SparkSession, data_dir: str, ws: Workspace | None = None) -> DataFrame:
+    ws = ws or Workspace(spark, "delete_rewrite")
     table = seed_bronze(spark, data_dir, ws)
     with timed_run(spark, ws.run_log, "RMF01", "Remove readings of listed devices in one rewrite"):
         changes.exclude_rewrite(table, "device_id", delete_requests(spark, data_dir), "device_id")
@@ -151,9 +158,9 @@ def fingerprint(df: DataFrame) -> tuple[int, int]:
     return row["n"], int(row["h"] or 0)
 
 
-def restore_first_version(spark: SparkSession, data_dir: str) -> DataFrame:
+def restore_first_version(spark: SparkSession, data_dir: str, ws: Workspace | None = None) -> DataFrame:
     """Recode (version 1), read version 0, restore it as version 2."""
-    ws = Workspace(spark, "restore")
+    ws = ws or Workspace(spark, "restore")
     table = seed_bronze(spark, data_dir, ws)
     changes.recode_rewrite(table, "device_type", TYPE_SHORT_NAMES)
     catalog.bind(spark, table, ws.name("bronze"), ws.database)
@@ -228,7 +235,7 @@ def table_purge_reload(spark: SparkSession, data_dir: str, times: int = 2) -> Da
     apply_type_updates(table)
     for _ in range(times):
         catalog.drop(spark, f"{ws.database}.{ws.name('bronze')}", table, purge=True)
-        table = seed_bronze(spark, data_dir, ws, copy=True)
+        table = seed_bronze(spark, data_dir, ws)
     return catalog.read_name(spark, f"{ws.database}.{ws.name('bronze')}")
 
 

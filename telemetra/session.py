@@ -54,15 +54,16 @@ class Workspace:
     """One job run's folder, catalog database and run log.
 
     Tables are stored under ``root``; names are bound in ``database`` with a
-    per-run prefix so that runs never rebind each other's names.
+    per-run prefix so that runs never rebind each other's names. A job that is to
+    replace its tables at every run gets a fixed ``root`` and ``prefix``.
     """
 
     def __init__(self, spark: SparkSession, label: str, database: str = "telemetra",
-                 root: str | None = None, run_log: str | None = None):
+                 root: str | None = None, run_log: str | None = None, prefix: str | None = None):
         self.spark = spark
         self.root = root or new_run_dir(spark, label)
         self.database = database
-        self.prefix = unique_name(label)
+        self.prefix = prefix or unique_name(label)
         self.run_log = run_log or f"{self.root}/run_log"
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
 

@@ -30,7 +30,7 @@ def bind(spark: SparkSession, table: VersionedTable, name: str, database: str |
 def version_sql(table: VersionedTable) -> str:
     """SQL over the files of a table's current version, deletions included."""
     rec, schema = table.record(), table.schema()
-    cols = ", ".join(f"`{f}`" for f in schema.fieldNames())
+    widened = table.schema(0) != schema
     groups: dict[tuple, list[str]] = {}
     for p in rec["parts"]:
         conditions = []
@@ -42,11 +42,15 @@ def version_sql(table: VersionedTable) -> str:
             if part_key(p) in {part_key(x) for x in d.get("applies_to", rec["parts"])}:
                 conditions.append(_kept_sql(table, d))
         folder, _, name = table._abs(p).rpartition("/")
-        groups.setdefault((folder, *conditions), []).append(name)
+        # Folders written before a column was added do not have it.
+        stored = tuple(table.spark.read.parquet(table._abs(p)).columns) if widened else tuple(schema.fieldNames())
+        groups.setdefault((folder, stored, *conditions), []).append(name)
     sources = []
-    for (folder, *conditions), names in groups.items():
+    for (folder, stored, *conditions), names in groups.items():
         path = f"{folder}/{names[0]}" if len(names) == 1 else f"{folder}/{{{','.join(names)}}}"
         where = f" WHERE {' AND '.join(conditions)}" if conditions else ""
+        cols = ", ".join(f"`{f.name}`" if f.name in stored else f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`"
+                         for f in schema.fields)
         sources.append(f"SELECT {cols} FROM parquet.`{path}` AS t{where}")
     empty = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema.fields)
     return " UNION ALL ".join(sources) or f"SELECT {empty} WHERE false"

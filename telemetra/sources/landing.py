@@ -8,7 +8,7 @@ schema inference), so they parse alike:
 * fields match schema names exactly; other fields are ignored;
 * an absent, null or mistyped value is NULL and the rest of the line is kept
   (integer fields take only JSON integers, so "23" and 21.5 are NULL);
-* a numeric timestamp is epoch seconds, a text one ISO-8601, converted to UTC.
+* a numeric timestamp is epoch seconds, a text one ISO-8601 with a full date, converted to UTC.
 
 Spark's reader on its own would keep a number's text in a text field and
 ignore content after a complete object; the strict mode (the default) also
@@ -54,7 +54,7 @@ def parse_json_column(df: DataFrame, payload: str = "payload",
                       strict: bool = True) -> DataFrame:
     """Parse a column of JSON text into the schema's columns, one row per
     non-blank line, by the rules in this module's docstring."""
-    from telemetra.functions.json_kinds import field_kind, single_object
+    from telemetra.functions.json_kinds import dated, field_kind, single_object
 
     keep = keep or []
     parsed = F.from_json(F.col(payload), schema, {"mode": "PERMISSIVE"})
@@ -69,6 +69,8 @@ def parse_json_column(df: DataFrame, payload: str = "payload",
         value = F.col("__r").getField(f.name)
         if isinstance(f.dataType, T.StringType):
             value = F.when(field_kind(F.col("__o"), f.name) == F.lit("STRING"), value)
+        if isinstance(f.dataType, T.TimestampType):
+            value = F.when(dated(F.col("__o"), f.name), value)
         cols.append(F.when(F.col("__o").isNotNull(), value).alias(f.name))
     return staged.select(*keep, *cols)
 

@@ -232,35 +232,39 @@ class VersionedTable:
         for applies, paths in groups.items():
             frames.append((applies, self.spark.read.schema(schema).parquet(*paths)))
         for applies, p in filtered:
-            w = p["where"]
-            extra = T.StructType.fromJson({"type": "struct", "fields": [json.loads(w["field"])]})
-            wide = T.StructType(schema.fields + extra.fields)
-            df = self.spark.read.schema(wide).parquet(self._abs(p))
-            if "in" in w:
-                df = df.where(F.col(w["column"]).isin(w["in"]))
-            else:
-                df = df.where(F.col(w["column"]) <= F.lit(w["max"]))
-            frames.append((applies, df.drop(w["column"])))
+            frames.append((applies, self.part_rows(p, schema)))
         if not frames:
             return self.spark.createDataFrame([], schema)
         out = None
         for applies, df in frames:
             for i in applies:
-                df = self._apply_deletes(df, specs[i])
+                df = self.without_deleted(df, specs[i])
             out = df if out is None else out.unionByName(df)
         return out
 
-    def _apply_deletes(self, df: DataFrame, spec: dict) -> DataFrame:
+    def part_rows(self, part, schema: T.StructType) -> DataFrame:
+        """The rows of one data folder as written, whatever was deleted since."""
+        if isinstance(part, str):
+            return self.spark.read.schema(schema).parquet(self._abs(part))
+        w = part["where"]
+        extra = T.StructType.fromJson({"type": "struct", "fields": [json.loads(w["field"])]})
+        df = self.spark.read.schema(T.StructType(schema.fields + extra.fields)).parquet(self._abs(part))
+        wanted = F.col(w["column"]).isin(w["in"]) if "in" in w else F.col(w["column"]) <= F.lit(w["max"])
+        return df.where(wanted).drop(w["column"])
+
+    def without_deleted(self, df: DataFrame, spec: dict, keep: bool = True) -> DataFrame:
+        """The rows that a deletion set leaves, or with keep=False those it removes."""
         column = spec["column"]
         if "values" in spec:
             # A short inline list: a plain filter, pushed down to the scan.
-            return df.where(F.col(column).isNull() | ~F.col(column).isin(spec["values"]))
+            listed = F.col(column).isin(spec["values"])
+            return df.where(F.col(column).isNull() | ~listed if keep else listed)
         keys = (
             self.spark.read.parquet(f"{self.root}/{spec['keys']}")
             .where(F.col("key") <= F.lit(spec["key_max"]))
             .select(F.col("key").alias("__del_key"))
         )
-        return df.join(keys, df[column] == keys["__del_key"], "left_anti")
+        return df.join(keys, df[column] == keys["__del_key"], "left_anti" if keep else "left_semi")
 
     def history(self) -> DataFrame:
         """version, operation and row count of every committed version."""
@@ -305,9 +309,12 @@ class VersionedTable:
         return self._commit(operation, [part], [], self.schema(), params)
 
     def append(self, df: DataFrame, operation: str = "insert", params: dict | None = None,
-               by_name: bool = True) -> int:
-        """Add df's rows as a new version; columns are checked before writing."""
-        schema = self.schema()
+               by_name: bool = True, new_columns: tuple[str, ...] = ()) -> int:
+        """Add df's rows as a new version; columns are checked before writing.
+
+        Columns named in new_columns widen the table from this version on; rows
+        written before have NULL there, and earlier versions read as they were."""
+        schema = T.StructType(self.schema().fields + [df.schema[c] for c in new_columns])
         df = check_schema(schema, df, by_name=by_name)
         rec = self.record()
         part = self._write(df, f"v{rec['version'] + 1}")
@@ -471,6 +478,10 @@ class VersionedTable:
     def file_count(self, version: int | None = None) -> int:
         return self._data_size(version)[0]
 
+    def made_here(self) -> bool:
+        """Whether this process wrote the table's first version."""
+        return self.fs.qualify(self.root) in _MADE_HERE
+
     def purge(self) -> None:
         """Delete the table's data and history.
 
@@ -484,7 +495,7 @@ class VersionedTable:
         strangers = [n for n, _, _ in entries if n not in (_LOG, _DATA)]
         if strangers:
             raise PermissionError(f"{self.root} holds more than a table: {strangers[:5]}")
-        if qualified not in _MADE_HERE:
+        if not self.made_here():
             raise PermissionError(f"{self.root} was not created by this process; not purging")
         self.fs.delete(self.root)
         _MADE_HERE.discard(qualified)

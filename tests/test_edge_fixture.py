@@ -12,6 +12,7 @@ from telemetra.plans import layers
 from telemetra.schemas import BRONZE_SCHEMA, TYPE_SHORT_NAMES
 from telemetra.sources.landing import read_json_lines
 from telemetra.sources.runlog import read_log
+from telemetra.sources.generations import current_table
 from telemetra.sources.versioned import VersionedTable
 
 # Made-up landing lines: both timestamp encodings, the delete boundaries, a
@@ -51,7 +52,7 @@ def test_medallion_on_the_edge_lines(spark):
     gold = layers.run_medallion(spark, readings, root, "telemetra_tests", f"{root}/log", prefix="edge")
     assert [tuple(r) for r in gold.collect()] == [
         (None, 30.0, 9.0), ("ESP", 1.0, 4.0), ("JPN", None, 6.0), ("USA", 22.5, 4.0)]
-    assert VersionedTable(spark, f"{root}/silver").read().count() == 9
+    assert current_table(spark, f"{root}/silver").read().count() == 9
     assert read_log(spark, f"{root}/log").count() == 1
 
 

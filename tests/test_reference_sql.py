@@ -2,7 +2,7 @@
 
 import pytest
 
-from telemetra.plans import device_series, ingest, reports, runlog_reports, table_jobs
+from telemetra.plans import backfill, device_series, erasure, followed, ingest, reports, runlog_reports, table_jobs
 from tests.oracle import assert_same
 
 CASES = [
@@ -45,6 +45,9 @@ CASES = [
     (table_jobs.gold_delta_after_delete, table_jobs.GOLD_DELTA_AFTER_DELETE_SQL),
     (table_jobs.delete_request_audit, table_jobs.DELETE_REQUEST_AUDIT_SQL),
     (table_jobs.insert_batch_audit, table_jobs.INSERT_BATCH_AUDIT_SQL),
+    (followed.layers_follow_changes, followed.GOLD_AFTER_CHANGES_SQL),
+    (backfill.medallion_backfill, backfill.GOLD_BY_DAY_SQL),
+    (erasure.erase_requested_devices, erasure.GOLD_AFTER_ERASURE_SQL),
     (table_jobs.version_diff, table_jobs.VERSION_DIFF_SQL),
     (runlog_reports.run_log_summary, runlog_reports.RUN_LOG_SUMMARY_SQL),
     (runlog_reports.run_log_variant_speedup, runlog_reports.RUN_LOG_VARIANT_SPEEDUP_SQL),
