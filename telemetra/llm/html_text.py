@@ -100,6 +100,11 @@ class _Page(HTMLParser):
         if tag not in VOID:
             self.open.append(len(self.tags) - 1)
 
+    def parse_marked_section(self, i, report=1):
+        """Skip text such as <![if x]> or <![CDATA[x]]> as a comment, like browsers do."""
+        end = self.parse_bogus_comment(i, 0)
+        return end if end >= 0 else len(self.rawdata)  # pages are fed whole
+
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
 
@@ -194,12 +199,18 @@ def main_text(html: str | None) -> str:
         kept[articles[-1]] = True
     else:
         beside = set(path if tags[best] in ("html", "body") else path[1:])
+        # Blocks outside the densest subtree must be as dense as the thinnest element around it.
+        least = 0.0 if best in beside else min(density[i] for i in path[1:])
+        titled = [tag in HEADINGS or tag == "p" for tag in tags]
+        for i in range(n - 1, 0, -1):
+            titled[parents[i]] |= tags[i] in HEADINGS and not out[i]
         for i in range(n):
             kept[i] = i == best and i not in beside
             loose[i] = i in beside or loose[parents[i]] and tags[i] in INLINE
             if loose[parents[i]] and not loose[i] and i != best:
                 # A single link may be a linked title.
-                kept[i] = tags[i] in HEADINGS or link_count[i] < 2 or 2 * links[i] <= chars[i]
+                kept[i] = tags[i] in HEADINGS or (link_count[i] < 2 or 2 * links[i] <= chars[i]) and (
+                    titled[i] or density[i] >= least)
     blocks: dict[int, list[tuple[int, str]]] = {}
     for i in range(1, n):
         kept[i] = not out[i] and (kept[i] or kept[parents[i]])

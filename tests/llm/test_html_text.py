@@ -37,6 +37,11 @@ PAGES = [
     (f"<body><ul><li><a href=/a>Home</a><li><a href=/b>About us</a></ul><h1><a href=/>Title</a></h1>By <b>someone</b>"
      f"<div><p>{P1}</p><p>{P2}</p></div><div><h2>Short</h2><p>One.</p><p>Two.</p></div><a href=/a>Next</a> <a href=/b>Last</a>",
      f"Title\nBy someone\n{P1}\n{P2}\nShort\nOne.\nTwo."),
+    # An advert without a telling name.
+    (f"<body><div>Buy <b>now</b>, <i>cheap</i>!</div><h1>Title</h1><div><p>{P1}</p><p>{P2}</p></div><p>The end.</p></body>",
+     f"Title\n{P1}\n{P2}\nThe end."),
+    (f"<article><p>{P1}<![foo[x]]> and <![ x> on<p>{P2}<![if !IE]></article>", f"{P1} and on\n{P2}"),
+    ("<p>open <![foo[", "open"),
 ]
 
 
