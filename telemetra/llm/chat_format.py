@@ -5,11 +5,10 @@ speaker's turns are the assistant's, all others are users with a name, and only
 the assistant's words are trained on. System turns stay system turns and have no
 view of their own.
 
-Long conversations are rendered in parts of ``PART_TURNS`` turn numbers, so no
-conversation becomes one large row. Rows that repeat a turn exactly count once;
-different texts of one turn follow each other in text order. A null text is an
-empty message and a null role a speaker called ``unknown``. A turn without a
-number is a part of its own. Marker texts inside messages are broken up, so a
+A conversation is rendered whole, however long. Rows that repeat a turn exactly
+count once; different texts of one turn follow each other in text order. A null
+text is an empty message and a null role a speaker called ``unknown``. Turns with
+a number are part 0; one without is a part of its own. Marker texts inside messages are broken up, so a
 message cannot end itself. An empty table gives an empty result.
 """
 
@@ -20,7 +19,6 @@ from pyspark.sql import functions as F
 
 from telemetra.llm.tables import read
 
-PART_TURNS = 64
 START, END = "<|im_start|>", "<|im_end|>"
 SYSTEM, UNKNOWN = "system", "unknown"
 
@@ -39,7 +37,7 @@ def rotated(turns: DataFrame) -> DataFrame:
         "conv_id", "turn", F.coalesce("role", F.lit(UNKNOWN)).alias("role"), F.coalesce("text", F.lit("")).alias("text")
     ).distinct()
     alone = -1 - F.pmod(F.xxhash64("role", "text"), F.lit(1 << 40))
-    rows = rows.withColumn("part", F.coalesce(F.floor(F.col("turn") / PART_TURNS), alone))
+    rows = rows.withColumn("part", F.when(F.col("turn").isNull(), alone).otherwise(0))
     parts = rows.groupBy("conv_id", "part").agg(
         F.array_sort(F.collect_list(F.struct("turn", "role", "text"))).alias("turns"))
     speakers = rows.where(F.col("role") != SYSTEM).select(

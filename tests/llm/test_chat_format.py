@@ -22,15 +22,22 @@ def test_every_participant_is_the_assistant_once(spark):
             (4, None, "Ann", "no number")]
     df = spark.createDataFrame([(*r, 1) for r in rows], "conv_id long, turn long, role string, text string, part int")
     got = {(r.conv_id, r.part, r.speaker): (r.text, [tuple(s) for s in r.trained]) for r in chat_format.rotated(df).collect()}
-    first = [(t, r, x or "") for c, t, r, x in rows[:5]]
-    late = [(70, "Bo", "Late")]
-    want = {(1, 0, s): render(first, s) for s in ("Ann", "Bo", "Cy")} | {(1, 1, s): render(late, s) for s in ("Ann", "Bo", "Cy")}
+    first = [(t, r, x or "") for c, t, r, x in rows[:5]] + [(70, "Bo", "Late")]
+    want = {(1, 0, s): render(first, s) for s in ("Ann", "Bo", "Cy")}
     want[2, 0, "unknown"] = render([(0, "unknown", "Who?")], "unknown")
     assert {k: v for k, v in got.items() if k[0] != 4} == want
     assert [v for k, v in got.items() if k[0] == 4] == [render([(None, "Ann", "no number")], "Ann")]
     assert chat_format.rotated(df.limit(0)).count() == 0
 
 
+def test_long_dialogues_stay_whole(spark):
+    rows = [(1, i, ("Ann", "Bo")[i % 2], f"Turn {i}") for i in range(200)]
+    got = chat_format.rotated(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
+    assert {r.speaker: (r.text, [tuple(s) for s in r.trained]) for r in got} == {
+        s: render([r[1:] for r in rows], s) for s in ("Ann", "Bo")}
+    assert len(got) == 2
+
+
 def test_given_conversations(spark, odd_dir):
     source = {(r.conv_id, r.turn, r.role or "unknown", r.text or "")
               for r in spark.read.parquet(f"{odd_dir}/conversations.parquet").collect()}
