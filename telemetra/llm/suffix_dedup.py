@@ -42,7 +42,7 @@ from telemetra.llm.tables import read
 LENGTH = 50
 GRAM = 16
 #: Text bytes in one group of documents, about.
-GROUP_BYTES = 16 << 20
+GROUP_BYTES = 8 << 20
 #: Text bytes whose windows are hashed at once, and suffixes sorted at once.
 SLICE = 1 << 17
 SORTED = 1 << 17
@@ -150,18 +150,21 @@ class Blocks:
     """
 
     def __init__(self, documents: pa.Table):
-        self.table = documents.take(pc.sort_indices(documents.column("doc_id")))
+        order = pc.sort_indices(documents.column("doc_id"))
+        self.table = documents.drop_columns("text").take(order)
         self.ids = self.table.column("doc_id").to_numpy()
-        texts = [b"" if t is None else t for t in self.table.column("text").to_pylist()]
+        texts = [b"" if t is None else t for t in documents.column("text").take(order).to_pylist()]
         self.edges = np.cumsum([0, *map(len, texts)])
         self.text = np.frombuffer(b"".join(texts), np.uint8)
+        n = len(texts)
+        del texts
         # Rows that repeat a doc_id count as one document.
         self.rank = np.unique(self.ids, return_inverse=True)[1]
         parts, first = [], 0
-        while first < len(texts):
+        while first < n:
             last = max(first + 1, int(np.searchsorted(self.edges, self.edges[first] + SLICE, "right")) - 1)
-            parts.append(self._slice(first, min(last, len(texts))))
-            first = min(last, len(texts))
+            parts.append(self._slice(first, min(last, n)))
+            first = min(last, n)
         names = ("anchor", "key", "start", "stop", "at", "row")
         empty = [np.empty(0, U64)] * 2 + [np.empty(0, np.int64)] * 4
         for name, values in zip(names, map(np.concatenate, zip(empty, *parts))):
@@ -392,7 +395,7 @@ def removed_bytes(blocks: Blocks, found_keys: np.ndarray, found_windows: np.ndar
                 starts = blocks.start[hit[(windows >> U64(t)) & U64(1) == 1]] + t
                 np.add.at(covered, starts, 1)
                 np.add.at(covered, starts + LENGTH, -1)
-    return np.cumsum(covered[:-1]) > 0
+    return np.cumsum(covered[:-1], out=covered[:-1]) > 0
 
 
 RESULT = pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()),
