@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from telemetra.session import Workspace
 from telemetra.sources.fs import HadoopFS
 from telemetra.sources.versioned import VersionedTable
 
@@ -68,6 +69,13 @@ def replace_rows(df: DataFrame, place: str) -> str:
     return new
 
 
+def publish(df: DataFrame, ws: Workspace, name: str) -> DataFrame:
+    """Write df as the new content of a workspace table, point the table's catalog name at it and read it back."""
+    path = replace_rows(df, ws.path(name))
+    df.sparkSession.sql(f"CREATE OR REPLACE VIEW `{ws.database}`.`{ws.name(name)}` AS SELECT * FROM parquet.`{path}`")
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def newest(spark: SparkSession, pattern: str) -> list[str]:
     """The newest complete folder of every place that the glob pattern names, in order of the places."""
     found: dict[str, str] = {}

@@ -56,7 +56,7 @@ def run_to_end(query: StreamingQuery) -> None:
         raise RuntimeError(str(query.exception()))
 
 
-def _start(df: DataFrame, checkpoint: str, sink: Callable[[DataFrame, int], None] | None = None,
+def start(df: DataFrame, checkpoint: str, sink: Callable[[DataFrame, int], None] | None = None,
            mode: str = "append", path: str | None = None) -> StreamingQuery:
     w = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).trigger(availableNow=True)
     if sink is not None:
@@ -93,7 +93,8 @@ def replace_each_batch(table: VersionedTable, checkpoint: str) -> Callable[[Data
     return sink
 
 
-def _ensure(table: VersionedTable, schema) -> VersionedTable:
+def ensure_table(table: VersionedTable, schema) -> VersionedTable:
+    """The table, created without rows if it does not exist."""
     if not table.exists():
         table.create(table.spark.createDataFrame([], schema), operation="create")
     return table
@@ -103,8 +104,8 @@ def _ensure(table: VersionedTable, schema) -> VersionedTable:
 def landing_to_bronze(spark: SparkSession, landing_root: str, bronze_root: str, checkpoint: str,
                       files_per_batch: int = 8) -> VersionedTable:
     """Ingest landing files into a bronze table, one version per micro-batch."""
-    table = _ensure(VersionedTable(spark, bronze_root), BRONZE_SCHEMA)
-    run_to_end(_start(landing_stream(spark, landing_root, files_per_batch), checkpoint, append_once(table, checkpoint)))
+    table = ensure_table(VersionedTable(spark, bronze_root), BRONZE_SCHEMA)
+    run_to_end(start(landing_stream(spark, landing_root, files_per_batch), checkpoint, append_once(table, checkpoint)))
     return table
 
 
@@ -114,8 +115,8 @@ def country_gold_stream(spark: SparkSession, landing_root: str, gold_root: str,
     the aggregation state is checkpointed, the whole result is rewritten)."""
     agg = landing_stream(spark, landing_root, files_per_batch).groupBy("cca3").agg(
         F.avg("temp").alias("temp_avg"), F.avg("battery_level").alias("battery_level_avg"))
-    table = _ensure(VersionedTable(spark, gold_root), agg.schema)
-    run_to_end(_start(agg, checkpoint, replace_each_batch(table, checkpoint), mode="complete"))
+    table = ensure_table(VersionedTable(spark, gold_root), agg.schema)
+    run_to_end(start(agg, checkpoint, replace_each_batch(table, checkpoint), mode="complete"))
     return table
 
 
@@ -128,8 +129,8 @@ def hourly_country_windows(spark: SparkSession, landing_root: str, out_root: str
         F.count(F.lit(1)).alias("readings"), F.avg("temp").alias("temp_avg"))
     flat = agg.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                       "cca3", "readings", "temp_avg")
-    table = _ensure(VersionedTable(spark, out_root), flat.schema)
-    run_to_end(_start(flat, checkpoint, replace_each_batch(table, checkpoint), mode="complete"))
+    table = ensure_table(VersionedTable(spark, out_root), flat.schema)
+    run_to_end(start(flat, checkpoint, replace_each_batch(table, checkpoint), mode="complete"))
     return table
 
 
@@ -146,7 +147,7 @@ def late_drop_windows(spark: SparkSession, landing_root: str, out_path: str, che
         F.count(F.lit(1)).alias("readings"), F.avg("temp").alias("temp_avg"))
     flat = agg.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                       "cca3", "readings", "temp_avg")
-    run_to_end(_start(flat, checkpoint, mode="append", path=out_path))
+    run_to_end(start(flat, checkpoint, mode="append", path=out_path))
     return spark.read.parquet(out_path)
 
 
@@ -159,7 +160,7 @@ def dedup_stream(spark: SparkSession, archive_root: str, schema, out_path: str,
     keyed = s.where(F.col("device_id").isNotNull() & F.col("timestamp").isNotNull()) \
         .dropDuplicates(["device_id", "timestamp"])
     loose = s.where(F.col("device_id").isNull() | F.col("timestamp").isNull())
-    run_to_end(_start(keyed.unionByName(loose), checkpoint, mode="append", path=out_path))
+    run_to_end(start(keyed.unionByName(loose), checkpoint, mode="append", path=out_path))
     return spark.read.parquet(out_path)
 
 
@@ -182,7 +183,7 @@ def alerts(df: DataFrame, limits: dict = ALERT_LIMITS) -> DataFrame:
 
 def alerts_stream(spark: SparkSession, archive_root: str, schema, out_path: str, checkpoint: str) -> DataFrame:
     s = parquet_stream(spark, archive_root, schema, files_per_batch=4)
-    run_to_end(_start(alerts(s), checkpoint, mode="append", path=out_path))
+    run_to_end(start(alerts(s), checkpoint, mode="append", path=out_path))
     return spark.read.parquet(out_path)
 
 
@@ -196,8 +197,8 @@ def sessions_stream(spark: SparkSession, archive_root: str, schema, out_root: st
         F.count(F.lit(1)).alias("readings"))
     flat = agg.select("device_id", F.col("w.start").alias("session_start"), F.col("w.end").alias("session_end"),
                       "readings")
-    table = _ensure(VersionedTable(spark, out_root), flat.schema)
-    run_to_end(_start(flat, checkpoint, replace_each_batch(table, checkpoint), mode="complete"))
+    table = ensure_table(VersionedTable(spark, out_root), flat.schema)
+    run_to_end(start(flat, checkpoint, replace_each_batch(table, checkpoint), mode="complete"))
     return table
 
 
@@ -213,7 +214,7 @@ def apply_insert_batches(spark: SparkSession, queue_root: str, schema, table: Ve
                              delivery=batch_name(spark, checkpoint, batch_id))
 
     src = parquet_stream(spark, queue_root, schema).select(schema.fieldNames())
-    run_to_end(_start(src, checkpoint, sink))
+    run_to_end(start(src, checkpoint, sink))
     return table
 
 
@@ -249,7 +250,7 @@ def late_restatement(spark: SparkSession, archive_root: str, schema, accumulated
         summary.overwrite(kept.unionByName(fresh), operation="restate",
                           params={"stream_batch": name, "readings": folder, "days": len(touched)})
 
-    run_to_end(_start(parquet_stream(spark, archive_root, schema), checkpoint, sink))
+    run_to_end(start(parquet_stream(spark, archive_root, schema), checkpoint, sink))
     return summary
 
 

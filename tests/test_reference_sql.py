@@ -2,7 +2,7 @@
 
 import pytest
 
-from telemetra.plans import backfill, device_series, erasure, followed, ingest, reports, runlog_reports, table_jobs
+from telemetra.plans import backfill, device_series, device_state, erasure, followed, ingest, reports, runlog_reports, table_jobs
 from tests.oracle import assert_same
 
 CASES = [
@@ -32,6 +32,8 @@ CASES = [
     (device_series.fill_missing_readings, device_series.FILL_MISSING_READINGS_SQL),
     (device_series.device_gap_detection, device_series.DEVICE_GAP_DETECTION_SQL),
     (device_series.device_sessions, device_series.DEVICE_SESSIONS_SQL),
+    (device_state.device_history, device_state.DEVICE_HISTORY_SQL),
+    (device_state.device_service_list, device_state.DEVICE_SERVICE_SQL),
     (device_series.battery_replacement_check, device_series.BATTERY_REPLACEMENT_CHECK_SQL),
     (device_series.battery_curve_since_replacement, device_series.BATTERY_CURVE_SINCE_REPLACEMENT_SQL),
     (table_jobs.type_update_statements, table_jobs.TYPE_UPDATES_SQL),
