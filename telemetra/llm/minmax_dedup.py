@@ -280,11 +280,17 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
 
 
 def drop_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """One row of each group of near-duplicates, the one with the smallest doc_id; columns as in docs."""
+    """One document of each group of near-duplicates, the one with the smallest doc_id; columns as in docs.
+
+    Rows that share a doc_id are one document and stay or go together, each different text once.
+    Rows without a doc_id cannot be told apart by it, so they all stay."""
     groups = near_duplicates(docs, size, percent).where("doc_id = component_id").select(
         F.col("doc_id").alias("kept_id")).distinct()
-    rows = docs.select("doc_id", F.struct("*").alias("row")).dropDuplicates(["doc_id"])
-    return rows.join(groups, F.col("doc_id") == F.col("kept_id"), "left_semi").select("row.*")
+    # Dealt by doc_id alone, so that the join below needs no further shuffle of the texts.
+    rows = docs.where("doc_id IS NOT NULL").select("doc_id", F.xxhash64("text").alias("text_hash"), F.struct("*").alias("row")) \
+        .repartition("doc_id").dropDuplicates(["doc_id", "text_hash"])
+    kept = rows.join(groups, F.col("doc_id") == F.col("kept_id"), "left_semi").select("row.*")
+    return kept.union(docs.where("doc_id IS NULL"))
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Components against brute force over all pairs of shingle sets."""
 
 import random
+from collections import Counter
 
 from telemetra.llm import minmax_dedup
 
@@ -93,3 +94,10 @@ def test_one_of_each_group_stays(spark):
     kept = minmax_dedup.drop_near_duplicates(df)
     assert kept.columns == df.columns and sorted(r.doc_id for r in kept.collect()) == [2, 7]
     assert minmax_dedup.near_duplicates(df.limit(0)).count() == 0
+
+
+def test_rows_without_an_id_and_texts_that_share_one(spark):
+    text = " ".join(map(str, range(50)))
+    rows = [(None, text), (None, text), (None, None), (1, text), (4, text), (3, "one text"), (3, "another text"), (3, "another text")]
+    kept = minmax_dedup.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert Counter(map(tuple, kept.collect())) == Counter([*rows[:4], *rows[5:7]])
