@@ -18,8 +18,11 @@ be compared where an anchor occurs in several documents:
 5. each group removes what the shards found in smaller documents.
 
 A copy in the same group is settled there, so a passage that very many
-documents share is sent once per group. Memory is bounded by the group size and
-the longest document.
+documents share is sent once per group. A short phrase may stand in very many
+documents with different text around it. Where an anchor has more than
+``CROWDED`` different texts around it, each 50-byte string there goes to the
+shard that its own hash names, so only equal strings meet. Memory is bounded by
+the group size and the longest document.
 
 A null or empty text has no bytes and keeps none; texts under 50 bytes stay
 whole. Rows that repeat a doc_id are not earlier than each other, so they keep
@@ -46,6 +49,8 @@ GROUP_BYTES = 8 << 20
 #: Text bytes whose windows are hashed at once, and suffixes sorted at once.
 SLICE = 1 << 17
 SORTED = 1 << 17
+#: Different texts around one anchor that a shard compares by sorting their suffixes.
+CROWDED = 10_000
 
 U64 = np.uint64
 Key = tuple[pa.Scalar, ...]
@@ -171,6 +176,18 @@ class Blocks:
             setattr(self, name, values)
         self.doc = self.rank[self.row] if len(self.row) else self.row
 
+    def strings(self, among: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """(key, start, block) of every 50-byte string in the blocks ``among``, part by part."""
+        for i in range(0, len(among), SLICE // 64):
+            part = among[i:i + SLICE // 64]
+            size = self.stop[part] - self.start[part]
+            local = np.cumsum(size) - size
+            hashes = PrefixHashes(self.text[np.arange(size.sum()) + np.repeat(self.start[part] - local, size)])
+            n = size - LENGTH + 1
+            inside = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+            yield (scrambled(hashes.of(np.repeat(local, n) + inside, LENGTH)), np.repeat(self.start[part], n) + inside,
+                   np.repeat(part, n))
+
     def _slice(self, first: int, last: int) -> tuple[np.ndarray, ...]:
         low, high = self.edges[first], self.edges[last]
         text = self.text[low:high]
@@ -220,27 +237,48 @@ def _table(rows: list[tuple], schema: pa.Schema) -> pa.Table:
     return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
 
 
-ANCHORS = pa.schema([("grp", pa.int64()), ("shard", pa.int64()), ("anchors", pa.binary())])
+# "around" counts the different texts around each anchor.
+ANCHORS = pa.schema([("grp", pa.int64()), ("shard", pa.int64()), ("anchors", pa.binary()), ("around", pa.binary())])
+# "crowded" is null for the texts around anchors. For single strings it holds their
+# anchors; each string is then an anchor of its own.
 TEXTS = pa.schema([("grp", pa.int64()), ("shard", pa.int64()), ("anchors", pa.binary()), ("docs", pa.binary()),
-                   ("shape", pa.binary()), ("texts", pa.binary())])
-FOUND = pa.schema([("grp", pa.int64()), ("keys", pa.binary()), ("windows", pa.binary())])
+                   ("shape", pa.binary()), ("texts", pa.binary()), ("crowded", pa.binary())])
+# For single strings, "windows" holds the smallest document of the group in which the string is a repeat.
+FOUND = pa.schema([("grp", pa.int64()), ("keys", pa.binary()), ("windows", pa.binary()), ("crowded", pa.binary())])
+
+
+def _counted_anchors(blocks: Blocks) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct anchors in order, and how many different texts are around each."""
+    order = np.lexsort((blocks.key, blocks.anchor))
+    anchor, key = blocks.anchor[order], blocks.key[order]
+    first = np.diff(anchor, prepend=~anchor[:1]) != 0
+    different = first | (np.diff(key, prepend=~key[:1]) != 0)
+    starts = np.flatnonzero(first)
+    return anchor[starts], np.add.reduceat(different, starts, dtype=np.int32) if len(starts) else np.empty(0, np.int32)
 
 
 def _send_anchors(shards: int):
     def send(key: Key, documents: pa.Table) -> pa.Table:
-        anchors = np.sort(Blocks(documents).anchor)
-        anchors = anchors[np.diff(anchors, prepend=~anchors[:1]) != 0]
-        return _table([(key[0].as_py(), s, a.tobytes()) for s, _, a in _dealt(_shard_of(anchors, shards), anchors)], ANCHORS)
+        anchors, around = _counted_anchors(Blocks(documents))
+        return _table([(key[0].as_py(), s, a.tobytes(), n.tobytes())
+                       for s, _, a, n in _dealt(_shard_of(anchors, shards), anchors, around)], ANCHORS)
 
     return send
 
 
 def _repeated_anchors(key: Key, sent: pa.Table) -> pa.Table:
     groups, anchors = sent.column("grp").to_pylist(), _numbers(sent.column("anchors"), U64)
-    values, counts = np.unique(np.concatenate(anchors), return_counts=True)
-    values = values[counts > 1]
-    back = [(g, key[0].as_py(), a[np.isin(a, values, assume_unique=True)].tobytes()) for g, a in zip(groups, anchors)]
-    return _table([row for row in back if row[2]], ANCHORS)
+    values, of, counts = np.unique(np.concatenate(anchors), return_inverse=True, return_counts=True)
+    around = np.bincount(of, np.concatenate(_numbers(sent.column("around"), np.int32)), len(values))
+    around = np.minimum(around, np.iinfo(np.int32).max).astype(np.int32)
+    rows, first = [], 0
+    for g, a in zip(groups, anchors):
+        own = of[first:first + len(a)]
+        first += len(a)
+        own = own[counts[own] > 1]
+        if len(own):
+            rows.append((g, key[0].as_py(), values[own].tobytes(), around[own].tobytes()))
+    return _table(rows, ANCHORS)
 
 
 def _distinct(blocks: Blocks, among: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -253,24 +291,54 @@ def _distinct(blocks: Blocks, among: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return firsts, owner
 
 
+def _crowded_strings(blocks: Blocks, among: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(key, start, block) of each distinct string in the blocks ``among``, in the two smallest documents that hold it.
+
+    Where the first of the two is no repeat, the second and all later ones are.
+    """
+    parts = [tuple(x[_two_smallest(part[0], blocks.doc[part[2]])] for x in part) for part in blocks.strings(among)]
+    key, start, block = (np.concatenate(x) for x in zip(*parts))
+    kept = _two_smallest(key, blocks.doc[block])
+    return key[kept], start[kept], block[kept]
+
+
+def _two_smallest(key: np.ndarray, doc: np.ndarray) -> np.ndarray:
+    order = np.lexsort((doc, key))
+    new = np.diff(key[order], prepend=~key[order[:1]]) != 0
+    order = order[new | (np.diff(doc[order], prepend=-1) != 0)]  # one row for each string and document
+    new = np.flatnonzero(np.diff(key[order], prepend=~key[order[:1]]) != 0)
+    return order[np.arange(len(order)) - np.repeat(new, np.diff(new, append=len(order))) < 2]
+
+
 def _send_texts(shards: int):
     def send(key: Key, documents: pa.Table, repeated: pa.Table) -> pa.Table:
         if not documents.num_rows:
             return TEXTS.empty_table()
         blocks = Blocks(documents)
         elsewhere = np.concatenate([np.empty(0, U64), *_numbers(repeated.column("anchors"), U64)])
+        around = np.concatenate([np.empty(0, np.int32), *_numbers(repeated.column("around"), np.int32)])
         order = np.lexsort((blocks.doc, blocks.anchor))
         anchor, doc = blocks.anchor[order], blocks.doc[order]
         several = anchor[1:][(anchor[1:] == anchor[:-1]) & (doc[1:] != doc[:-1])]
         among = np.flatnonzero(np.isin(blocks.anchor, np.concatenate([elsewhere, several])))
         firsts, _ = _distinct(blocks, among)
+        here, n = _counted_anchors(blocks)
+        crowded = np.isin(blocks.anchor[firsts], np.concatenate([elsewhere[around > CROWDED], here[n > CROWDED]]))
         rows = []
-        for s, _, i in _dealt(_shard_of(blocks.anchor[firsts], shards), firsts):
-            shape = np.stack([blocks.at[i] - blocks.start[i], blocks.stop[i] - blocks.start[i]]).astype(np.uint8)
-            sizes = shape[1].astype(np.int64)
-            inside = np.arange(sizes.sum()) + np.repeat(blocks.start[i] - np.cumsum(sizes) + sizes, sizes)
-            rows.append((key[0].as_py(), s, blocks.anchor[i].tobytes(), blocks.ids[blocks.row[i]].tobytes(),
-                         shape.tobytes(), blocks.text[inside].tobytes()))
+
+        def add(shard, anchors, block, start, stop, at, crowd):
+            for s, _, a, i, start, stop, at in _dealt(shard, anchors, block, start, stop, at):
+                shape = np.stack([at - start, stop - start]).astype(np.uint8)
+                sizes = shape[1].astype(np.int64)
+                inside = np.arange(sizes.sum()) + np.repeat(start - np.cumsum(sizes) + sizes, sizes)
+                rows.append((key[0].as_py(), s, a.tobytes(), blocks.ids[blocks.row[i]].tobytes(), shape.tobytes(),
+                             blocks.text[inside].tobytes(), blocks.anchor[i].tobytes() if crowd else None))
+
+        i = firsts[~crowded]
+        add(_shard_of(blocks.anchor[i], shards), blocks.anchor[i], i, blocks.start[i], blocks.stop[i], blocks.at[i], False)
+        if crowded.any():
+            keys, start, i = _crowded_strings(blocks, firsts[crowded])
+            add(_shard_of(keys, shards), keys, i, start, start + LENGTH, start, True)
         return _table(rows, TEXTS)
 
     return send
@@ -363,22 +431,43 @@ def _sorted_windows(anchor, doc, ahead, offset, size, text) -> np.ndarray:
 
 
 def _sort_suffixes(key: Key, sent: pa.Table) -> pa.Table:
-    groups = sent.column("grp").to_pylist()
-    anchors = _numbers(sent.column("anchors"), U64)
+    groups, crowded = sent.column("grp").to_pylist(), sent.column("crowded").to_pylist()
+    anchors, docs = _numbers(sent.column("anchors"), U64), _numbers(sent.column("docs"), np.int64)
     shape = np.concatenate([s.reshape(2, -1) for s in _numbers(sent.column("shape"), np.uint8)], axis=1).astype(np.int64)
-    keys, windows = earlier_windows(np.concatenate(anchors), np.concatenate(_numbers(sent.column("docs"), np.int64)),
-                                    shape[0], shape[1], np.concatenate(_numbers(sent.column("texts"), np.uint8)))
+    keys, windows = earlier_windows(np.concatenate(anchors), np.concatenate(docs), shape[0], shape[1],
+                                    np.concatenate(_numbers(sent.column("texts"), np.uint8)))
     rows, first = [], 0
-    for g, a in zip(groups, anchors):
-        hit = first + np.flatnonzero(windows[first:first + len(a)])
-        first += len(a)
+    for g, d, c in zip(groups, docs, crowded):
+        hit = np.flatnonzero(windows[first:first + len(d)])
         if len(hit):
-            rows.append((g, keys[hit].tobytes(), windows[hit].tobytes()))
+            found = keys[first + hit].tobytes()
+            if c is None:
+                rows.append((g, found, windows[first + hit].tobytes(), None))
+            else:
+                rows.append((g, found, d[hit].tobytes(), np.frombuffer(c, U64)[hit].tobytes()))
+        first += len(d)
     return _table(rows, FOUND)
 
 
-def removed_bytes(blocks: Blocks, found_keys: np.ndarray, found_windows: np.ndarray) -> np.ndarray:
+def _cover_crowded(blocks: Blocks, found: pa.Table, covered: np.ndarray) -> None:
+    """Count the single strings found in smaller documents into ``covered``."""
+    keys, since = (np.concatenate(_numbers(found.column(c), k)) for c, k in (("keys", U64), ("windows", np.int64)))
+    order = np.lexsort((since, keys))
+    order = order[np.diff(keys[order], prepend=~keys[order[:1]]) != 0]
+    keys, since = keys[order], since[order]
+    anchors = np.unique(np.concatenate(_numbers(found.column("crowded"), U64)))
+    for key, start, block in blocks.strings(np.flatnonzero(np.isin(blocks.anchor, anchors))):
+        at = np.minimum(np.searchsorted(keys, key), len(keys) - 1)
+        hit = start[(keys[at] == key) & (blocks.ids[blocks.row[block]] >= since[at])]
+        np.add.at(covered, hit, 1)
+        np.add.at(covered, hit + LENGTH, -1)
+
+
+def removed_bytes(blocks: Blocks, found: pa.Table) -> np.ndarray:
     """For each byte of the group's text, whether it is removed."""
+    single = found.filter(pc.is_valid(found.column("crowded")))
+    found = found.filter(pc.is_null(found.column("crowded")))
+    found_keys, found_windows = (np.concatenate([np.empty(0, U64), *_numbers(found.column(c), U64)]) for c in ("keys", "windows"))
     covered = np.zeros(len(blocks.text) + 1, np.int32)
     if len(blocks.key):
         _, owner = _distinct(blocks, np.arange(len(blocks.key)))
@@ -395,6 +484,8 @@ def removed_bytes(blocks: Blocks, found_keys: np.ndarray, found_windows: np.ndar
                 starts = blocks.start[hit[(windows >> U64(t)) & U64(1) == 1]] + t
                 np.add.at(covered, starts, 1)
                 np.add.at(covered, starts + LENGTH, -1)
+        if single.num_rows:
+            _cover_crowded(blocks, single, covered)
     return np.cumsum(covered[:-1], out=covered[:-1]) > 0
 
 
@@ -406,8 +497,7 @@ def _kept(documents: pa.Table, found: pa.Table) -> Iterator[tuple[Blocks, int, n
     """Of each document: its row in the blocks' table, which bytes are removed, and those that stay."""
     if documents.num_rows:
         blocks = Blocks(documents)
-        removed = removed_bytes(blocks, np.concatenate([np.empty(0, U64), *_numbers(found.column("keys"), U64)]),
-                                np.concatenate([np.empty(0, U64), *_numbers(found.column("windows"), U64)]))
+        removed = removed_bytes(blocks, found)
         for i in range(len(blocks.ids)):
             part = slice(blocks.edges[i], blocks.edges[i + 1])
             yield blocks, i, removed[part], blocks.text[part][~removed[part]].tobytes()
@@ -435,11 +525,11 @@ def _with_findings(docs: DataFrame, *columns):
     groups = 1 + size // GROUP_BYTES
     by_group = docs.select(F.pmod(F.xxhash64("doc_id"), F.lit(groups)).alias("grp"), "doc_id",
                            F.col("text").cast("binary").alias("text"), *columns).groupBy("grp")
-    anchors = by_group.applyInArrow(_send_anchors(groups), "grp long, shard long, anchors binary")
-    repeated = anchors.groupBy("shard").applyInArrow(_repeated_anchors, "grp long, shard long, anchors binary")
+    anchors = by_group.applyInArrow(_send_anchors(groups), "grp long, shard long, anchors binary, around binary")
+    repeated = anchors.groupBy("shard").applyInArrow(_repeated_anchors, "grp long, shard long, anchors binary, around binary")
     texts = by_group.cogroup(repeated.groupBy("grp")).applyInArrow(
-        _send_texts(groups), "grp long, shard long, anchors binary, docs binary, shape binary, texts binary")
-    found = texts.groupBy("shard").applyInArrow(_sort_suffixes, "grp long, keys binary, windows binary")
+        _send_texts(groups), "grp long, shard long, anchors binary, docs binary, shape binary, texts binary, crowded binary")
+    found = texts.groupBy("shard").applyInArrow(_sort_suffixes, "grp long, keys binary, windows binary, crowded binary")
     return by_group.cogroup(found.groupBy("grp"))
 
 

@@ -4,6 +4,9 @@ import hashlib
 import random
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+import pytest
 
 from telemetra.llm import suffix_dedup
 
@@ -58,6 +61,34 @@ def test_passages_over_many_groups(spark, monkeypatch):
     check(spark, passages())
 
 
+def phrases():
+    """Short phrases in most documents, each time with other text around them, and a few longer shared ones."""
+    rng = random.Random(5)
+    noise = lambda n: "".join(rng.choice("abcdefgh ") for _ in range(n))
+    common = ["a phrase of thirty bytes or so.", "all rights reserved", "forty nine bytes that stand in a great many texts"]
+    tails = [noise(12) for _ in range(6)]
+    docs = [(i * 13 % 997, noise(rng.randint(0, 40)) + rng.choice(tails) + rng.choice(common) + rng.choice(tails)
+             + noise(rng.randint(0, 40))) for i in range(400)]
+    return docs + [(998, docs[3][1]), (-1, docs[200][1])]
+
+
+@pytest.mark.parametrize("group_bytes", [2000, 8 << 20])
+def test_common_phrases_with_other_text_around(spark, monkeypatch, group_bytes):
+    monkeypatch.setattr(suffix_dedup, "GROUP_BYTES", group_bytes)
+    monkeypatch.setattr(suffix_dedup, "CROWDED", 5)
+    check(spark, phrases())
+    check(spark, passages())
+
+
+def test_texts_around_a_crowded_anchor_spread_over_shards(monkeypatch):
+    monkeypatch.setattr(suffix_dedup, "CROWDED", 100)
+    documents = pa.table({"doc_id": range(300), "text": [f"{i:040d} the very same phrase {i:040d}".encode() for i in range(300)]})
+    sent = suffix_dedup._send_texts(16)((pa.scalar(0),), documents, suffix_dedup.ANCHORS.empty_table())
+    crowded = sent.filter(pc.is_valid(sent["crowded"]))
+    sizes = [len(x) for x in crowded["docs"].to_pylist()]
+    assert len(sizes) == 16 and max(sizes) < 2 * min(sizes)
+
+
 def test_given_documents(spark, odd_dir, monkeypatch):
     monkeypatch.setattr(suffix_dedup, "GROUP_BYTES", 300_000)
     check(spark, [(r.doc_id, r.text) for r in spark.read.parquet(f"{odd_dir}/documents.parquet").limit(400).collect()])
