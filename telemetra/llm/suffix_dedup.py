@@ -226,7 +226,7 @@ def _dealt(shard: np.ndarray, *columns: np.ndarray) -> Iterator[tuple]:
 
 
 def _shard_of(anchor: np.ndarray, shards: int) -> np.ndarray:
-    return ((anchor >> U64(20)) % U64(shards)).astype(np.int64)
+    return ((anchor >> U64(32)) % U64(shards)).astype(np.int64)
 
 
 def _numbers(column: pa.ChunkedArray, kind) -> list[np.ndarray]:
@@ -237,7 +237,8 @@ def _table(rows: list[tuple], schema: pa.Schema) -> pa.Table:
     return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
 
 
-# "around" counts the different texts around each anchor.
+# Half of each anchor's hash: in the few cases where two of a shard agree, a few texts more are compared.
+# "around" counts the different texts around each.
 ANCHORS = pa.schema([("grp", pa.int64()), ("shard", pa.int64()), ("anchors", pa.binary()), ("around", pa.binary())])
 # "crowded" is null for the texts around anchors. For single strings it holds their
 # anchors; each string is then an anchor of its own.
@@ -260,14 +261,14 @@ def _counted_anchors(blocks: Blocks) -> tuple[np.ndarray, np.ndarray]:
 def _send_anchors(shards: int):
     def send(key: Key, documents: pa.Table) -> pa.Table:
         anchors, around = _counted_anchors(Blocks(documents))
-        return _table([(key[0].as_py(), s, a.tobytes(), n.tobytes())
+        return _table([(key[0].as_py(), s, a.astype(np.uint32).tobytes(), n.tobytes())
                        for s, _, a, n in _dealt(_shard_of(anchors, shards), anchors, around)], ANCHORS)
 
     return send
 
 
 def _repeated_anchors(key: Key, sent: pa.Table) -> pa.Table:
-    groups, anchors = sent.column("grp").to_pylist(), _numbers(sent.column("anchors"), U64)
+    groups, anchors = sent.column("grp").to_pylist(), _numbers(sent.column("anchors"), np.uint32)
     values, of, counts = np.unique(np.concatenate(anchors), return_inverse=True, return_counts=True)
     around = np.bincount(of, np.concatenate(_numbers(sent.column("around"), np.int32)), len(values))
     around = np.minimum(around, np.iinfo(np.int32).max).astype(np.int32)
@@ -315,15 +316,17 @@ def _send_texts(shards: int):
         if not documents.num_rows:
             return TEXTS.empty_table()
         blocks = Blocks(documents)
-        elsewhere = np.concatenate([np.empty(0, U64), *_numbers(repeated.column("anchors"), U64)])
+        elsewhere = np.concatenate([np.empty(0, U64), *[
+            (U64(s) << U64(32)) | a for s, a in zip(repeated.column("shard").to_pylist(), _numbers(repeated.column("anchors"), np.uint32))]])
         around = np.concatenate([np.empty(0, np.int32), *_numbers(repeated.column("around"), np.int32)])
         order = np.lexsort((blocks.doc, blocks.anchor))
         anchor, doc = blocks.anchor[order], blocks.doc[order]
         several = anchor[1:][(anchor[1:] == anchor[:-1]) & (doc[1:] != doc[:-1])]
-        among = np.flatnonzero(np.isin(blocks.anchor, np.concatenate([elsewhere, several])))
+        sent = (_shard_of(blocks.anchor, shards).astype(U64) << U64(32)) | blocks.anchor.astype(np.uint32)
+        among = np.flatnonzero(np.isin(sent, elsewhere) | np.isin(blocks.anchor, several))
         firsts, _ = _distinct(blocks, among)
         here, n = _counted_anchors(blocks)
-        crowded = np.isin(blocks.anchor[firsts], np.concatenate([elsewhere[around > CROWDED], here[n > CROWDED]]))
+        crowded = np.isin(sent[firsts], elsewhere[around > CROWDED]) | np.isin(blocks.anchor[firsts], here[n > CROWDED])
         rows = []
 
         def add(shard, anchors, block, start, stop, at, crowd):
