@@ -97,11 +97,14 @@ def device_sessions(spark: SparkSession, data_dir: str, gap_seconds: float = 180
 
 def battery_replacement_check(spark: SparkSession, data_dir: str,
                               span: tuple[str, str] = DEFAULT_SPAN) -> DataFrame:
-    """Battery level just before and just after each battery replacement."""
+    """Battery level just before and just after each battery replacement.
+
+    Only readings of devices that had one are shuffled."""
     events = read_table(spark, data_dir, "maintenance_events").where(F.col("kind") == "battery_replaced") \
         .select("event_id", "device_id", "event_at")
     rd = readings(spark, data_dir).where(
-        F.col("device_id").isNotNull() & in_span("timestamp", span) & F.col("battery_level").isNotNull())
+        F.col("device_id").isNotNull() & in_span("timestamp", span) & F.col("battery_level").isNotNull()) \
+        .join(events.select("device_id").distinct(), "device_id", "left_semi")
     # Ties on timestamp take the lower level: one row per (device, timestamp).
     levels = rd.groupBy("device_id", "timestamp").agg(F.min("battery_level").alias("level"))
     ebucket = micros_bucket(F.col("event_at"), BUCKET_MICROS)

@@ -215,21 +215,13 @@ def temp_outliers(spark: SparkSession, data_dir: str, min_temps: int = 10, k: fl
 
 
 # ----- per-device views ----------------------------------------------------------------
-def _mode(counts: DataFrame, key: str, name: str) -> DataFrame:
-    """Most frequent non-NULL value per key from (key, value, __c) counts;
-    ties go to the smaller value."""
-    c = counts.where(F.col(name).isNotNull()).groupBy(key, name).agg(F.sum("__c").alias("__c"))
-    # The least (-count, value) is the largest count, then the smaller value.
-    return c.groupBy(key).agg(F.min_by(F.col(name), F.struct(-F.col("__c"), F.col(name))).alias(name))
-
-
 def device_profile(spark: SparkSession, data_dir: str, span: tuple[str, str] = DEFAULT_SPAN) -> DataFrame:
     """One row per device: volume, active period, dominant type and country,
-    and mean measures.
+    and mean measures. Of equally frequent types or countries, the smaller wins.
 
-    One scan: readings are first aggregated per (device, normalized type,
-    code); the per-device totals and both modes are computed from that small
-    table, whose shuffle Spark reuses for all three."""
+    One chain of aggregations over one scan: per (device, normalized type,
+    code), then per (device, type) and (device, code), then per device. Only
+    the first result is shuffled by device; the later steps stay in place."""
     df = readings(spark, data_dir).where(F.col("device_id").isNotNull())
     inside = in_span("timestamp", span)
     fine = df.groupBy("device_id", device_kind("device_type").alias("device_type"),
@@ -240,17 +232,27 @@ def device_profile(spark: SparkSession, data_dir: str, span: tuple[str, str] = D
         F.sum("temp").alias("__ts"), F.count("temp").alias("__tn"),
         F.sum("battery_level").alias("__bs"), F.count("battery_level").alias("__bn"),
     )
-    base = fine.groupBy("device_id").agg(
-        F.sum("__c").cast("bigint").alias("readings"),
+    totals = ["__c", "__ts", "__tn", "__bs", "__bn"]
+    named = fine.repartition("device_id").select("*", F.explode(F.array(
+        F.struct(F.lit("type").alias("part"), F.col("device_type").alias("value")),
+        F.struct(F.lit("code").alias("part"), F.col("cca3").alias("value")))).alias("by"))
+    counts = named.groupBy("device_id", "by").agg(
+        *[F.sum(c).alias(c) for c in totals], F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"))
+
+    def total(name):  # every reading counts once in each part
+        return F.sum(F.when(F.col("by.part") == "type", F.col(name)))
+
+    def most_frequent(part):
+        # The least (-count, value) is the largest count, then the smaller value.
+        value = F.col("by.value")
+        return F.min_by(value, F.when((F.col("by.part") == part) & value.isNotNull(), F.struct(-F.col("__c"), value)))
+
+    return counts.groupBy("device_id").agg(
+        total("__c").cast("bigint").alias("readings"),
         F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"),
-        (F.sum("__ts") / F.sum("__tn")).alias("temp_avg"),
-        (F.sum("__bs") / F.sum("__bn")).alias("battery_level_avg"),
-    )
-    kinds = _mode(fine, "device_id", "device_type")
-    codes = _mode(fine, "device_id", "cca3")
-    return base.join(kinds, "device_id", "left").join(codes, "device_id", "left").select(
-        "device_id", "readings", "first_ts", "last_ts", "device_type", "cca3",
-        "temp_avg", "battery_level_avg")
+        most_frequent("type").alias("device_type"), most_frequent("code").alias("cca3"),
+        (total("__ts") / total("__tn")).alias("temp_avg"),
+        (total("__bs") / total("__bn")).alias("battery_level_avg"))
 
 
 def latest_reading_per_device(spark: SparkSession, data_dir: str,

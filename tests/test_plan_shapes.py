@@ -41,3 +41,9 @@ def test_ordered_device_work_is_split_by_time_bucket(spark, small_dir):
 def test_device_picks_are_aggregates_not_device_wide_sorts(spark, small_dir):
     for df in (reports.latest_reading_per_device(spark, small_dir), reports.device_profile(spark, small_dir)):
         assert "Window" not in plan(df)
+
+
+def test_device_profile_reads_the_archive_once(spark, small_dir):
+    p = plan(reports.device_profile(spark, small_dir))
+    assert p.count("FileScan") == 1 and "Join" not in p
+    assert len(exchanges(p)) == 2
