@@ -33,6 +33,25 @@ def test_mix_meets_weights_and_repeats_itself(spark):
     assert Counter(r.doc_id for r in again.collect()) == Counter(r.doc_id for r in mix.collect())
 
 
+def test_every_document_gets_the_count_that_its_number_draws(spark):
+    rows = [(i, "x" * (1 + i % 9), "hot" if i % 3 else f"s{i % 6}") for i in range(1500)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    weights = {"hot": 1.0, "s0": 5.0, "s3": 0.5}
+    chars = Counter()
+    for _, text, source in rows:
+        chars[source] += len(text)
+    rate = {s: w / sum(weights.values()) * sum(chars.values()) / chars[s] for s, w in weights.items()}
+    drawn = dict(docs.select("doc_id", source_mix.uniform(3, F.col("doc_id"))).collect())
+    expected = Counter()
+    for i, _, source in rows:
+        below = term = math.exp(-rate[source])
+        while below <= drawn[i]:
+            expected[i] += 1
+            term *= rate[source] / expected[i]
+            below += term
+    assert Counter(r.doc_id for r in source_mix.mixed(docs, weights, seed=3).collect()) == expected
+
+
 def test_odd_rows(spark, odd_dir):
     docs = spark.createDataFrame([(1, None, None, 1), (2, "", "a", 2), (2, "", "a", 2), (3, "text", None, 3)],
                                  "doc_id long, text string, source string, rate int")
