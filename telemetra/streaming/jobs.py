@@ -28,16 +28,25 @@ from telemetra.plans.reports import daily_country_rows
 from telemetra.schemas import ARCHIVE_COLUMNS, BRONZE_SCHEMA, DEFAULT_SPAN
 from telemetra.sources.fs import HadoopFS
 from telemetra.sources.landing import parse_json_column
-from telemetra.sources.versioned import VersionedTable
+from telemetra.sources.versioned import CommitConflict, VersionedTable
 
 
 # ----- sources ------------------------------------------------------------------
+def batch_files(spark: SparkSession, root: str, least: int, batches: int) -> int:
+    """Files for each micro-batch, so that all files under root take about `batches` of them at most.
+
+    A micro-batch costs seconds whatever it holds, for its commits and state; a
+    backlog of very many files therefore gets larger ones, not more."""
+    return max(least, -(-HadoopFS(spark, root).file_count(root) // batches))
+
+
 def landing_stream(spark: SparkSession, landing_root: str, files_per_batch: int = 8,
                    keep: tuple[str, ...] = ()) -> DataFrame:
     """Landing JSON-lines files as a stream of bronze rows, parsed like the
-    batch reader. keep=("arrived_at",) adds when the row's file was last
-    written."""
-    lines = (spark.readStream.format("text").option("maxFilesPerTrigger", files_per_batch)
+    batch reader, files_per_batch or more at a time. keep=("arrived_at",) adds
+    when the row's file was last written."""
+    lines = (spark.readStream.format("text")
+             .option("maxFilesPerTrigger", batch_files(spark, landing_root, files_per_batch, batches=20))
              .option("recursiveFileLookup", "true").load(landing_root))
     return parse_json_column(lines.select("value", F.col("_metadata.file_modification_time").alias("arrived_at")),
                              "value", keep=list(keep))
@@ -71,12 +80,17 @@ def batch_name(spark: SparkSession, checkpoint: str, batch_id: int) -> str:
 
 
 def append_once(table: VersionedTable, checkpoint: str) -> Callable[[DataFrame, int], None]:
-    """foreachBatch sink: append each micro-batch as one version, once."""
+    """foreachBatch sink: append each micro-batch as one version, once, even
+    if a stream that was just stopped is still committing the same one."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         name = batch_name(table.spark, checkpoint, batch_id)
         if name not in table.committed_params("stream_batch"):
-            table.append(batch, operation="stream_append", params={"stream_batch": name})
+            try:
+                table.append(batch, operation="stream_append", params={"stream_batch": name})
+            except CommitConflict:
+                if name not in table.committed_params("stream_batch"):
+                    raise
 
     return sink
 

@@ -23,3 +23,12 @@ def test_any_date_counts_and_future_clocks_close_nothing(spark, tmp_path):
     rows = jobs.late_drop_windows(spark, str(landing), str(tmp_path / "out"), str(tmp_path / "checkpoint"), files_per_batch=1)
     got = {(r.start, r.readings) for r in rows.selectExpr("string(window_start) AS start", "readings").collect()}
     assert got == {("2031-06-10 10:00:00", 2), ("2031-06-10 12:00:00", 1)}
+
+
+def test_a_backlog_of_many_files_takes_few_micro_batches(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for i in range(100):
+        (landing / f"devices-{i:03d}.json").write_text(json.dumps({"device_id": i, "cca3": "ESP", "temp": i}) + "\n")
+    gold = jobs.country_gold_stream(spark, str(landing), str(tmp_path / "gold"), str(tmp_path / "ck"), files_per_batch=1)
+    assert gold.latest() <= 20 and [tuple(r) for r in gold.read().collect()] == [("ESP", 49.5, None)]
