@@ -227,7 +227,8 @@ def apply_insert_batches(spark: SparkSession, queue_root: str, schema, table: Ve
         table.append_batches(stamp_missing(batch), "batch_id", operation="stream_insert",
                              delivery=batch_name(spark, checkpoint, batch_id))
 
-    src = parquet_stream(spark, queue_root, schema).select(schema.fieldNames())
+    files = batch_files(spark, queue_root, least=1, batches=40)
+    src = parquet_stream(spark, queue_root, schema, files).select(schema.fieldNames())
     run_to_end(start(src, checkpoint, sink))
     return table
 
