@@ -152,10 +152,15 @@ def bag_diff(before: DataFrame, after: DataFrame, columns: list[str]) -> DataFra
     """Rows whose count differs between two bags (NULL equal to NULL), with
     change 'removed' or 'added' and the number of copies. One shuffle: both
     sides are tagged +1/-1, unioned and summed per row value."""
-    tagged = before.select(*columns, F.lit(-1).alias("__d")).unionByName(
-        after.select(*columns, F.lit(1).alias("__d"))
-    )
-    net = tagged.groupBy(*columns).agg(F.sum("__d").alias("__net")).where("__net != 0")
+    return net_diff(before.select(*columns, F.lit(-1).alias("change")).unionByName(
+        after.select(*columns, F.lit(1).alias("change"))))
+
+
+def net_diff(signed: DataFrame) -> DataFrame:
+    """What signed rows (change 1 or -1) amount to: each row value that came or
+    went on the whole, with change 'removed' or 'added' and the number of copies."""
+    columns = [c for c in signed.columns if c != "change"]
+    net = signed.groupBy(*columns).agg(F.sum("change").alias("__net")).where("__net != 0")
     return net.select(
         *columns,
         F.when(F.col("__net") < 0, F.lit("removed")).otherwise(F.lit("added")).alias("change"),

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from telemetra.sources.versioned import VersionedTable, part_key
@@ -17,12 +17,24 @@ from telemetra.sources.versioned import VersionedTable, part_key
 COPIES = 10_000
 
 
+def _reads_more(part, later) -> bool:
+    """Whether both are the same folder, read up to a value that is larger in the later one."""
+    return (isinstance(part, dict) and isinstance(later, dict) and part["path"] == later["path"]
+            and "max" in part["where"] and "max" in later["where"] and part["where"]["max"] < later["where"]["max"])
+
+
+def _listed(deletes: list[dict]) -> Column:
+    """1 for a row that some inline deletion set lists, else 0."""
+    listed = [F.coalesce(F.col(d["column"]).isin(d["values"]), F.lit(False)) for d in deletes]
+    return reduce(Column.__or__, listed).cast("int")
+
+
 def row_changes(table: VersionedTable, before: int | None, after: int) -> DataFrame:
     """The table's columns and ``change`` for every row that differs between two versions.
 
     Without a version before, every row is new. Only data folders that one version
     has and the other has not are read, and of folders that both have the rows
-    that were deleted in between."""
+    that were deleted or came back in between."""
     schema = table.schema(after)
 
     def folders(version: int | None) -> dict:
@@ -40,15 +52,29 @@ def row_changes(table: VersionedTable, before: int | None, after: int) -> DataFr
         rows = reduce(table.without_deleted, deletes, table.part_rows(part, schema))
         frames.append(rows.withColumn("change", F.lit(change)))
 
+    for key in [k for k in new if k not in old]:
+        # A folder of which the later version reads more: only that is new.
+        part, has = new[key]
+        less = next((k for k, (p, had) in old.items() if k not in new and had == has and _reads_more(p, part)), None)
+        if less is not None:
+            above = part["where"] | {"above": old.pop(less)[0]["where"]["max"]}
+            add(part | {"where": above}, has, 1)
+            del new[key]
     for key in old.keys() | new.keys():
         part, had = old.get(key, (None, []))
         kept, has = new.get(key, (None, []))
-        if part is not None and kept is not None and all(d in has for d in had):
-            rows = reduce(table.without_deleted, had, table.part_rows(part, schema))
-            for deleted in (d for d in has if d not in had):
-                frames.append(table.without_deleted(rows, deleted, keep=False).withColumn("change", F.lit(-1)))
-                rows = table.without_deleted(rows, deleted)
-            continue
+        if part is not None and kept is not None:
+            lifted, set_since = [d for d in had if d not in has], [d for d in has if d not in had]
+            rows = reduce(table.without_deleted, [d for d in had if d in has], table.part_rows(part, schema))
+            if not lifted or not set_since:
+                for deleted in lifted or set_since:
+                    frames.append(table.without_deleted(rows, deleted, keep=False)
+                                  .withColumn("change", F.lit(1 if lifted else -1)))
+                    rows = table.without_deleted(rows, deleted)
+                continue
+            if all("values" in d for d in lifted + set_since):
+                frames.append(rows.withColumn("change", _listed(lifted) - _listed(set_since)).where("change != 0"))
+                continue
         if part is not None:
             add(part, had, -1)
         if kept is not None:

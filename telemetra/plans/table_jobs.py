@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from telemetra.operators import changes
 from telemetra.plans import layers
+from telemetra.operators.row_changes import row_changes
 from telemetra.schemas import BRONZE_COLUMNS, BRONZE_SCHEMA, TYPE_SHORT_NAMES
 from telemetra.session import Workspace
 from telemetra.sources import catalog
@@ -192,13 +193,12 @@ def table_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def version_changes(table: VersionedTable) -> DataFrame:
     """Per version: operation, rows, and rows added and removed against the
-    version before (as bags; version 0 adds all its rows). One bag difference
-    per consecutive pair, each a single shuffle."""
+    version before (as bags; version 0 adds all its rows). Only rows that a version
+    deleted, wrote or brought back are compared."""
     from functools import reduce
 
     from pyspark.sql import DataFrame as _DF
 
-    cols = table.schema().fieldNames()
     frames = []
     zero = F.lit(0).cast("bigint")
     for v in table.versions():
@@ -207,7 +207,7 @@ def version_changes(table: VersionedTable) -> DataFrame:
                                      (F.lit(1) if v == 0 else F.lit(0)).cast("bigint").alias("a"),
                                      zero.alias("m"))
         if v > 0:
-            d = changes.bag_diff(table.read(v - 1), table.read(v), cols)
+            d = changes.net_diff(row_changes(table, v - 1, v))
             parts = parts.unionByName(d.select(
                 zero.alias("r"),
                 F.when(F.col("change") == "added", F.col("copies")).otherwise(0).cast("bigint").alias("a"),
