@@ -254,7 +254,7 @@ def version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bag difference between version 0 and the table after the delete statements."""
     ws = Workspace(spark, "version_diff")
     table = run_delete_statements(spark, data_dir, ws)
-    return changes.bag_diff(table.read(0), table.read(), BRONZE_COLUMNS)
+    return changes.net_diff(row_changes(table, 0, table.latest()))
 
 
 def variant_result_check(spark: SparkSession, data_dir: str) -> DataFrame:
