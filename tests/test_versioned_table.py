@@ -8,9 +8,10 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from telemetra.functions.columns import recode
+from telemetra.functions.columns import recode, row_digest
 from telemetra.operators import changes
-from telemetra.sources import catalog
+from telemetra.operators.row_changes import row_changes
+from telemetra.sources import catalog, versioned
 from telemetra.sources.versioned import SchemaMismatch, VersionedTable, VersionNotFound
 
 SCHEMA = "k bigint, v string"
@@ -249,3 +250,39 @@ def test_stepped_updates_match_one_by_one_updates(spark, steps):
     assert a.latest() == b.latest() == len(steps)
     for v in range(len(steps) + 1):
         assert rows(a.read(v)) == rows(b.read(v))
+
+
+def test_many_one_key_deletes_and_batches_take_few_commit_records(spark, monkeypatch):
+    monkeypatch.setattr(versioned, "_RUN", 100)
+    t = fresh(spark)
+    t.create(spark.range(300).selectExpr("id AS k", "'x' AS v"))
+    assert changes.delete_keys(t, spark.range(250).selectExpr("id AS k"), "k", "k") == list(range(1, 251))
+    named = spark.range(120).selectExpr("concat('day', id) AS b", "id + 1000 AS k", "'y' AS v")
+    assert t.append_batches(named, "b") == list(range(251, 371))
+    assert len(t.fs.list(f"{t.root}/_log")) == 1 + 3 + 2
+    again = VersionedTable(spark, t.root)
+    assert again.latest() == 370
+    for version, rows_left in ((0, 300), (1, 299), (101, 199), (250, 50), (251, 51), (360, 160), (370, 170)):
+        assert again.read(version).count() == rows_left
+    assert again.record(101)["params"] == {"key": 100} and again.record(360)["params"] == {"batch": "day109"}
+    assert again.append_batches(named, "b") == []
+    with pytest.raises(VersionNotFound):
+        again.record(371)
+
+
+def test_changes_between_any_two_versions_are_exact_and_read_only_what_changed(spark):
+    t = fresh(spark)
+    t.create(spark.createDataFrame([(1, "a"), (1, "a"), (2, "b"), (3, "c"), (4, None), (None, "a")], SCHEMA))
+    changes.update_equal_steps(t, "v", [("a", "x"), ("b", "y"), ("c", "z")])
+    changes.delete_keys(t, spark.createDataFrame([(1,), (4,)], "k bigint"), "k", "k")
+    t.restore(0)
+    for before, after in ((0, 3), (1, 2), (3, 1), (2, 5), (0, 5), (5, 6), (4, 5)):
+        got = changes.net_diff(row_changes(t, before, after))
+        assert rows(got) == rows(changes.bag_diff(t.read(before), t.read(after), ["k", "v"])), (before, after)
+    # The second update meets only the rows it changes: one deleted, one written.
+    assert row_changes(t, 1, 2).count() == 2 and row_changes(t, 3, 0).count() == 10
+
+
+def test_row_digests_tell_apart_where_nulls_stand(spark):
+    df = spark.createDataFrame([(None, 5), (5, None), (5, None)], "a bigint, b bigint")
+    assert df.select(*row_digest(["a", "b"])).distinct().count() == 2
