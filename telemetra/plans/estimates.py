@@ -3,9 +3,8 @@
 * distinct devices: HyperLogLog++ (``approx_count_distinct``);
 * quantiles: Greenwald-Khanna summaries (``percentile_approx``);
 * heavy devices: a frequent-items sketch (``approx_top_k``);
-* stratified sample: the smallest hashes of each stratum's rows, cut per task
-  before the shuffle, so a stratum holding a third of all rows is never sorted
-  in one task.
+* stratified sample: the smallest hashes of each stratum's rows, cut before the
+  shuffle, so a stratum holding a third of all rows is never sorted in one task.
 """
 
 from __future__ import annotations
@@ -64,8 +63,18 @@ def stratified_sample(df: DataFrame, stratum: F.Column, row_id: list[F.Column],
     """Exactly min(per_stratum, n) rows of each stratum, drawn uniformly without
     replacement: those with the smallest hashes of the seed and row_id, which
     must tell rows apart and not depend on how the input is split into tasks.
-    Spark keeps at most per_stratum rows of a stratum per task before it shuffles."""
+
+    Hashes are first counted in equal ranges per stratum. Only rows up to the
+    range that holds the last one wanted are then sorted, so no task sorts its input."""
     keyed = df.withColumn("stratum", stratum).withColumn("__key", F.xxhash64(F.lit(seed), *row_id))
+    keyed = keyed.withColumn("__range", F.shiftright("__key", 52))
+    so_far = Window.partitionBy("stratum").orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    last = (keyed.groupBy("stratum", "__range").agg(F.count("*").alias("__n"))
+            .withColumn("__before", F.coalesce(F.sum("__n").over(so_far), F.lit(0)))
+            .where(F.col("__before") < per_stratum)
+            .groupBy(F.col("stratum").alias("__stratum")).agg(F.max("__range").alias("__last")))
+    keyed = keyed.join(F.broadcast(last), F.col("stratum").eqNullSafe(F.col("__stratum"))
+                       & (F.col("__range") <= F.col("__last"))).drop("__range", "__stratum", "__last")
     rank = F.row_number().over(Window.partitionBy("stratum").orderBy("__key"))
     return keyed.withColumn("__rank", rank).where(F.col("__rank") <= per_stratum).drop("__key", "__rank")
 
