@@ -26,7 +26,7 @@ from telemetra.functions.columns import (
 from telemetra.functions.columns import IPV4_PATTERN, IPV6_PATTERN
 from telemetra.plans.layers import sort_nulls_first
 from telemetra.schemas import ARCHIVE_COLUMNS, BRONZE_COLUMNS, DEFAULT_SPAN, TEMP_ERROR_CODE
-from telemetra.sources.tables import readings
+from telemetra.sources.tables import readings, table_parts
 
 
 def _count() -> F.Column:
@@ -81,8 +81,12 @@ def readings_of_type(spark: SparkSession, data_dir: str, device_type: str = "sen
 
 
 def dedup_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per distinct archive row (all twelve columns, NULL equal to NULL)."""
-    return readings(spark, data_dir).select(ARCHIVE_COLUMNS).distinct()
+    """One row per distinct archive row (all twelve columns, NULL equal to NULL).
+
+    Rows are dealt out first, in more parts the larger the table is, so a task
+    holds few of them; repeats are too rare for counting them before that."""
+    rows = readings(spark, data_dir).select(ARCHIVE_COLUMNS)
+    return rows.repartition(table_parts(spark, data_dir, "device_readings"), *ARCHIVE_COLUMNS).distinct()
 
 
 def top_devices_by_readings(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
