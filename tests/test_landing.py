@@ -12,6 +12,7 @@ import pytest
 
 from telemetra.plans import ingest, reports
 from telemetra.schemas import BRONZE_COLUMNS
+from telemetra.session import Workspace
 from telemetra.sources.landing import parse_json_column, read_json_lines
 
 INT_FIELDS = {"device_id", "temp", "signal", "battery_level", "c02_level"}
@@ -204,3 +205,23 @@ def test_day_ingest_resumes_after_a_stop(spark, small_dir):
     assert days == sorted(days) and len(days) == len(set(days))
     assert Counter(tuple(r) for r in t.read().collect()) == \
         Counter(tuple(r) for r in parse_json_column(lines).collect())
+
+
+def test_lines_are_parsed_once_for_both_tables(spark, monkeypatch):
+    plans = []
+    store = ingest.layers.store_layer
+
+    def stored(session, df, *names):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return store(session, df, *names)
+
+    monkeypatch.setattr(ingest.layers, "store_layer", stored)
+    # Made-up lines: a reading, one that was cut off, and text after an object.
+    texts = ['{"device_id": 1, "timestamp": 1777600000}', '{"device_id": 1, "time', '{"device_id": 1} ]', ' ']
+    lines = spark.createDataFrame([("landing/day01/a.json", n, t) for n, t in enumerate(texts, 1)],
+                                  "landing_path string, line_no long, payload string")
+    bronze, bad = ingest.quarantine(spark, lines, Workspace(spark, "parsed_once"))
+    assert [r.device_id for r in bronze.read().collect()] == [1]
+    assert sorted((r.line_no, r.reason, r.payload) for r in bad.read().collect()) == [
+        (2, "not_json", texts[1]), (3, "not_json", texts[2]), (4, "empty", texts[3])]
+    assert len(plans) == 2 and not any("parseJson" in p or "from_json" in p for p in plans)
