@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from telemetra.functions.columns import in_span, utc_day
+from telemetra.functions.columns import in_span, utc_day, utc_hour
 from telemetra.operators.changes import stamp_missing
 from telemetra.plans.reports import daily_country_rows
 from telemetra.schemas import ARCHIVE_COLUMNS, BRONZE_SCHEMA, DEFAULT_SPAN
@@ -65,12 +65,25 @@ def run_to_end(query: StreamingQuery) -> None:
         raise RuntimeError(str(query.exception()))
 
 
+#: State partitions of a stream that keeps one row per country, or per hour and country.
+FEW_GROUPS = 16
+
+
 def start(df: DataFrame, checkpoint: str, sink: Callable[[DataFrame, int], None] | None = None,
-           mode: str = "append", path: str | None = None) -> StreamingQuery:
+           mode: str = "append", path: str | None = None, state_parts: int | None = None) -> StreamingQuery:
+    """Start a stream over what has arrived. Every state partition is committed at each
+    micro-batch, whatever it holds; state_parts bounds their number for small states."""
     w = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).trigger(availableNow=True)
-    if sink is not None:
-        return w.foreachBatch(sink).start()
-    return w.format("parquet").start(path)
+    conf, key = df.sparkSession.conf, "spark.sql.shuffle.partitions"
+    usual = conf.get(key)
+    if state_parts is not None:
+        conf.set(key, str(min(int(usual), state_parts)))  # a stream takes the setting along as it starts
+    try:
+        if sink is not None:
+            return w.foreachBatch(sink).start()
+        return w.format("parquet").start(path)
+    finally:
+        conf.set(key, usual)
 
 
 def batch_name(spark: SparkSession, checkpoint: str, batch_id: int) -> str:
@@ -130,21 +143,29 @@ def country_gold_stream(spark: SparkSession, landing_root: str, gold_root: str,
     agg = landing_stream(spark, landing_root, files_per_batch).groupBy("cca3").agg(
         F.avg("temp").alias("temp_avg"), F.avg("battery_level").alias("battery_level_avg"))
     table = ensure_table(VersionedTable(spark, gold_root), agg.schema)
-    run_to_end(start(agg, checkpoint, replace_each_batch(table, checkpoint), mode="complete"))
+    run_to_end(start(agg, checkpoint, replace_each_batch(table, checkpoint), mode="complete", state_parts=FEW_GROUPS))
     return table
 
 
 def hourly_country_windows(spark: SparkSession, landing_root: str, out_root: str, checkpoint: str,
                            files_per_batch: int = 8) -> VersionedTable:
     """Tumbling UTC-hour windows per country; no watermark, so no row is
-    dropped however late it lands."""
-    s = landing_stream(spark, landing_root, files_per_batch).where(F.col("timestamp").isNotNull())
-    agg = s.groupBy(F.window("timestamp", "1 hour").alias("w"), "cca3").agg(
+    dropped however late it lands.
+
+    Readings without a time form groups of their own, which are left out as a
+    result is stored: a filter on the parsed lines would parse each line again."""
+    s = landing_stream(spark, landing_root, files_per_batch)
+    agg = s.groupBy(utc_hour("timestamp").alias("window_start"), "cca3").agg(
         F.count(F.lit(1)).alias("readings"), F.avg("temp").alias("temp_avg"))
-    flat = agg.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+    flat = agg.select("window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
                       "cca3", "readings", "temp_avg")
     table = ensure_table(VersionedTable(spark, out_root), flat.schema)
-    run_to_end(start(flat, checkpoint, replace_each_batch(table, checkpoint), mode="complete"))
+    store = replace_each_batch(table, checkpoint)
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        store(batch.where("window_start IS NOT NULL"), batch_id)
+
+    run_to_end(start(flat, checkpoint, sink, mode="complete", state_parts=FEW_GROUPS))
     return table
 
 

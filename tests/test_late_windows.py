@@ -32,3 +32,21 @@ def test_a_backlog_of_many_files_takes_few_micro_batches(spark, tmp_path):
         (landing / f"devices-{i:03d}.json").write_text(json.dumps({"device_id": i, "cca3": "ESP", "temp": i}) + "\n")
     gold = jobs.country_gold_stream(spark, str(landing), str(tmp_path / "gold"), str(tmp_path / "ck"), files_per_batch=1)
     assert gold.latest() <= 20 and [tuple(r) for r in gold.read().collect()] == [("ESP", 49.5, None)]
+
+
+def test_hourly_windows_keep_a_small_state_and_leave_out_readings_without_time(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    readings = [("2031-06-10T10:05:00Z", 10), ("2031-06-10T10:59:59Z", 20), (None, 30), ("2031-06-10T11:00:00Z", 40)]
+    (landing / "devices.json").write_text("".join(
+        json.dumps({"device_id": 1, "cca3": "ESP", "temp": temp, "timestamp": t}) + "\n" for t, temp in readings))
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        windows = jobs.hourly_country_windows(spark, str(landing), str(tmp_path / "out"), str(tmp_path / "ck"))
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+    got = {tuple(r) for r in windows.read().selectExpr("string(window_start)", "string(window_end)", "readings", "temp_avg").collect()}
+    assert got == {("2031-06-10 10:00:00", "2031-06-10 11:00:00", 2, 15.0), ("2031-06-10 11:00:00", "2031-06-10 12:00:00", 1, 40.0)}
+    assert len([d for d in os.listdir(tmp_path / "ck/state/0") if d.isdigit()]) == jobs.FEW_GROUPS
