@@ -182,7 +182,7 @@ def late_drop_windows(spark: SparkSession, landing_root: str, out_path: str, che
         F.count(F.lit(1)).alias("readings"), F.avg("temp").alias("temp_avg"))
     flat = agg.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                       "cca3", "readings", "temp_avg")
-    run_to_end(start(flat, checkpoint, mode="append", path=out_path))
+    run_to_end(start(flat, checkpoint, mode="append", path=out_path, state_parts=FEW_GROUPS))
     return spark.read.parquet(out_path)
 
 
