@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from telemetra.functions.columns import utc_day
 from telemetra.schemas import TEMP_ERROR_CODE
 from telemetra.sources.versioned import VersionedTable
-from telemetra.streaming.jobs import append_once, ensure_table, parquet_stream, run_to_end, start
+from telemetra.streaming.jobs import append_once, batch_files, ensure_table, parquet_stream, run_to_end, start
 
 READINGS = T.StructType([T.StructField("device_id", T.LongType()), T.StructField("timestamp", T.TimestampType()),
                          T.StructField("temp", T.LongType())])
@@ -69,6 +69,7 @@ def fault_evidence(spark: SparkSession, readings_root: str, readings_schema, eve
         near = _near(stored.read(), new_faults)
         add_figures(found if near is None else found.unionByName(matched(new_faults, near)), batch_id)
 
+    reading_files = batch_files(spark, readings_root, least=reading_files, batches=10)
     readings = parquet_stream(spark, readings_root, readings_schema, reading_files).where(
         "device_id IS NOT NULL AND timestamp IS NOT NULL").select(
         F.lit(None).cast("bigint").alias("event_id"), "device_id", "timestamp", "temp")

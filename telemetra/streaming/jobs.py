@@ -217,7 +217,7 @@ def alerts(df: DataFrame, limits: dict = ALERT_LIMITS) -> DataFrame:
 
 
 def alerts_stream(spark: SparkSession, archive_root: str, schema, out_path: str, checkpoint: str) -> DataFrame:
-    s = parquet_stream(spark, archive_root, schema, files_per_batch=4)
+    s = parquet_stream(spark, archive_root, schema, batch_files(spark, archive_root, least=4, batches=10))
     run_to_end(start(alerts(s), checkpoint, mode="append", path=out_path))
     return spark.read.parquet(out_path)
 
@@ -226,7 +226,7 @@ def sessions_stream(spark: SparkSession, archive_root: str, schema, out_root: st
                     gap: str = "30 minutes", span: tuple[str, str] = DEFAULT_SPAN) -> VersionedTable:
     """Per-device activity sessions (a silence longer than the gap starts a
     new one) from session windows; complete mode, so no row is dropped."""
-    s = parquet_stream(spark, archive_root, schema, files_per_batch=4).where(
+    s = parquet_stream(spark, archive_root, schema, batch_files(spark, archive_root, least=4, batches=10)).where(
         F.col("device_id").isNotNull() & in_span("timestamp", span))
     agg = s.groupBy("device_id", F.session_window("timestamp", gap).alias("w")).agg(
         F.count(F.lit(1)).alias("readings"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from telemetra.functions.columns import utc_hour
 from telemetra.schemas import ARCHIVE_COLUMNS
 from telemetra.sources.versioned import VersionedTable
-from telemetra.streaming.jobs import append_once, ensure_table, parquet_stream, run_to_end, start
+from telemetra.streaming.jobs import append_once, batch_files, ensure_table, parquet_stream, run_to_end, start
 
 WINDOW = ["window_start", "window_end", "cca3"]
 
@@ -63,5 +63,6 @@ def lateness_windows(spark: SparkSession, archive_root: str, schema, out_root: s
         add_late(rows.where("late").drop("late"), batch_id)
         add_sums(_sums(rows), batch_id)
 
-    run_to_end(start(parquet_stream(spark, archive_root, schema, files_per_batch), checkpoint, sink))
+    files = batch_files(spark, archive_root, least=files_per_batch, batches=10)
+    run_to_end(start(parquet_stream(spark, archive_root, schema, files), checkpoint, sink))
     return tables
