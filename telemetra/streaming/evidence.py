@@ -8,6 +8,8 @@ partial sums per fault. A batch that is replayed after a stop adds nothing twice
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,14 +25,19 @@ FAULTS = T.StructType([T.StructField("event_id", T.LongType()), T.StructField("d
                        T.StructField("event_at", T.TimestampType())])
 DAY = "INTERVAL 24 HOURS"
 
+#: Up to so many faults are sent to every task, a few dozen bytes each, so that the readings stay where they are.
+FEW_FAULTS = 500_000
+
 
-def matched(faults: DataFrame, readings: DataFrame) -> DataFrame:
+def matched(faults: DataFrame, readings: DataFrame, fault_count: int = 0) -> DataFrame:
     """Partial figures per fault of the readings in the 24 hours before it.
 
     Those hours touch two calendar days, so device and day are the join key and a
-    device with very many readings is spread over its days."""
+    device with very many readings is spread over its days. Readings are shuffled
+    only if there are more than FEW_FAULTS faults."""
     days = F.array(utc_day("event_at"), F.date_sub(utc_day("event_at"), 1))
     f = faults.select("event_id", F.col("device_id").alias("device"), "event_at", F.explode(days).alias("on_day"))
+    f = F.broadcast(f) if fault_count <= FEW_FAULTS else f
     pairs = readings.withColumn("day", utc_day("timestamp")).join(
         f, (F.col("device_id") == F.col("device")) & (F.col("day") == F.col("on_day"))
         & (F.col("timestamp") >= F.col("event_at") - F.expr(DAY)) & (F.col("timestamp") < F.col("event_at")))
@@ -41,13 +48,14 @@ def matched(faults: DataFrame, readings: DataFrame) -> DataFrame:
         F.sum(measured).alias("temp_sum"), F.count(measured).alias("temp_count"))
 
 
-def _near(readings: DataFrame, faults: DataFrame) -> DataFrame | None:
-    """The readings within the faults' overall time range, which the scan can skip files by; None without faults."""
-    first, last = faults.agg(F.min(F.unix_micros("event_at")), F.max(F.unix_micros("event_at"))).first()
+def _evidence(faults: DataFrame, readings: DataFrame) -> DataFrame | None:
+    """The faults' figures from the readings in their overall time range, which the scan can skip files by; None without faults."""
+    first, last, count = faults.agg(F.min(F.unix_micros("event_at")), F.max(F.unix_micros("event_at")), F.count("*")).first()
     if first is None:
         return None
-    return readings.where((F.col("timestamp") >= F.timestamp_micros(F.lit(first)) - F.expr(DAY))
+    near = readings.where((F.col("timestamp") >= F.timestamp_micros(F.lit(first)) - F.expr(DAY))
                           & (F.col("timestamp") < F.timestamp_micros(F.lit(last))))
+    return matched(faults, near, count)
 
 
 def fault_evidence(spark: SparkSession, readings_root: str, readings_schema, events_root: str, events_schema,
@@ -65,9 +73,9 @@ def fault_evidence(spark: SparkSession, readings_root: str, readings_schema, eve
         add_readings(new_readings, batch_id)
         add_faults(new_faults, batch_id)
         earlier = faults.read().join(new_faults.select("event_id"), "event_id", "left_anti").select(*FAULTS.fieldNames())
-        found = matched(earlier, new_readings)
-        near = _near(stored.read(), new_faults)
-        add_figures(found if near is None else found.unionByName(matched(new_faults, near)), batch_id)
+        found = [f for f in (_evidence(earlier, new_readings), _evidence(new_faults, stored.read())) if f is not None]
+        if found:
+            add_figures(reduce(DataFrame.unionByName, found), batch_id)
 
     reading_files = batch_files(spark, readings_root, least=reading_files, batches=10)
     readings = parquet_stream(spark, readings_root, readings_schema, reading_files).where(
