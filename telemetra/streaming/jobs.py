@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.window import Window
 
 from telemetra.functions.columns import in_span, utc_day, utc_hour
 from telemetra.operators.changes import stamp_missing
@@ -187,16 +188,27 @@ def late_drop_windows(spark: SparkSession, landing_root: str, out_path: str, che
 
 
 # ----- archive streams -----------------------------------------------------------------
-def dedup_stream(spark: SparkSession, archive_root: str, schema, out_path: str, checkpoint: str) -> DataFrame:
+def dedup_stream(spark: SparkSession, archive_root: str, schema, out_root: str, checkpoint: str) -> VersionedTable:
     """Readings without repeats of (device_id, timestamp): the first arrival
-    of each key is kept (the stream is in arrival order, one arrival file per
-    micro-batch); rows with a NULL key part all pass through."""
-    s = parquet_stream(spark, archive_root, schema).select(ARCHIVE_COLUMNS)
-    keyed = s.where(F.col("device_id").isNotNull() & F.col("timestamp").isNotNull()) \
-        .dropDuplicates(["device_id", "timestamp"])
-    loose = s.where(F.col("device_id").isNull() | F.col("timestamp").isNull())
-    run_to_end(start(keyed.unionByName(loose), checkpoint, mode="append", path=out_path))
-    return spark.read.parquet(out_path)
+    of each key is kept (the stream is in arrival order); rows with a NULL key
+    part all pass through.
+
+    The stored readings are the state: each micro-batch leaves out the keys that
+    they hold. So no key is kept in memory, and a stopped stream finds its state
+    in the table's last version."""
+    key = ["device_id", "timestamp"]
+    s = parquet_stream(spark, archive_root, schema, batch_files(spark, archive_root, least=1, batches=10)).select(ARCHIVE_COLUMNS)
+    table = ensure_table(VersionedTable(spark, out_root), s.schema)
+    store = append_once(table, checkpoint)
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        place = F.row_number().over(Window.partitionBy(*key).orderBy("arrived_at"))
+        first = batch.dropna(subset=key).withColumn("place", place).where("place = 1").drop("place")
+        new = first.join(table.read().select(*key), key, "left_anti").select(ARCHIVE_COLUMNS)
+        store(new.unionByName(batch.where("device_id IS NULL OR timestamp IS NULL")), batch_id)
+
+    run_to_end(start(s, checkpoint, sink))
+    return table
 
 
 ALERT_LIMITS = {"temp_min": 40, "battery_max": 1, "c02_min": 2000}

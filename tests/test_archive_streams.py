@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from telemetra.session import Workspace
-from telemetra.streaming import evidence
+from telemetra.streaming import evidence, jobs
 from tests.test_stream_pairs import READINGS, at, reading
 
 
@@ -32,3 +32,18 @@ def test_few_faults_do_not_move_readings(spark, no_size_limit_broadcast):
     faults, readings = (spark.createDataFrame([], s) for s in (evidence.FAULTS, evidence.READINGS))
     assert "BroadcastHashJoin" in plan(evidence.matched(faults, readings, 10))
     assert "SortMergeJoin" in plan(evidence.matched(faults, readings, evidence.FEW_FAULTS + 1))
+
+
+def test_first_arrival_is_kept_within_and_between_files(spark):
+    ws = Workspace(spark, "dedup_test")
+    source = ws.path("in")
+
+    def run(*rows):
+        arrive(spark, source, *rows)
+        table = jobs.dedup_stream(spark, source, spark.read.parquet(source).schema, ws.path("out"), ws.path("ck"))
+        return sorted((r.device_id or 0, r.temp) for r in table.read().collect())
+
+    first = run(reading(at(1), 9, arrived=at(3)), reading(at(1), 5, arrived=at(2)), reading(at(1), 1, None, at(2)),
+                reading(at(1), 1, None, at(2)))
+    assert first == [(0, 1), (0, 1), (1, 5)]
+    assert run(reading(at(1), 7, arrived=at(4)), reading(at(2), 8, arrived=at(4))) == [*first, (1, 8)]
