@@ -75,6 +75,25 @@ def daily_country_rows(df: DataFrame) -> DataFrame:
     )
 
 
+def daily_device_sums(df: DataFrame) -> DataFrame:
+    """What :func:`daily_country_totals` needs of the readings: counts and sums per day, country and device.
+
+    Sums of several sets of readings may be put together."""
+    return df.groupBy(utc_day("timestamp").alias("day"), country_code("cca3").alias("cca3"), "device_id").agg(
+        _count().alias("readings"), *[c for m in _DAILY_MEANS for c in (
+            F.sum(F.col(m).cast("double")).alias(f"{m}_sum"), F.count(m).alias(f"{m}_n"))])
+
+
+def daily_country_totals(sums: DataFrame) -> DataFrame:
+    """The rows of :func:`daily_country_rows`, from sums per device."""
+    return sums.groupBy("day", "cca3").agg(
+        F.sum("readings").alias("readings"), F.countDistinct("device_id").cast("bigint").alias("devices"),
+        *[F.try_divide(F.sum(f"{m}_sum"), F.sum(f"{m}_n")).alias(name) for m, name in _DAILY_MEANS.items()])
+
+
+_DAILY_MEANS = {"temp": "temp_avg", "battery_level": "battery_level_avg", "c02_level": "c02_avg"}
+
+
 def readings_of_type(spark: SparkSession, data_dir: str, device_type: str = "sensor-ipad") -> DataFrame:
     """Archive readings whose device_type equals the value exactly."""
     return readings(spark, data_dir).where(F.col("device_type") == F.lit(device_type))

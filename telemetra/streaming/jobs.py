@@ -19,13 +19,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.window import Window
 
-from telemetra.functions.columns import in_span, utc_day, utc_hour
+from telemetra.functions.columns import in_span, utc_hour
 from telemetra.operators.changes import stamp_missing
-from telemetra.plans.reports import daily_country_rows
+from telemetra.plans.reports import daily_country_totals, daily_device_sums
 from telemetra.schemas import ARCHIVE_COLUMNS, BRONZE_SCHEMA, DEFAULT_SPAN
 from telemetra.sources.fs import HadoopFS
 from telemetra.sources.landing import parse_json_column
@@ -272,18 +271,20 @@ def late_restatement(spark: SparkSession, archive_root: str, schema, accumulated
     arrival micro-batch, only the reading days it touches are recomputed from
     all readings so far; other days keep their stored rows.
 
-    Each arrival batch keeps its readings in a folder of its own, partitioned
-    by reading day, and the commit names that folder. What a stopped attempt
-    left behind is named by no commit and never read."""
+    Each arrival batch keeps its readings, summed up per day, country and device,
+    in a folder of its own, partitioned by reading day, and the commit names that
+    folder. What a stopped attempt left behind is named by no commit and never read."""
     fs = HadoopFS(spark, accumulated_root)
-    day_str = F.coalesce(F.date_format(utc_day("timestamp"), "yyyy-MM-dd"), F.lit(_NO_DAY))
+    day_str = F.coalesce(F.date_format("day", "yyyy-MM-dd"), F.lit(_NO_DAY))
+    sums_schema = daily_device_sums(spark.createDataFrame([], schema)).schema
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         name = batch_name(spark, checkpoint, batch_id)
         if name in summary.committed_params("stream_batch"):
             return
         folder = f"{accumulated_root}/{name}-{uuid.uuid4().hex[:8]}"
-        batch.select(ARCHIVE_COLUMNS).withColumn("rday", day_str).write.partitionBy("rday").parquet(folder)
+        # Few files for each day, but a large day in several.
+        daily_device_sums(batch).withColumn("rday", day_str).hint("rebalance", "rday").write.partitionBy("rday").parquet(folder)
         # The reading days this batch touched, from the folder names it wrote.
         touched = sorted(w.rstrip("/").rsplit("rday=", 1)[1] for w in fs.glob(f"{folder}/rday=*"))
         if not touched:
@@ -291,10 +292,8 @@ def late_restatement(spark: SparkSession, archive_root: str, schema, accumulated
         folders = [*summary.committed_params("readings"), folder]
         days = "{" + ",".join(touched) + "}"
         paths = [p for f in folders for p in fs.glob(f"{f}/rday={days}")]
-        so_far = spark.read.schema(T.StructType([schema[c] for c in ARCHIVE_COLUMNS])).parquet(*paths)
-        fresh = daily_country_rows(so_far)
-        hit = F.coalesce(F.date_format("day", "yyyy-MM-dd"), F.lit(_NO_DAY)).isin(touched)
-        kept = summary.read().where(~hit)
+        fresh = daily_country_totals(spark.read.schema(sums_schema).parquet(*paths))
+        kept = summary.read().where(~day_str.isin(touched))
         summary.overwrite(kept.unionByName(fresh), operation="restate",
                           params={"stream_batch": name, "readings": folder, "days": len(touched)})
 

@@ -4,6 +4,7 @@ import datetime as dt
 
 import pytest
 
+from telemetra.plans.reports import daily_country_rows
 from telemetra.session import Workspace
 from telemetra.streaming import evidence, jobs
 from tests.test_stream_pairs import READINGS, at, reading
@@ -47,3 +48,20 @@ def test_first_arrival_is_kept_within_and_between_files(spark):
                 reading(at(1), 1, None, at(2)))
     assert first == [(0, 1), (0, 1), (1, 5)]
     assert run(reading(at(1), 7, arrived=at(4)), reading(at(2), 8, arrived=at(4))) == [*first, (1, 8)]
+
+
+def test_restated_days_are_kept_as_sums(spark):
+    ws = Workspace(spark, "restate_test")
+    source, summary = ws.path("in"), ws.table("summary")
+    arrive(spark, source, *[reading(at(1, h), h) for h in range(20)], reading(None, 3, arrived=at(1)))
+    schema = spark.read.parquet(source).schema
+    summary.create(daily_country_rows(spark.createDataFrame([], schema)))
+
+    def run():
+        jobs.late_restatement(spark, source, schema, ws.path("sums"), summary, ws.path("ck"))
+        return {str(r.day): tuple(r)[2:5] for r in summary.read().collect()}
+
+    assert run() == {"2026-05-01": (20, 1, 9.5), "None": (1, 1, 3.0)}
+    assert spark.read.parquet(ws.path("sums/*")).count() == 2
+    arrive(spark, source, reading(at(1), 51, 2, at(4)))
+    assert run() == {"2026-05-01": (21, 2, 241 / 21), "None": (1, 1, 3.0)}
