@@ -236,18 +236,43 @@ def alerts_stream(spark: SparkSession, archive_root: str, schema, out_path: str,
 def sessions_stream(spark: SparkSession, archive_root: str, schema, out_root: str, checkpoint: str,
                     gap: str = "30 minutes", span: tuple[str, str] = DEFAULT_SPAN) -> VersionedTable:
     """Per-device activity sessions (a silence longer than the gap starts a
-    new one) from session windows; complete mode, so no row is dropped."""
+    new one); no row is dropped, however late.
+
+    Readings of a device less than a gap apart belong together, so a micro-batch
+    adds one row for each device and stretch of that length. They are joined to
+    sessions once, when all that has arrived is in."""
     s = parquet_stream(spark, archive_root, schema, batch_files(spark, archive_root, least=4, batches=10)).where(
-        F.col("device_id").isNotNull() & in_span("timestamp", span))
-    agg = s.groupBy("device_id", F.session_window("timestamp", gap).alias("w")).agg(
-        F.count(F.lit(1)).alias("readings"))
-    flat = agg.select("device_id", F.col("w.start").alias("session_start"), F.col("w.end").alias("session_end"),
-                      "readings")
-    table = ensure_table(VersionedTable(spark, out_root), flat.schema)
-    run_to_end(start(flat, checkpoint, replace_each_batch(table, checkpoint), mode="complete"))
+        F.col("device_id").isNotNull() & in_span("timestamp", span)).select("device_id", "timestamp")
+
+    def stretches(df: DataFrame) -> DataFrame:
+        return df.groupBy("device_id", F.window("timestamp", gap)).agg(
+            F.min("timestamp").alias("first"), F.max("timestamp").alias("last"), F.count(F.lit(1)).alias("readings")).drop("window")
+
+    none = stretches(spark.createDataFrame([], s.schema))
+    parts = ensure_table(VersionedTable(spark, f"{out_root}/stretches"), none.schema)
+    store = append_once(parts, checkpoint)
+    run_to_end(start(s, checkpoint, lambda batch, batch_id: store(stretches(batch), batch_id)))
+    table = ensure_table(VersionedTable(spark, f"{out_root}/sessions"), joined_stretches(none, gap).schema)
+    reached = parts.latest()
+    if reached not in table.committed_params("reached"):
+        table.overwrite(joined_stretches(parts.read(reached), gap), operation="stream_result", params={"reached": reached})
     return table
 
 
+def joined_stretches(stretches: DataFrame, gap: str) -> DataFrame:
+    """Stretches of activity as sessions: one that begins within the gap after all earlier ones goes on with them.
+
+    A device has a bounded number of stretches, whatever it sends: one per gap of time and micro-batch."""
+    by_time = Window.partitionBy("device_id").orderBy("first", "last")
+    so_far = F.max("last").over(by_time.rowsBetween(Window.unboundedPreceding, -1))
+    begins = F.when(F.col("first") <= so_far + F.expr(f"INTERVAL {gap}"), 0).otherwise(1)
+    numbered = stretches.withColumn("begins", begins).withColumn(
+        "session", F.sum("begins").over(by_time.rowsBetween(Window.unboundedPreceding, 0)))
+    return numbered.groupBy("device_id", "session").agg(
+        F.min("first").alias("session_start"), (F.max("last") + F.expr(f"INTERVAL {gap}")).alias("session_end"),
+        F.sum("readings").alias("readings")).drop("session")
+
+
 def apply_insert_batches(spark: SparkSession, queue_root: str, schema, table: VersionedTable,
                          checkpoint: str) -> VersionedTable:
     """Queued insert batches applied to a table as they arrive: each insert

@@ -6,6 +6,7 @@ import pytest
 
 from telemetra.plans.reports import daily_country_rows
 from telemetra.session import Workspace
+from telemetra.sources.versioned import VersionedTable
 from telemetra.streaming import evidence, jobs
 from tests.test_stream_pairs import READINGS, at, reading
 
@@ -50,6 +51,22 @@ def test_first_arrival_is_kept_within_and_between_files(spark):
     assert run(reading(at(1), 7, arrived=at(4)), reading(at(2), 8, arrived=at(4))) == [*first, (1, 8)]
 
 
+def test_sessions_grow_and_join_with_late_readings(spark):
+    ws = Workspace(spark, "sessions_test")
+    source, minute = ws.path("in"), dt.timedelta(minutes=1)
+
+    def run(*minutes):
+        arrive(spark, source, *[reading(at(1) + m * minute) for m in minutes])
+        table = jobs.sessions_stream(spark, source, spark.read.parquet(source).schema, ws.path("out"), ws.path("ck"))
+        base = at(1).timestamp()
+        return sorted(((r.session_start.timestamp() - base) / 60, (r.session_end.timestamp() - base) / 60, r.readings)
+                      for r in table.read().collect())
+
+    assert run(*[0] * 50, 30, 61) == [(0, 60, 51), (61, 91, 1)]
+    assert VersionedTable(spark, ws.path("out/stretches")).read().count() == 3
+    assert run(45, 200) == [(0, 91, 53), (200, 230, 1)]
+
+
 def test_restated_days_are_kept_as_sums(spark):
     ws = Workspace(spark, "restate_test")
     source, summary = ws.path("in"), ws.table("summary")
