@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from telemetra.plans.reports import daily_country_rows
-from telemetra.session import Workspace
+from telemetra.session import Workspace, new_run_dir
 from telemetra.sources.versioned import VersionedTable
 from telemetra.streaming import evidence, jobs
 from tests.test_stream_pairs import READINGS, at, reading
@@ -36,6 +36,13 @@ def test_few_faults_do_not_move_readings(spark, no_size_limit_broadcast):
     assert "SortMergeJoin" in plan(evidence.matched(faults, readings, evidence.FEW_FAULTS + 1))
 
 
+def test_few_deleted_keys_do_not_move_the_table(spark, no_size_limit_broadcast):
+    table = VersionedTable(spark, new_run_dir(spark, "few_keys"))
+    table.create(spark.range(10))
+    table.delete_keys(spark.createDataFrame([(3,), (4,)], "key long"), "id")
+    assert "BroadcastHashJoin" in plan(table.read()) and table.read().count() == 8
+
+
 def test_first_arrival_is_kept_within_and_between_files(spark):
     ws = Workspace(spark, "dedup_test")
     source = ws.path("in")
