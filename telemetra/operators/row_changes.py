@@ -6,6 +6,8 @@ one. Tables are bags, so a repeated row comes and goes once per copy.
 
 from __future__ import annotations
 
+import json
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -84,6 +86,54 @@ def row_changes(table: VersionedTable, before: int | None, after: int) -> DataFr
     return reduce(DataFrame.unionByName, frames)
 
 
+def follow_folders(source: VersionedTable, version: int, target: VersionedTable, convert: Callable[[DataFrame], DataFrame],
+                   names: dict[str, str], params: dict) -> int:
+    """Commit to target what a version of source holds, each row converted on its own.
+
+    Data folders are converted once, when a version first has them; those that are new
+    together become one. Deletion sets go along under the target's column names
+    (``names``: source column to the target's, whose values compare alike). Where the
+    target lacks the column, the rows that such a set leaves are converted anew."""
+    record, schema = source.record(version), source.schema(version)
+    known = target.record()["params"]["folders"] if target.exists() else []
+    sets = [({part_key(p) for p in d.get("applies_to", record["parts"])}, d) for d in record["deletes"]]
+    kept = [(scope, d) for scope, d in sets if d["column"] in names]
+    # What is to be converted of each folder, and the deletion sets that then apply to it.
+    wanted = {}
+    for part in record["parts"]:
+        applied = [{k: v for k, v in d.items() if k != "applies_to"} for scope, d in sets
+                   if d["column"] not in names and part_key(part) in scope]
+        wanted[json.dumps([part, applied], sort_keys=True)] = tuple(i for i, (scope, _) in enumerate(kept) if part_key(part) in scope)
+    folders = []
+    for group in known:
+        later = {wanted.get(key) for key in group["of"]}
+        if len(later) == 1 and None not in later:
+            folders.append((group["folder"], later.pop()))
+            for key in group["of"]:
+                del wanted[key]
+    for later in dict.fromkeys(wanted.values()):
+        new = [key for key, sets_of in wanted.items() if sets_of == later]
+        plain = [part for part, applied in map(json.loads, new) if isinstance(part, str) and not applied]
+        frames = [source.folder_rows(plain, schema)] if plain else []
+        frames += [reduce(source.without_deleted, applied, source.part_rows(part, schema))
+                   for part, applied in map(json.loads, new) if not isinstance(part, str) or applied]
+        folder = target.store(convert(reduce(DataFrame.unionByName, frames)), f"from{version}")
+        known = [*known, {"of": new, "folder": folder}]
+        folders.append((folder, later))
+    deletes = []
+    for i, (_, d) in enumerate(kept):
+        own = {"column": names[d["column"]], "applies_to": [folder for folder, later in folders if i in later]}
+        if "keys" in d:
+            copied = next((g["folder"] for g in known if g["of"] == [d["keys"]]), None)
+            if copied is None:
+                copied = target.store(source.spark.read.parquet(f"{source.root}/{d['keys']}"), f"from{version}-keys")
+                known = [*known, {"of": [d["keys"]], "folder": copied}]
+            own["keys"] = copied
+        deletes.append(d | own)
+    typed = convert(source.spark.createDataFrame([], schema)).schema
+    return target.compose([folder for folder, _ in folders], deletes, typed, "follow", params | {"folders": known})
+
+
 def net_rows(signed: DataFrame) -> DataFrame:
     """The rows that signed rows leave, each as often as its signs add up to.
 

@@ -1,10 +1,11 @@
 """Silver and gold that follow the changes of a bronze table.
 
-Silver is kept as signed rows: each set of bronze changes adds its own, typed,
-and nothing stored before is touched. Gold is kept as sums and counts per country,
-to which the new silver rows are added. Each step records the version it has
-reached in its own commit, so a stopped run goes on where it stopped and a change
-is never applied twice.
+Silver has a typed copy of each bronze data folder, made once, and leaves out what
+bronze's deletion sets leave out; so only added and changed rows are written, and
+removed ones are hidden. Gold is kept as sums and counts per country, to which the
+rows that came to silver are added and from which those that went are taken. Each
+step records the version it has reached in its own commit, so a stopped run goes on
+where it stopped and a change is never applied twice.
 """
 
 from __future__ import annotations
@@ -13,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telemetra.operators import changes
-from telemetra.operators.row_changes import net_rows, row_changes
+from telemetra.operators.row_changes import follow_folders, row_changes
 from telemetra.plans import layers, table_jobs
-from telemetra.schemas import GOLD_KEYS, GOLD_MEASURES
+from telemetra.schemas import GOLD_KEYS, GOLD_MEASURES, SILVER_SPEC
 from telemetra.session import Workspace
 from telemetra.sources import catalog
 from telemetra.sources.versioned import VersionedTable
@@ -28,33 +29,29 @@ class FollowedLayers:
 
     def __init__(self, bronze: VersionedTable, root: str):
         self.bronze = bronze
-        self.signed = VersionedTable(bronze.spark, f"{root}/silver_changes")
+        self.typed = VersionedTable(bronze.spark, f"{root}/silver_rows")
         self.sums = VersionedTable(bronze.spark, f"{root}/gold_sums")
 
     def follow(self) -> tuple[bool, bool]:
         """Carry what is new in bronze on to silver and then to gold; whether each had anything to do."""
-        return (self._advance(self.bronze, self.signed, row_changes, self._to_silver),
-                self._advance(self.signed, self.sums, appended_rows, self._to_sums))
+        return self._advance(self.bronze, self.typed, self._to_silver), self._advance(self.typed, self.sums, self._to_sums)
 
     @staticmethod
-    def _advance(source: VersionedTable, target: VersionedTable, new_since, carry) -> bool:
+    def _advance(source: VersionedTable, target: VersionedTable, carry) -> bool:
         latest = source.latest()
         reached = target.record()["params"][REACHED] if target.exists() else None
         if reached == latest:
             return False
-        carry(new_since(source, reached, latest), {REACHED: latest})
+        carry(reached, latest)
         return True
 
-    def _to_silver(self, rows: DataFrame, reached: dict) -> None:
-        typed = layers.to_silver(rows, keep=("change",))
-        if self.signed.exists():
-            self.signed.append(typed, "follow", reached)
-        else:
-            self.signed.create(typed, "build", reached)
+    def _to_silver(self, before: int | None, after: int) -> None:
+        follow_folders(self.bronze, after, self.typed, layers.to_silver, {src: dst for src, dst, _ in SILVER_SPEC},
+                       {REACHED: after})
 
-    def _to_sums(self, rows: DataFrame, reached: dict) -> None:
-        change = F.col("change").cast("long")
-        new = rows.select(*GOLD_KEYS, change.alias("rows"), *[
+    def _to_sums(self, before: int | None, after: int) -> None:
+        change, reached = F.col("change").cast("long"), {REACHED: after}
+        new = row_changes(self.typed, before, after).select(*GOLD_KEYS, change.alias("rows"), *[
             c for m in GOLD_MEASURES for c in ((F.col(m) * change).alias(f"{m}_sum"),
                                                F.when(F.col(m).isNotNull(), change).alias(f"{m}_n"))])
         if self.sums.exists():
@@ -67,20 +64,13 @@ class FollowedLayers:
             self.sums.create(sums, "build", reached)
 
     def silver(self) -> DataFrame:
-        return net_rows(self.signed.read())
+        return self.typed.read()
 
     def gold(self) -> DataFrame:
         return self.sums.read().select(*GOLD_KEYS, *[
             (F.col(f"{m}_sum") / F.when(F.col(f"{m}_n") > 0, F.col(f"{m}_n"))).alias(f"{m}_avg") for m in GOLD_MEASURES])
 
 
-def appended_rows(table: VersionedTable, before: int | None, after: int) -> DataFrame:
-    """The rows that a table which only grows gained between two versions, or since it began."""
-    old = [] if before is None else table.record(before)["parts"]
-    return table.spark.read.schema(table.schema(after)).parquet(
-        *[path for part, path in zip(table.record(after)["parts"], table.paths(after)) if part not in old])
-
-
 def layers_follow_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold after inserts, updates and deletes of bronze, each carried on before the next."""
     ws = Workspace(spark, "followed")

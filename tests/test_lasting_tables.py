@@ -11,7 +11,7 @@ from telemetra.operators.row_changes import net_rows, row_changes
 from telemetra.plans import backfill, erasure, layers, schedule, table_jobs
 from telemetra.plans.followed import FollowedLayers
 from telemetra.plans.ingest import medallion_ingest
-from telemetra.schemas import BRONZE_COLUMNS
+from telemetra.schemas import BRONZE_COLUMNS, BRONZE_SCHEMA
 from telemetra.session import Workspace, new_run_dir
 from telemetra.sources import generations, versioned
 from telemetra.sources.fs import HadoopFS
@@ -79,6 +79,30 @@ def test_followed_layers_equal_fresh_ones(spark, odd_dir):
             assert r.battery_level_avg == pytest.approx(expected[r.cca3].battery_level_avg)
 
 
+def test_silver_stores_no_removed_rows(spark):
+    bronze = versioned.VersionedTable(spark, new_run_dir(spark, "followed_bronze"))
+    rows = [(i, "sensor-ipad" if i % 2 else "other", f"10.0.0.{i % 3}") for i in range(30)] + [(None, None, None)]
+    bronze.create(spark.createDataFrame([], BRONZE_SCHEMA).unionByName(
+        spark.createDataFrame(rows, "device_id long, device_type string, ip string"), allowMissingColumns=True))
+    for i in range(3):
+        bronze.append(bronze.read(0).where(F.col("device_id") == i))
+    followed = FollowedLayers(bronze, new_run_dir(spark, "followed_layers"))
+
+    def stored_after(change):
+        change()
+        followed.follow()
+        assert bag(followed.silver()) == bag(layers.to_silver(bronze.read()))
+        files = spark.read.schema("id int").option("recursiveFileLookup", "true").parquet(f"{followed.typed.root}/data")
+        return files.where("id IS NOT NULL").count()
+
+    assert stored_after(lambda: None) == 33 and len(followed.typed.record()["parts"]) == 1
+    changed = bronze.read().where("device_type = 'sensor-ipad'").count()
+    assert stored_after(lambda: table_jobs.apply_type_updates(bronze)) == 33 + changed
+    assert stored_after(lambda: changes.delete_keys(bronze, spark.range(9), "device_id", "id")) == 33 + changed
+    stored_after(lambda: changes.update_equal(bronze, "ip", "10.0.0.1", {"temp": F.lit(7).cast("long")}))  # silver has no ip
+    stored_after(lambda: bronze.restore(2))
+
+
 def test_changes_are_read_from_changed_folders_only(spark):
     table = versioned.VersionedTable(spark, new_run_dir(spark, "changed"))
     table.create(spark.range(100).withColumn("kind", F.lit("a")))
