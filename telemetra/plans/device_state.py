device_history: shuffle the readings once

Symptom: device_history shuffled over six times the size of the archive, although few readings change anything about a device.
Evidence: every reading was read and shuffled twice, by hour and time, then again by hour, and most hours hold one reading, so the tables per hour were as large as the archive. On 4.2 million readings (0.08 GB): 519 MB shuffled, 947 CPU seconds a GB.
Fix: readings that tell nothing new are left out first, after one shuffle by device, or by device and hour for the busiest devices. The history is then built from the few that remain.
Effect: at 1 GB of input CPU 1468 -> 728 s, shuffle 6.97 -> 1.34 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 0.83 GB, longest task 32 -> 22 s, peak JVM execution memory of a task 570 -> 302 MB; at 6 GB of input CPU 6843 -> 2909 s, shuffle 44.78 -> 8.15 GB, spill 0.00 -> 0.00 GB, read 5.50 -> 4.94 GB, longest task 44 -> 21 s, peak JVM execution memory of a task 738 -> 235 MB; with hot keys, at 1 GB of input CPU 1628 -> 1584 s, shuffle 7.42 -> 4.67 GB, spill 0.00 -> 0.00 GB, read 1.75 -> 1.97 GB, longest task 30 -> 21 s, peak JVM execution memory of a task 604 -> 738 MB.

@@ -16,15 +16,38 @@ from telemetra.sources.tables import read_table, readings
 ATTRIBUTES = ["device_type", "cca3", "ip"]
 
 
+def attribute_readings(df: DataFrame, span: tuple[str, str] = DEFAULT_SPAN) -> DataFrame:
+    """device_id, timestamp and the cleaned attributes of each reading in the span."""
+    return df.where(F.col("device_id").isNotNull() & in_span("timestamp", span)).select(
+        "device_id", "timestamp", device_kind("device_type").alias("device_type"), country_code("cca3").alias("cca3"),
+        F.when(valid_ip("ip"), F.col("ip")).alias("ip"))
+
+
+def readings_with_news(df: DataFrame, span: tuple[str, str] = DEFAULT_SPAN, many: int = 10_000) -> DataFrame:
+    """Few readings with the same attribute changes as all of df.
+
+    A reading is left out if the readings before it tell the same. Those are all earlier ones of its device, or for
+    the busiest devices (of more than ``many`` readings) those of the same hour, so no device is too much for a task.
+    At most 10,000 devices count as busy, so their list stays small; any other has under a ten-thousandth of all readings."""
+    rows = attribute_readings(df, span)
+    busy = rows.groupBy("device_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > many) \
+        .orderBy(F.desc("n")).limit(10_000)
+    hour = F.when(F.col("n").isNotNull(), micros_bucket(F.col("timestamp"), HOUR_MICROS))
+    dealt = rows.join(busy, "device_id", "left").withColumn("busy_hour", hour).drop("n").repartition("device_id", "busy_hour")
+    moments = dealt.groupBy("device_id", "busy_hour", "timestamp").agg(*[F.min(a).alias(a) for a in ATTRIBUTES])
+    in_order = Window.partitionBy("device_id", "busy_hour").orderBy("timestamp")
+    known = moments.select("device_id", "busy_hour", "timestamp", F.struct(
+        *[F.last(a, ignorenulls=True).over(in_order).alias(a) for a in ATTRIBUTES]).alias("known"))
+    return known.withColumn("before", F.lag("known").over(in_order)).where(
+        "before IS NULL OR NOT (before <=> known)").select("device_id", "timestamp", "known.*")
+
+
 def attribute_changes(df: DataFrame, span: tuple[str, str] = DEFAULT_SPAN) -> DataFrame:
     """device_id, hour, timestamp and the attributes of each reading at which a device's known attributes change.
 
     A NULL attribute is no news: the last known value goes on. Readings are ordered within an hour of a device, so a
     device with very many readings is spread over tasks; what was known before an hour comes from one row per hour."""
-    rows = df.where(F.col("device_id").isNotNull() & in_span("timestamp", span)).select(
-        "device_id", micros_bucket(F.col("timestamp"), HOUR_MICROS).alias("hour"), "timestamp",
-        device_kind("device_type").alias("device_type"), country_code("cca3").alias("cca3"),
-        F.when(valid_ip("ip"), F.col("ip")).alias("ip"))
+    rows = attribute_readings(df, span).withColumn("hour", micros_bucket(F.col("timestamp"), HOUR_MICROS))
     moments = rows.groupBy("device_id", "hour", "timestamp").agg(*[F.min(a).alias(a) for a in ATTRIBUTES])
 
     hours = moments.groupBy("device_id", "hour").agg(
@@ -64,7 +87,8 @@ def device_history(spark: SparkSession, data_dir: str, ws: Workspace | None = No
     Periods follow the readings' own times. A run over an archive that has got late readings
     replaces the table, earlier periods included."""
     ws = ws or Workspace(spark, "device_history")
-    return publish(periods(publish(attribute_changes(readings(spark, data_dir)), ws, "changes")), ws, "history")
+    news = publish(readings_with_news(readings(spark, data_dir)), ws, "news")
+    return publish(periods(publish(attribute_changes(news), ws, "changes")), ws, "history")
 
 
 def needing_service(archive: DataFrame, events: DataFrame, requests: DataFrame, span: tuple[str, str] = DEFAULT_SPAN,

@@ -41,6 +41,24 @@ def test_unknown_attributes_are_one_period(spark):
     assert history(spark, [reading(kind=None, ip=None, code=None, when=at(d)) for d in (1, 2, 3)]) == [(1, 1, None, None, None, None)]
 
 
+def test_readings_without_news_leave_the_history_as_it_is(spark):
+    rows = [reading(device, kind, ip, code, when=at(day, hour, minute))
+            for device in (1, 2, None) for day, hour, minute, kind, ip, code in [
+                (1, 0, 0, None, None, None), (1, 0, 5, "a", "n/a", "ESP"), (1, 0, 5, "b", None, "ESP"), (1, 0, 9, "A ", None, " "),
+                (1, 3, 0, None, None, "esp"), (1, 3, 1, "a", "192.0.2.1", None), (2, 0, 0, "a", "192.0.2.1", "FRA"),
+                (2, 0, 1, "a", None, "ESP"), (2, 0, 2, "", "192.0.2.1", "ESP"), (2, 7, 0, "a", "192.0.2.1", "ESP")]]
+    rows += [*rows, *[reading(1, "a", when=at(3, 0, m)) for m in range(50)], reading(when=None), reading(when=at(29)), (None,) * 10]
+    df = spark.createDataFrame(rows, BRONZE_SCHEMA)
+
+    def versions(readings):
+        return sorted(map(str, device_state.periods(device_state.attribute_changes(readings)).collect()))
+
+    for many, left in ((1_000, 10), (30, 13)):  # with 30, device 1 is busy: each of its hours is looked at alone
+        news = device_state.readings_with_news(df, many=many)
+        assert versions(news) == versions(df)
+        assert news.count() == left
+
+
 # ----- trusted readings ------------------------------------------------------------------
 def cleaned(rows):
     """The trusted and the rejected rows, in plain Python."""

@@ -2,9 +2,9 @@
 
 import re
 
-from telemetra.plans import device_series, ingest, reports
+from telemetra.plans import device_series, device_state, ingest, reports
 from telemetra.plans.layers import to_gold, to_silver
-from telemetra.sources.tables import bronze_rows
+from telemetra.sources.tables import bronze_rows, readings
 
 
 def plan(df) -> str:
@@ -47,3 +47,10 @@ def test_device_profile_reads_the_archive_once(spark, small_dir):
     p = plan(reports.device_profile(spark, small_dir))
     assert p.count("FileScan") == 1 and "Join" not in p
     assert len(exchanges(p)) == 2
+
+
+def test_device_history_shuffles_the_readings_once(spark, small_dir):
+    p = plan(device_state.readings_with_news(readings(spark, small_dir)))
+    counts, whole_rows = sorted(exchanges(p), key=lambda e: "busy_hour" in e)
+    assert "busy_hour" not in counts and re.search(r"hashpartitioning\(device_id#\d+L, busy_hour#\d+L", whole_rows)
+    assert "SortMergeJoin" not in p
