@@ -262,15 +262,21 @@ def sessions_stream(spark: SparkSession, archive_root: str, schema, out_root: st
 def joined_stretches(stretches: DataFrame, gap: str) -> DataFrame:
     """Stretches of activity as sessions: one that begins within the gap after all earlier ones goes on with them.
 
-    A device has a bounded number of stretches, whatever it sends: one per gap of time and micro-batch."""
-    by_time = Window.partitionBy("device_id").orderBy("first", "last")
-    so_far = F.max("last").over(by_time.rowsBetween(Window.unboundedPreceding, -1))
-    begins = F.when(F.col("first") <= so_far + F.expr(f"INTERVAL {gap}"), 0).otherwise(1)
-    numbered = stretches.withColumn("begins", begins).withColumn(
-        "session", F.sum("begins").over(by_time.rowsBetween(Window.unboundedPreceding, 0)))
-    return numbered.groupBy("device_id", "session").agg(
-        F.min("first").alias("session_start"), (F.max("last") + F.expr(f"INTERVAL {gap}")).alias("session_end"),
-        F.sum("readings").alias("readings")).drop("session")
+    A device has a bounded number of stretches, whatever it sends: one per gap of time and micro-batch. What was seen
+    before the first stretch of a session is also where the session before it ended, so running values give each
+    session's end and readings in the order of time, and no task holds its sessions in memory to add them up."""
+    by_time = Window.partitionBy("device_id").orderBy("first")
+    before = by_time.rowsBetween(Window.unboundedPreceding, -1)
+    ever = by_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    silence = F.expr(f"INTERVAL {gap}")
+    begins = stretches.select(
+        "device_id", "first", F.max("last").over(before).alias("last_before"), F.sum("readings").over(before).alias("readings_before"),
+        F.max("last").over(ever).alias("last_ever"), F.sum("readings").over(ever).alias("readings_ever")).where(
+        F.col("last_before").isNull() | (F.col("first") > F.col("last_before") + silence))
+    last = F.coalesce(F.lead("last_before").over(by_time), "last_ever")
+    so_far = F.coalesce(F.lead("readings_before").over(by_time), "readings_ever")
+    return begins.select("device_id", F.col("first").alias("session_start"), (last + silence).alias("session_end"),
+                         (so_far - F.coalesce("readings_before", F.lit(0))).alias("readings"))
 
 
 def apply_insert_batches(spark: SparkSession, queue_root: str, schema, table: VersionedTable,

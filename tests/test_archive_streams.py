@@ -74,6 +74,20 @@ def test_sessions_grow_and_join_with_late_readings(spark):
     assert run(45, 200) == [(0, 91, 53), (200, 230, 1)]
 
 
+def test_stretches_join_in_order_of_time_without_a_table_of_sessions(spark):
+    # (device, first minute, last minute, readings): repeated, overlapping, contained and touching stretches.
+    rows = [(1, 0, 50, 3), (1, 0, 10, 1), (1, 0, 10, 1), (1, 20, 25, 2), (1, 80, 80, 1), (1, 111, 120, 4), (1, 300, 300, 1),
+            (2, 5, 5, 1), (3, 0, 29, 2), (3, 60, 61, 2), (None, 7, 7, 1), (None, 9, 9, 1)]
+    stretches = spark.createDataFrame(rows, "device_id long, first long, last long, readings long").selectExpr(
+        "device_id", "timestamp_seconds(60 * first) AS first", "timestamp_seconds(60 * last) AS last", "readings")
+    joined = jobs.joined_stretches(stretches, "30 minutes")
+    found = joined.selectExpr("device_id", "unix_seconds(session_start) / 60", "unix_seconds(session_end) / 60", "readings")
+    assert {tuple(r) for r in found.collect()} == {
+        (1, 0, 110, 8), (1, 111, 150, 4), (1, 300, 330, 1), (2, 5, 35, 1), (3, 0, 59, 2), (3, 60, 91, 2), (None, 7, 39, 2)}
+    assert found.count() == 7 and "Aggregate" not in plan(joined)
+    assert jobs.joined_stretches(stretches.limit(0), "30 minutes").count() == 0
+
+
 def test_restated_days_are_kept_as_sums(spark):
     ws = Workspace(spark, "restate_test")
     source, summary = ws.path("in"), ws.table("summary")
